@@ -30,7 +30,7 @@ def recommended_conf() -> dict[str, str]:
 def local_session(app: str = "starledger", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session for tests and single-machine runs."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in recommended_conf().items():
         builder = builder.config(k, v)

@@ -157,6 +157,18 @@ def data_rows(manifest: DataFrame, rows: DataFrame, kind: str, files: DataFrame
     return data.join(broadcast_if_small(files), "src_id")
 
 
+def rejected_file_rows(manifest: DataFrame, rows: DataFrame, kind: str) -> DataFrame:
+    """Data rows of fetched workbooks rejected whole (status
+    ``missing_columns``): ``run_id, src_id, row_no``."""
+    files = source_status(manifest, rows, kind).filter(F.col("status") == MISSING_COLUMNS).select("src_id", "run_id")
+    data = (
+        rows.filter((F.col("sheet_no") == 0) & (F.col("row_no") >= 1))
+        .select("src_id", "row_no")
+        .dropDuplicates(["src_id", "row_no"])
+    )
+    return data.join(broadcast_if_small(files), "src_id").select("run_id", "src_id", "row_no")
+
+
 def is_blank(cells: Column) -> Column:
     """True when every cell of the row is null."""
     return F.forall(cells, lambda c: c.isNull())

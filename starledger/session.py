@@ -91,5 +91,34 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
-def env_or(name: str, default: str) -> str:
-    return os.environ.get(name, default)
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for the steps that run
+    Python inside tasks), once per Spark application.
+
+    The package is zipped and registered with ``addPyFile``, which is how
+    ``--py-files`` distributes code. The zip is built under the shared work
+    folder when that is a local path, else in the driver's scratch space as
+    the upload source; executors receive their copy from Spark.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = shared_dir(spark)
+    target_dir = local_fs_path(base) if is_local_path(base) else tempfile.mkdtemp(prefix="starledger-pkg-")
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, f"starledger-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

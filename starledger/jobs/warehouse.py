@@ -15,7 +15,7 @@ from starledger.plans import expenses as E
 from starledger.plans import inventory as I
 from starledger.session import new_work_dir
 from starledger.sinks import warehouse as W
-from starledger.sinks.tables import ParquetTable, insert_missing
+from starledger.sinks.tables import JdbcTable, ParquetTable, insert_missing
 from starledger.sources import tables as T
 
 
@@ -195,3 +195,34 @@ def merged_product_dimension(target, stored: DataFrame, kept: DataFrame) -> Data
                                   start_after=int(start))
     target.append(numbered.select("Product_ID", "Product_Name", "Unit_Price"))
     return target.read()
+
+
+def jdbc_table(spark: SparkSession, folder: str, url: str | None = None, properties: dict | None = None,
+               table: str = "DIM_PRODUCT") -> DataFrame:
+    """The merged product dimension kept in a relational table: the stored
+    products are written through the connection, new products are merged
+    against the rows read back through it, and the result is read back.
+
+    The URL and credentials come from the arguments or from the
+    ``STARLEDGER_JDBC_URL``, ``STARLEDGER_JDBC_USER`` and
+    ``STARLEDGER_JDBC_PASSWORD`` environment variables. Without either, a
+    private in-process Derby database is used, which suits a single-machine
+    session only.
+    """
+    import os
+    import uuid as _uuid
+
+    url = url or os.environ.get("STARLEDGER_JDBC_URL")
+    props = dict(properties or {})
+    if url is None:
+        url = f"jdbc:derby:memory:starledger_{_uuid.uuid4().hex[:10]};create=true"
+        props.setdefault("driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver")
+    for key, env in (("user", "STARLEDGER_JDBC_USER"), ("password", "STARLEDGER_JDBC_PASSWORD")):
+        if key not in props and os.environ.get(env):
+            props[key] = os.environ[env]
+    stored = T.stored_products(spark, folder)
+    target = JdbcTable(spark, url, table, stored.schema, props)
+    target.overwrite(stored)
+    kept = I.clean_inventory(I.classify_inventory(I.raw_inventory(
+        T.manifest(spark, folder), T.sheet_rows(spark, folder, "inventory")))).persist()
+    return merged_product_dimension(target, stored, kept)

@@ -173,3 +173,116 @@ dim AS (
 SELECT k.TransactionDate::DATE AS Date_ID, k.Branch_ID, d.id::BIGINT AS Expense_Type_ID, k.Payment AS Amount_Spent
 FROM kept k JOIN dim d ON k.Type = d.Type
 """
+
+_W = "WITH " + EXPENSE_ROWS_CTE
+
+DEDUP_ROWS_SQL = _W + "SELECT run_id, src_id, row_no FROM kept"
+
+DISTINCT_VALUES_SQL = _W + """
+SELECT run_id, Type, first[1] AS first_src_id, first[2] AS first_row_no
+FROM (SELECT run_id, Type, min([src_id, row_no]) AS first FROM kept GROUP BY run_id, Type)
+"""
+
+LOOKUP_KEY_SQL = _W + """
+SELECT k.src_id, k.row_no, k.Type, s.Expense_Type_ID
+FROM kept k LEFT JOIN (SELECT DISTINCT Expense_Type_ID, Expense_Name FROM stored_expense_types) s
+  ON k.Type = s.Expense_Name
+"""
+
+ANTI_JOIN_SQL = _W + """
+SELECT 'type' AS what, Type AS member FROM (SELECT DISTINCT Type FROM kept)
+WHERE Type NOT IN (SELECT Expense_Name FROM stored_expense_types)
+UNION ALL
+SELECT 'date', strftime(d, '%Y-%m-%d') FROM (SELECT DISTINCT TransactionDate::DATE AS d FROM kept)
+WHERE d NOT IN (SELECT Date_ID FROM stored_dates)
+"""
+
+RENAME_COLUMNS_SQL = _W + """
+SELECT run_id, src_id, row_no, Branch_ID, Type AS Expense_Name, TransactionDate::DATE AS Date_ID,
+       Payment AS Amount_Spent
+FROM kept
+"""
+
+DROP_EMPTY_ROWS_SQL = _W + "SELECT src_id, row_no FROM named WHERE NOT blank"
+
+CLEAN_OPTIONAL_COLUMNS_SQL = _W + f"""
+SELECT src_id, row_no, {f(STRIP, "Particulars_raw")} AS Particulars,
+       {f(TITLE, f(STRIP, "TransactedBy_raw"))} AS TransactedBy
+FROM named
+"""
+
+_REQUIRED = "Type_raw IS NOT NULL AND TransactionDate_raw IS NOT NULL AND Payment_raw IS NOT NULL"
+
+DROP_INVALID_DATES_SQL = _W + f"""
+SELECT src_id, row_no, TransactionDate FROM (
+  SELECT src_id, row_no, {f(PARSE_TS, "TransactionDate_raw")} AS TransactionDate FROM named WHERE {_REQUIRED})
+WHERE TransactionDate IS NOT NULL
+"""
+
+TIMESTAMP_TO_DATE_SQL = _W + f"""
+SELECT src_id, row_no, TransactionDate::DATE AS Date_ID FROM (
+  SELECT src_id, row_no, {f(PARSE_TS, "TransactionDate_raw")} AS TransactionDate FROM named WHERE {_REQUIRED})
+WHERE TransactionDate IS NOT NULL
+"""
+
+_PARSED_DATES = _W + f""",
+parsed AS (SELECT DISTINCT ({f(PARSE_TS, "TransactionDate_raw")})::DATE AS Date_ID FROM named WHERE {_REQUIRED})
+"""
+
+DATE_PARTS_SQL = _PARSED_DATES + """
+SELECT Date_ID, year(Date_ID)::INT AS Year, month(Date_ID)::INT AS Month, day(Date_ID)::INT AS Day
+FROM parsed WHERE Date_ID IS NOT NULL
+"""
+
+WEEKDAY_NAME_SQL = _PARSED_DATES + "SELECT Date_ID, dayname(Date_ID) AS Weekday FROM parsed WHERE Date_ID IS NOT NULL"
+
+DATE_TO_TIMESTAMP_SQL = _W + """
+SELECT DISTINCT TransactionDate::DATE AS Date_ID, TransactionDate::DATE::TIMESTAMP AS Date_TS FROM kept
+"""
+
+FILL_ZERO_SQL = _W + f"""
+SELECT src_id, row_no, coalesce({f(PARSE_NUM, "Payment_raw")}, 0.0) AS Payment FROM named WHERE {_REQUIRED}
+"""
+
+FILTER_POSITIVE_SQL = _W + f"""
+SELECT src_id, row_no, Payment FROM (
+  SELECT src_id, row_no, coalesce({f(PARSE_NUM, "Payment_raw")}, 0.0) AS Payment FROM named WHERE {_REQUIRED})
+WHERE Payment > 0
+"""
+
+_STORED_TYPES = "(SELECT DISTINCT Expense_Type_ID, Expense_Name FROM stored_expense_types)"
+
+LOAD_STAR_SQL = _W + f""",
+members AS (SELECT Type, min([run_id, src_id, row_no]) AS first FROM kept GROUP BY Type)
+SELECT Expense_Type_ID, Expense_Name FROM {_STORED_TYPES}
+UNION ALL
+SELECT ((SELECT coalesce(max(Expense_Type_ID), 0) FROM stored_expense_types)
+        + row_number() OVER (ORDER BY first))::BIGINT, Type
+FROM members WHERE Type NOT IN (SELECT Expense_Name FROM stored_expense_types)
+"""
+
+INITIAL_EXPENSE_LOAD_SQL = _W + """
+SELECT row_number() OVER (ORDER BY first)::BIGINT AS Expense_Type_ID, Type AS Expense_Name
+FROM (SELECT Type, min([run_id, src_id, row_no]) AS first FROM kept GROUP BY Type)
+"""
+
+INSERT_MISSING_SQL = _W + f""",
+staged AS (
+  SELECT row_number() OVER (ORDER BY first)::BIGINT AS Expense_Type_ID, Type AS Expense_Name
+  FROM (SELECT Type, min([run_id, src_id, row_no]) AS first FROM kept GROUP BY Type)
+)
+SELECT Expense_Type_ID, Expense_Name FROM {_STORED_TYPES}
+UNION ALL
+SELECT * FROM staged WHERE Expense_Name NOT IN (SELECT Expense_Name FROM stored_expense_types)
+"""
+
+OVERWRITE_TABLE_SQL = _W + """,
+members AS (SELECT run_id, Type, min([src_id, row_no]) AS first FROM kept GROUP BY run_id, Type),
+dims AS (SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY first)::BIGINT AS Expense_Type_ID,
+                Type AS Expense_Name FROM members)
+SELECT Expense_Type_ID, Expense_Name FROM dims WHERE run_id = (SELECT max(run_id) FROM files)
+"""
+
+APPEND_FACTS_SQL = FACT_EXPENSE_SQL
+
+EXPENSE_RELOAD_TWICE_SQL = f"SELECT * FROM ({EXPENSE_ETL_SQL}) UNION ALL SELECT * FROM ({EXPENSE_ETL_SQL})"

@@ -119,3 +119,70 @@ WHERE c.reason IS NULL AND NOT EXISTS (SELECT 1 FROM kept k WHERE k.src_id = c.s
 UNION ALL
 SELECT rf.run_id, r.src_id, r.row_no, 'file_rejected' FROM raw r JOIN rejected_files rf USING (src_id)
 """
+
+_W = "WITH " + INVENTORY_ROWS_CTE
+
+DEDUP_KEEP_FIRST_SQL = _W + "SELECT run_id, src_id, row_no, Branch_ID, Description, Cost, QtyOutStock FROM kept"
+
+DISTINCT_TUPLES_SQL = _W + """
+SELECT run_id, Description, Cost, first[1] AS first_src_id, first[2] AS first_row_no
+FROM (SELECT run_id, Description, Cost, min([src_id, row_no]) AS first FROM kept GROUP BY ALL)
+"""
+
+_STORED = "(SELECT DISTINCT Product_ID, Product_Name, Unit_Price FROM stored_products)"
+
+LOOKUP_KEY_COMPOSITE_SQL = _W + f"""
+SELECT k.src_id, k.row_no, k.Description, k.Cost, s.Product_ID
+FROM kept k LEFT JOIN {_STORED} s ON k.Description = s.Product_Name AND k.Cost = s.Unit_Price
+"""
+
+ANTI_JOIN_COMPOSITE_SQL = _W + f"""
+SELECT DISTINCT Description AS Product_Name, Cost AS Unit_Price FROM kept k
+WHERE NOT EXISTS (SELECT 1 FROM {_STORED} s WHERE s.Product_Name = k.Description AND s.Unit_Price = k.Cost)
+"""
+
+SELECT_COLUMNS_SQL = _W + """
+SELECT InventoryDate AS Date_ID, Branch_ID, Description AS Product_Name, Cost AS Unit_Price,
+       QtyOutStock AS Stock_Level
+FROM kept
+"""
+
+FILTER_NON_NEGATIVE_SQL = _W + """
+SELECT src_id, row_no, QtyOutStock FROM cleaned WHERE NOT missing AND QtyOutStock >= 0
+"""
+
+STAMP_SNAPSHOT_DATE_SQL = _W + "SELECT src_id, row_no, InventoryDate FROM data"
+
+TRUNCATE_TO_INT_SQL = _W + f"""
+SELECT value, coalesce(CASE WHEN abs(trunc(coalesce({f(PARSE_NUM, "value")}, 0.0))) < 9.2233720368547758e18
+                            THEN trunc(coalesce({f(PARSE_NUM, "value")}, 0.0))::BIGINT END, 0) AS quantity
+FROM (SELECT DISTINCT q_raw AS value FROM named WHERE q_raw IS NOT NULL)
+"""
+
+MERGE_DIM_PRODUCT_SQL = _W + f""",
+members AS (SELECT Description, Cost, min([run_id, src_id, row_no]) AS first FROM kept GROUP BY ALL)
+SELECT Product_ID, Product_Name, Unit_Price FROM {_STORED}
+UNION ALL
+SELECT ((SELECT coalesce(max(Product_ID), 0) FROM stored_products) + row_number() OVER (ORDER BY first))::BIGINT,
+       Description, Cost
+FROM members m
+WHERE NOT EXISTS (SELECT 1 FROM {_STORED} s WHERE s.Product_Name = m.Description AND s.Unit_Price = m.Cost)
+"""
+
+INSERT_MISSING_COMPOSITE_SQL = _W + f""",
+staged AS (
+  SELECT row_number() OVER (ORDER BY first)::BIGINT AS Product_ID, Description AS Product_Name, Cost AS Unit_Price
+  FROM (SELECT Description, Cost, min([run_id, src_id, row_no]) AS first FROM kept GROUP BY ALL)
+)
+SELECT Product_ID, Product_Name, Unit_Price FROM {_STORED}
+UNION ALL
+SELECT * FROM staged t
+WHERE NOT EXISTS (SELECT 1 FROM {_STORED} s WHERE s.Product_Name = t.Product_Name AND s.Unit_Price = t.Unit_Price)
+"""
+
+INITIAL_INVENTORY_LOAD_SQL = _W + """,
+dim AS (SELECT Description, Cost, row_number() OVER (ORDER BY first)::BIGINT AS id
+        FROM (SELECT Description, Cost, min([run_id, src_id, row_no]) AS first FROM kept GROUP BY ALL))
+SELECT k.InventoryDate AS Date_ID, k.Branch_ID, d.id AS Product_ID, k.QtyOutStock AS Stock_Level
+FROM kept k JOIN dim d ON k.Description = d.Description AND k.Cost = d.Cost
+"""

@@ -144,12 +144,14 @@ def append_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overwrite_table(spark: SparkSession, folder: str) -> DataFrame:
-    """A staging table replaced by each run's type dimension; afterwards it
-    holds the last run's rows only."""
-    k = E.clean_expenses(E.classify_expenses(E.raw_expenses(
-        T.manifest(spark, folder), T.sheet_rows(spark, folder, "expense")))).persist()
+    """A staging table replaced by each run's type dimension, run after run;
+    afterwards it holds exactly the rows of the last run with a read file."""
+    m = T.manifest(spark, folder)
+    rows = T.sheet_rows(spark, folder, "expense")
+    k = E.clean_expenses(E.classify_expenses(E.raw_expenses(m, rows))).persist()
     dims = E.dim_expense_type(k).checkpoint(eager=True)
-    last = dims.agg(F.max("run_id")).first()[0]
+    from starledger.sources.sheets import readable_files
+    last = readable_files(m, rows, "expense").agg(F.max("run_id")).first()[0]
     staging = ParquetTable(spark, new_work_dir(spark, "staging"), dims.drop("run_id").schema)
     if last is not None:
         staging.overwrite(dims.filter(F.col("run_id") == last).drop("run_id"))

@@ -330,12 +330,14 @@ class StarLoader:
             F.count(F.lit(1)).alias("staged")
         )
         new_n = inserted.groupBy(F.col("first_run_id").alias("run_id")).agg(F.count(F.lit(1)).alias("inserted"))
+        readable_runs = files.filter(F.col("status") == OK).select("run_id").distinct()
         audit = (
-            per_run.join(kept_n, "run_id", "left").join(staged, "run_id", "left").join(new_n, "run_id", "left")
-            .fillna(0, ["kept", "staged", "inserted"])
+            readable_runs.join(per_run, "run_id", "left").join(kept_n, "run_id", "left").join(staged, "run_id", "left").join(new_n, "run_id", "left")
+            .fillna(0, ["extracted", "valid", "kept", "staged", "inserted"])
             .select(
-                F.col("run_id").cast("long"), F.lit(s.kind).alias("kind"), "extracted", "valid",
-                (F.col("valid") - F.col("kept")).alias("duplicates"), F.col("kept").cast("long"),
+                F.col("run_id").cast("long"), F.lit(s.kind).alias("kind"), F.col("extracted").cast("long"),
+                F.col("valid").cast("long"),
+                (F.col("valid") - F.col("kept")).cast("long").alias("duplicates"), F.col("kept").cast("long"),
                 F.col("staged").cast("long"), F.col("inserted").cast("long"), F.lit(load_id).alias("load_id"), batch,
             )
         )

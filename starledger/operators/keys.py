@@ -35,8 +35,15 @@ def number_by_position(
     partitioning. ``order_cols`` must be unique within a group.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     keys = [*group_cols, *order_cols]
+    start = start_after if isinstance(start_after, Column) else F.lit(start_after)
+    n = df.limit(rows_per_bucket + 1).count()
+    if n <= rows_per_bucket:
+        # Checked small: at most one bucket's worth of rows, so one window
+        # task per group is within the bound.
+        w = Window.partitionBy(*group_cols).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+        return df.withColumn(id_col, (start + F.row_number().over(w)).cast("long"))
+    ensure_checkpoint_dir(spark)
     n = df.count()
     buckets = max(1, math.ceil(n / rows_per_bucket))
     ranged = (
@@ -53,7 +60,6 @@ def number_by_position(
     )
     in_bucket = Window.partitionBy(*group_cols, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     numbered = ranged.withColumn("_rn", F.row_number().over(in_bucket))
-    start = start_after if isinstance(start_after, Column) else F.lit(start_after)
     out = numbered.join(broadcast_if_small(offsets), [*group_cols, "_bucket"])
     out = out.withColumn(id_col, (start + F.col("_offset") + F.col("_rn")).cast("long"))
     return out.drop("_bucket", "_offset", "_rn")

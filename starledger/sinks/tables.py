@@ -23,14 +23,14 @@ class ParquetTable:
         self.schema = schema
         self.partition_cols = list(partition_cols)
 
-    def _exists(self) -> bool:
+    def exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(conf).exists(p)
 
     def read(self) -> DataFrame:
-        if not self._exists():
+        if not self.exists():
             return self.spark.createDataFrame([], self.schema)
         df = self.spark.read.schema(self.schema).parquet(self.path)
         return df.select(*self.schema.fieldNames())

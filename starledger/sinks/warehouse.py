@@ -212,6 +212,8 @@ class StarLoader:
     def _unfinished_batches(self, load_id: str) -> list[str]:
         """Batches of this load that were planned but never committed (a stop).
         Only batch ids reach the driver, never run lists."""
+        if not self.wh.load_log.exists():
+            return []
         states = self._log(load_id).groupBy("batch_id").agg(
             F.max(F.when(F.col("state") == COMMITTED, 1).otherwise(0)).alias("done")
         )
@@ -228,15 +230,17 @@ class StarLoader:
         ).select("run_id").distinct()
 
     def _plan_batch(self, load_id: str, files: DataFrame, upto_run: int | None) -> str | None:
-        done = self._log(load_id).select("run_id").distinct()
-        pending = self._readable_runs(files).join(done, "run_id", "left_anti")
+        pending = self._readable_runs(files)
+        if self.wh.load_log.exists():
+            pending = pending.join(self._log(load_id).select("run_id").distinct(), "run_id", "left_anti")
         if upto_run is not None:
             pending = pending.filter(F.col("run_id") <= upto_run)
-        pending = pending.checkpoint(eager=True)
-        if pending.isEmpty():
-            return None
         batch_id = f"{self.subject.kind}-{load_id}-{uuid.uuid4().hex[:8]}"
+        # Writing the plan materialises the pending runs; an empty plan
+        # writes no row and the batch does not exist.
         self.wh.load_log.append(self._log_rows(pending, load_id, batch_id, PLANNED))
+        if self._batch_runs(load_id, batch_id).isEmpty():
+            return None
         return batch_id
 
     def _log_rows(self, runs: DataFrame, load_id: str, batch_id: str, state: str) -> DataFrame:
@@ -271,7 +275,7 @@ class StarLoader:
 
     def _run_batch(self, load_id: str, batch_id: str, files: DataFrame, stop_after_dimensions: bool) -> None:
         s = self.subject
-        runs = self._batch_runs(load_id, batch_id).checkpoint(eager=True)
+        runs = self._batch_runs(load_id, batch_id)
         batch_files = files.join(runs, "run_id", "left_semi")
         readable = with_layout(batch_files.filter(F.col("status") == OK), s.kind).drop(
             "header", "status", "sheets", "content_type", "n_bytes", "http_status", "uri"
@@ -300,6 +304,9 @@ class StarLoader:
         start = current.agg(F.max(s.id_col)).first()[0] or 0
         numbered = number_by_position(new, ["first_run_id", "first_src_id", "first_row_no"], s.id_col,
                                       start_after=int(start))
+        # Materialise the new members once: the write and the audit both use
+        # them, and they must not be re-derived from the table being written.
+        numbered = numbered.checkpoint(eager=True)
         table.replace_partitions(numbered.withColumn("batch", F.lit(batch_id)))
         return numbered
 
@@ -314,7 +321,12 @@ class StarLoader:
         merged = self.wh.dimension(s.kind).read()
         rows = s.fact_rows(kept)
         keyed = lookup_key(rows, merged, [(c, c) for c in s.member_cols], s.id_col)
-        facts = keyed.select(*s.fact_cols, F.lit(load_id).alias("load_id"), "run_id")
+        # Range-partitioning on the row position gives each task a contiguous
+        # stretch of runs: about one file per task and run written, and a run
+        # holding most rows still spreads over many tasks.
+        shuffle_parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        ordered = keyed.repartitionByRange(shuffle_parts, "run_id", "src_id", "row_no")
+        facts = ordered.select(*s.fact_cols, F.lit(load_id).alias("load_id"), "run_id")
         self.wh.facts(s.kind).replace_partitions(facts)
 
     def _write_reports(self, load_id: str, batch_id: str, files: DataFrame, classified: DataFrame,

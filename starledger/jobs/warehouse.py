@@ -228,3 +228,20 @@ def jdbc_table(spark: SparkSession, folder: str, url: str | None = None, propert
     kept = I.clean_inventory(I.classify_inventory(I.raw_inventory(
         T.manifest(spark, folder), T.sheet_rows(spark, folder, "inventory")))).persist()
     return merged_product_dimension(target, stored, kept)
+
+
+def branch_spend_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly spend per branch and expense type from the loaded facts."""
+    from starledger.plans.reports import branch_spend_by_type as report
+
+    wh = load_all(spark, folder, ("expense",))
+    return report(W.read_facts(wh, "expense"), W.read_dimension(wh, "expense"))
+
+
+def stock_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest stock level per branch and product from the loaded snapshots."""
+    from starledger.plans.reports import stock_by_product as report
+
+    wh = load_all(spark, folder, ("inventory",))
+    facts = wh.facts("inventory").read().select("Date_ID", "Branch_ID", "Product_ID", "Stock_Level", "run_id")
+    return report(facts, W.read_dimension(wh, "inventory"))

@@ -60,3 +60,39 @@ SELECT 'expense' AS fact_table, (SELECT count(*) FROM {expense("kept")}) AS fact
 UNION ALL
 SELECT 'inventory', (SELECT count(*) FROM {inventory("kept")}), 0, 0
 """
+
+_EXPENSE_DIM = QE.LOAD_STAR_SQL
+_PRODUCT_DIM = QI.MERGE_DIM_PRODUCT_SQL
+
+BRANCH_SPEND_BY_TYPE_SQL = f"""
+WITH facts AS ({QE.EXPENSE_ETL_SQL}),
+dim AS ({_EXPENSE_DIM}),
+names AS (SELECT Expense_Type_ID, list_sort(list_distinct(list(Expense_Name))) AS Expense_Names
+          FROM dim GROUP BY Expense_Type_ID)
+SELECT f.Branch_ID, date_trunc('month', f.Date_ID)::DATE AS Month, f.Expense_Type_ID, n.Expense_Names,
+       sum(f.Amount_Spent::DECIMAL(38, 10))::DOUBLE AS Amount_Spent, count(*) AS facts
+FROM facts f LEFT JOIN names n USING (Expense_Type_ID)
+GROUP BY f.Branch_ID, Month, f.Expense_Type_ID, n.Expense_Names
+"""
+
+STOCK_BY_PRODUCT_SQL = "WITH " + QI.INVENTORY_ROWS_CTE + f""",
+members AS (SELECT Description, Cost, min([run_id, src_id, row_no]) AS first FROM kept GROUP BY ALL),
+stored AS (SELECT DISTINCT Product_ID, Product_Name, Unit_Price FROM stored_products),
+added AS (
+  SELECT Description, Cost, (SELECT coalesce(max(Product_ID), 0) FROM stored) + row_number() OVER (ORDER BY first) AS id
+  FROM members m
+  WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.Product_Name = m.Description AND s.Unit_Price = m.Cost)
+),
+dim AS (SELECT Product_Name AS Description, Unit_Price AS Cost, Product_ID AS id FROM stored
+        UNION ALL SELECT Description, Cost, id FROM added),
+facts AS (SELECT k.InventoryDate AS Date_ID, k.run_id, k.Branch_ID, d.id::BIGINT AS Product_ID,
+                 k.QtyOutStock AS Stock_Level
+          FROM kept k JOIN dim d ON k.Description = d.Description AND k.Cost = d.Cost),
+latest AS (SELECT Branch_ID, Product_ID, max({{'d': Date_ID, 'r': run_id, 's': Stock_Level}}) AS lastrow
+           FROM facts GROUP BY Branch_ID, Product_ID),
+names AS (SELECT id AS Product_ID, list_sort(list_distinct(list(Description))) AS Product_Names
+          FROM dim GROUP BY id)
+SELECT l.Branch_ID, l.Product_ID, n.Product_Names, l.lastrow.d AS Date_ID, l.lastrow.r AS run_id,
+       l.lastrow.s AS Stock_Level
+FROM latest l LEFT JOIN names n USING (Product_ID)
+"""

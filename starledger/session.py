@@ -91,6 +91,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+def spread_if_undersplit(df: DataFrame) -> DataFrame:
+    """Spread ``df`` round-robin over the session's cores when it is read in
+    fewer splits than there are cores. Only small inputs are affected (a
+    large scan has many splits), so no large exchange is ever added."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 _SHIPPED: set[str] = set()
 
 

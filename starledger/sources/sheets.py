@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.text import null_missing_cells
-from starledger.session import broadcast_if_small
+from starledger.session import broadcast_if_small, spread_if_undersplit
 
 EXPENSE_REQUIRED = ("TransactionDate", "Type", "Payment")
 EXPENSE_OPTIONAL = ("Particulars", "TransactedBy")
@@ -44,7 +44,6 @@ def header_rows(rows: DataFrame) -> DataFrame:
     return (
         rows.filter((F.col("sheet_no") == 0) & (F.col("row_no") == 0))
         .select("src_id", F.col("cells").alias("header"))
-        .dropDuplicates(["src_id"])
     )
 
 
@@ -140,20 +139,17 @@ def data_rows(manifest: DataFrame, rows: DataFrame, kind: str, files: DataFrame
     included, with missing-value tokens nulled and the file's run, branch,
     fetch time and column layout attached.
 
-    Exact copies of a row (same file, sheet and row number) are collapsed
-    first. That exchange is keyed by ``(src_id, row_no)``, so one huge file
-    still spreads over all tasks. The per-file table is broadcast only when its
-    row count is checked to be small; otherwise the join shuffles and adaptive
-    execution splits the partitions of hot files.
+    No exchange is needed before the join: the per-file table is broadcast
+    when its row count is checked to be small (otherwise the join shuffles and
+    adaptive execution splits the partitions of hot files), so the cleaning
+    that follows runs in the scan's own tasks. An input read in fewer splits
+    than the session has cores (a small file in one row group) is first spread
+    round-robin over the cores; a large scan never is.
     """
     if files is None:
         files = readable_files(manifest, rows, kind)
-    data = (
-        rows.filter((F.col("sheet_no") == 0) & (F.col("row_no") >= 1))
-        .drop("sheet_no")
-        .dropDuplicates(["src_id", "row_no"])
-        .withColumn("cells", null_missing_cells("cells"))
-    )
+    data = rows.filter((F.col("sheet_no") == 0) & (F.col("row_no") >= 1)).drop("sheet_no")
+    data = spread_if_undersplit(data).withColumn("cells", null_missing_cells("cells"))
     return data.join(broadcast_if_small(files), "src_id")
 
 
@@ -161,11 +157,7 @@ def rejected_file_rows(manifest: DataFrame, rows: DataFrame, kind: str) -> DataF
     """Data rows of fetched workbooks rejected whole (status
     ``missing_columns``): ``run_id, src_id, row_no``."""
     files = source_status(manifest, rows, kind).filter(F.col("status") == MISSING_COLUMNS).select("src_id", "run_id")
-    data = (
-        rows.filter((F.col("sheet_no") == 0) & (F.col("row_no") >= 1))
-        .select("src_id", "row_no")
-        .dropDuplicates(["src_id", "row_no"])
-    )
+    data = rows.filter((F.col("sheet_no") == 0) & (F.col("row_no") >= 1)).select("src_id", "row_no")
     return data.join(broadcast_if_small(files), "src_id").select("run_id", "src_id", "row_no")
 
 

@@ -11,7 +11,7 @@ from starledger.sources.sheets import OK, REQUIRED, source_status
 
 def _data_row_counts(rows: DataFrame) -> DataFrame:
     data = rows.filter((F.col("sheet_no") == 0) & (F.col("row_no") >= 1)).select("src_id", "row_no")
-    return data.dropDuplicates(["src_id", "row_no"]).groupBy("src_id").agg(F.count(F.lit(1)).alias("_n"))
+    return data.groupBy("src_id").agg(F.count(F.lit(1)).alias("_n"))
 
 
 def all_status(manifest: DataFrame, expense_rows: DataFrame, inventory_rows: DataFrame) -> DataFrame:

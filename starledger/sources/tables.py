@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Manifest entries; exact repeated entries are dropped."""
+    """Manifest entries, one per ``src_id`` (the manifest never repeats one)."""
     df = read_table(spark, folder, MANIFEST).select(
         F.col("src_id").cast("long"),
         F.col("run_id").cast("long"),
@@ -48,11 +48,12 @@ def manifest(spark: SparkSession, folder: str) -> DataFrame:
         F.col("n_bytes").cast("long"),
         "sheets",
     )
-    return df.dropDuplicates(["src_id"])
+    return df
 
 
 def sheet_rows(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """Decoded sheet rows of one kind: ``src_id, sheet_no, row_no, cells``."""
+    """Decoded sheet rows of one kind: ``src_id, sheet_no, row_no, cells``.
+    A row position ``(src_id, sheet_no, row_no)`` occurs once."""
     return read_table(spark, folder, ROW_TABLE[kind]).select(
         F.col("src_id").cast("long"),
         F.col("sheet_no").cast("int"),

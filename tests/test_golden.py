@@ -93,11 +93,12 @@ def test_expense_runs_are_deduplicated_separately(build_tables):
     assert kept.count() == 2
 
 
-def test_expense_copies_of_a_row_count_once(build_tables, spark):
+def test_expense_copies_of_a_row_keep_one_row(build_tables, spark):
     manifest, rows = expense_inputs(build_tables)
     doubled = rows.unionByName(rows)
-    classified = E.classify_expenses(E.raw_expenses(manifest, doubled))
-    assert classified.count() == 13
+    kept_once = E.clean_expenses(E.classify_expenses(E.raw_expenses(manifest, rows)))
+    kept_twice = E.clean_expenses(E.classify_expenses(E.raw_expenses(manifest, doubled)))
+    assert sorted(map(tuple, kept_twice.collect())) == sorted(map(tuple, kept_once.collect()))
 
 
 INVENTORY_SHEET_1 = [

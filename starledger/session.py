@@ -68,10 +68,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
 def local_fs_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
@@ -108,27 +104,32 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (for the steps that run
     Python inside tasks), once per Spark application.
 
-    The package is zipped and registered with ``addPyFile``, which is how
-    ``--py-files`` distributes code. The zip is built under the shared work
-    folder when that is a local path, else in the driver's scratch space as
-    the upload source; executors receive their copy from Spark.
+    The package is zipped in memory, written into the shared work folder
+    through Hadoop's file system API and registered with ``addPyFile``, which
+    is how ``--py-files`` distributes code to every executor.
     """
+    import io
+    import zipfile
+
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    import zipfile
-
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    base = shared_dir(spark)
-    target_dir = local_fs_path(base) if is_local_path(base) else tempfile.mkdtemp(prefix="starledger-pkg-")
-    os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, f"starledger-{uuid.uuid4().hex[:8]}.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         for root, _, files in os.walk(pkg_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(root, name)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    target = f"{new_work_dir(spark, 'code')}/starledger.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(target)
     _SHIPPED.add(app)

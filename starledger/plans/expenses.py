@@ -72,7 +72,8 @@ def classify_expenses(raw: DataFrame) -> DataFrame:
         .when(F.col("TransactionDate").isNull(), F.lit(BAD_DATE))
         .when(~(F.col("Payment") > 0), F.lit(NON_POSITIVE_PAYMENT))
     )
-    return out.withColumn("reason", reason)
+    # Only what later steps read is kept, so a persisted copy stays small.
+    return out.withColumn("reason", reason).select(*CLEAN_COLUMNS, "_extras", "reason")
 
 
 def valid_expenses(classified: DataFrame) -> DataFrame:

@@ -74,7 +74,8 @@ def classify_inventory(raw: DataFrame) -> DataFrame:
         .when(~(F.col("Cost") > 0), F.lit(NON_POSITIVE_COST))
         .when(F.col("QtyOutStock") < 0, F.lit(NEGATIVE_QUANTITY))
     )
-    return out.withColumn("reason", reason)
+    # Only what later steps read is kept, so a persisted copy stays small.
+    return out.withColumn("reason", reason).select(*CLEAN_COLUMNS, "reason")
 
 
 def valid_inventory(classified: DataFrame) -> DataFrame:

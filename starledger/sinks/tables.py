@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starledger.session import ensure_checkpoint_dir
+
 
 class ParquetTable:
     """A Parquet folder with a fixed schema; an absent folder reads as empty."""
@@ -102,6 +104,7 @@ def insert_missing(target, staged: DataFrame, key_cols: Sequence[str]) -> DataFr
     would be re-evaluated against the table it is appending to. Returns the
     inserted rows (as materialised).
     """
+    ensure_checkpoint_dir(staged.sparkSession)
     stored = target.read().select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(key_cols)]).distinct()
     cond = None
     for i, k in enumerate(key_cols):

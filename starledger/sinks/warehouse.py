@@ -44,6 +44,7 @@ from pyspark.sql.types import (
 from starledger.operators.keys import anti_join, lookup_key, number_by_position
 from starledger.plans import expenses as E
 from starledger.plans import inventory as I
+from starledger.session import ensure_checkpoint_dir
 from starledger.sinks.tables import ParquetTable
 from starledger.sources.sheets import MISSING_COLUMNS, OK, source_status, with_layout
 
@@ -198,6 +199,7 @@ class StarLoader:
     def __init__(self, warehouse: Warehouse, subject: Subject, manifest: DataFrame, rows: DataFrame):
         self.wh = warehouse
         self.spark = warehouse.spark
+        ensure_checkpoint_dir(self.spark)
         self.subject = subject
         self.manifest = manifest.filter(F.col("kind") == subject.kind)
         self.rows = rows

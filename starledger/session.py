@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest row count a side may have before it is broadcast to every executor.
-# Broadcast tables are built on the driver, so the bound is in rows of small,
-# narrow tables (file lists, dimension members); beyond it the join shuffles.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Broadcast tables are built on the driver, so the bound is in rows of narrow
+# tables (dimension members of a name, a price and an ID: about 100 MB at the
+# bound); beyond it the join shuffles. Wider tables pass a smaller bound.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def recommended_conf() -> dict[str, str]:
@@ -81,7 +82,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     ``max_rows``; otherwise return it unchanged so the join shuffles (and
     adaptive execution may still split skewed partitions).
 
-    The count is an action, so call this on a persisted or cheap frame.
+    The check is a bounded count (it stops after ``max_rows + 1`` rows), so
+    it is cheap on the small side it is meant for.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -27,6 +27,10 @@ BRANCH_HEADER = "Branch_ID"
 REQUIRED = {"expense": EXPENSE_REQUIRED, "inventory": INVENTORY_REQUIRED}
 NAMED = {"expense": EXPENSE_REQUIRED + EXPENSE_OPTIONAL, "inventory": INVENTORY_REQUIRED}
 
+# Largest number of files whose per-file table (manifest entry, header and
+# column layout, a few hundred bytes each) is broadcast to every executor.
+FILE_TABLE_BROADCAST_ROWS = 200_000
+
 # Per-file statuses, in the order they are decided.
 NOT_FOUND = "not_found"
 FETCH_FAILED = "fetch_failed"
@@ -150,7 +154,7 @@ def data_rows(manifest: DataFrame, rows: DataFrame, kind: str, files: DataFrame
         files = readable_files(manifest, rows, kind)
     data = rows.filter((F.col("sheet_no") == 0) & (F.col("row_no") >= 1)).drop("sheet_no")
     data = spread_if_undersplit(data).withColumn("cells", null_missing_cells("cells"))
-    return data.join(broadcast_if_small(files), "src_id")
+    return data.join(broadcast_if_small(files, FILE_TABLE_BROADCAST_ROWS), "src_id")
 
 
 def rejected_file_rows(manifest: DataFrame, rows: DataFrame, kind: str) -> DataFrame:
@@ -158,7 +162,7 @@ def rejected_file_rows(manifest: DataFrame, rows: DataFrame, kind: str) -> DataF
     ``missing_columns``): ``run_id, src_id, row_no``."""
     files = source_status(manifest, rows, kind).filter(F.col("status") == MISSING_COLUMNS).select("src_id", "run_id")
     data = rows.filter((F.col("sheet_no") == 0) & (F.col("row_no") >= 1)).select("src_id", "row_no")
-    return data.join(broadcast_if_small(files), "src_id").select("run_id", "src_id", "row_no")
+    return data.join(broadcast_if_small(files, FILE_TABLE_BROADCAST_ROWS), "src_id").select("run_id", "src_id", "row_no")
 
 
 def is_blank(cells: Column) -> Column:

@@ -19,11 +19,17 @@ from starledger.sinks.tables import JdbcTable, ParquetTable, insert_missing
 from starledger.sources import tables as T
 
 
-def new_warehouse(spark: SparkSession, folder: str, seed: bool = True) -> W.Warehouse:
-    """A fresh warehouse, seeded with the stored dimensions of ``folder``."""
+def new_warehouse(spark: SparkSession, folder: str, seed: bool = True,
+                  kinds=("expense", "inventory")) -> W.Warehouse:
+    """A fresh warehouse, seeded with the stored dimensions of ``folder`` that
+    the loads of ``kinds`` use."""
     wh = W.Warehouse(spark, new_work_dir(spark, "warehouse"))
     if seed:
-        wh.seed(T.stored_expense_types(spark, folder), T.stored_products(spark, folder), T.stored_dates(spark, folder))
+        wh.seed(
+            T.stored_expense_types(spark, folder) if "expense" in kinds else None,
+            T.stored_products(spark, folder) if "inventory" in kinds else None,
+            T.stored_dates(spark, folder),
+        )
     return wh
 
 
@@ -32,7 +38,7 @@ def loader(spark: SparkSession, folder: str, wh: W.Warehouse, kind: str) -> W.St
 
 
 def load_all(spark: SparkSession, folder: str, kinds=("expense", "inventory"), seed: bool = True) -> W.Warehouse:
-    wh = new_warehouse(spark, folder, seed)
+    wh = new_warehouse(spark, folder, seed, kinds)
     for kind in kinds:
         loader(spark, folder, wh, kind).load()
     return wh
@@ -56,7 +62,7 @@ def _middle_run(spark: SparkSession, folder: str, kind: str) -> int:
 def _restart(spark: SparkSession, folder: str, kind: str, stop_run: int | None = None) -> W.Warehouse:
     """Load up to the run before ``stop_run``, stop the next batch between its
     dimension and fact writes, then resume the same load to the end."""
-    wh = new_warehouse(spark, folder)
+    wh = new_warehouse(spark, folder, kinds=(kind,))
     ld = loader(spark, folder, wh, kind)
     stop_run = _middle_run(spark, folder, kind) if stop_run is None else stop_run
     load_id = ld.load(upto_run=stop_run - 1)
@@ -81,7 +87,7 @@ def inventory_etl_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 def expense_reload_twice(spark: SparkSession, folder: str) -> DataFrame:
     """Every expense run loaded twice: dimensions unchanged, facts doubled."""
-    wh = new_warehouse(spark, folder)
+    wh = new_warehouse(spark, folder, kinds=("expense",))
     ld = loader(spark, folder, wh, "expense")
     ld.load()
     ld.load()

@@ -237,12 +237,10 @@ class StarLoader:
             pending = pending.join(self._log(load_id).select("run_id").distinct(), "run_id", "left_anti")
         if upto_run is not None:
             pending = pending.filter(F.col("run_id") <= upto_run)
+        if pending.isEmpty():
+            return None
         batch_id = f"{self.subject.kind}-{load_id}-{uuid.uuid4().hex[:8]}"
-        # Writing the plan materialises the pending runs; an empty plan
-        # writes no row and the batch does not exist.
         self.wh.load_log.append(self._log_rows(pending, load_id, batch_id, PLANNED))
-        if self._batch_runs(load_id, batch_id).isEmpty():
-            return None
         return batch_id
 
     def _log_rows(self, runs: DataFrame, load_id: str, batch_id: str, state: str) -> DataFrame:

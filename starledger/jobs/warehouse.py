@@ -251,3 +251,12 @@ def stock_by_product(spark: SparkSession, folder: str) -> DataFrame:
     wh = load_all(spark, folder, ("inventory",))
     facts = wh.facts("inventory").read().select("Date_ID", "Branch_ID", "Product_ID", "Stock_Level", "run_id")
     return report(facts, W.read_dimension(wh, "inventory"))
+
+
+def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected rows per run, kind and reason after both loads, with their
+    share of the run's data rows."""
+    from starledger.plans.reports import reject_summary as report
+
+    wh = load_all(spark, folder)
+    return report(wh.rejects.read(), wh.audit.read())

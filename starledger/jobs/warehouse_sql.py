@@ -96,3 +96,22 @@ SELECT l.Branch_ID, l.Product_ID, n.Product_Names, l.lastrow.d AS Date_ID, l.las
        l.lastrow.s AS Stock_Level
 FROM latest l LEFT JOIN names n USING (Product_ID)
 """
+
+REJECT_SUMMARY_SQL = f"""
+WITH rej AS (
+  SELECT run_id, 'expense' AS kind, reason FROM ({QE.EXPENSE_REJECTS_SQL})
+  UNION ALL SELECT run_id, 'inventory', reason FROM ({QI.INVENTORY_REJECTS_SQL})
+),
+kept AS (
+  SELECT run_id, 'expense' AS kind, count(*) AS n FROM ({QE.CLEAN_EXPENSES_SQL}) GROUP BY run_id
+  UNION ALL SELECT run_id, 'inventory', count(*) FROM ({QI.CLEAN_INVENTORY_SQL}) GROUP BY run_id
+),
+totals AS (
+  SELECT run_id, kind, sum(n) AS total FROM (
+    SELECT run_id, kind, count(*) AS n FROM rej GROUP BY run_id, kind
+    UNION ALL SELECT run_id, kind, n FROM kept) GROUP BY run_id, kind
+)
+SELECT r.run_id, r.kind, r.reason, count(*) AS rows, count(*) / any_value(t.total) AS share
+FROM rej r JOIN totals t USING (run_id, kind)
+GROUP BY r.run_id, r.kind, r.reason
+"""

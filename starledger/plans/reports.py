@@ -50,3 +50,19 @@ def stock_by_product(facts: DataFrame, dim: DataFrame) -> DataFrame:
         F.col("_last.Date_ID").alias("Date_ID"), F.col("_last.run_id").alias("run_id"),
         F.col("_last.Stock_Level").alias("Stock_Level"),
     )
+
+
+def reject_summary(rejects: DataFrame, audit: DataFrame) -> DataFrame:
+    """Rejected rows per run, kind and reason, with their share of all data
+    rows of the run's fetched workbooks (rejected plus kept rows)."""
+    per_reason = rejects.groupBy("run_id", "kind", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    rejected = rejects.groupBy("run_id", "kind").agg(F.count(F.lit(1)).alias("_rejected"))
+    kept = audit.select("run_id", "kind", F.col("kept").alias("_kept"))
+    totals = rejected.join(kept, ["run_id", "kind"], "full").select(
+        "run_id", "kind",
+        (F.coalesce(F.col("_rejected"), F.lit(0)) + F.coalesce(F.col("_kept"), F.lit(0))).alias("_rows_total"),
+    )
+    out = per_reason.join(totals, ["run_id", "kind"])
+    return out.select(
+        "run_id", "kind", "reason", "rows", (F.col("rows") / F.col("_rows_total")).alias("share")
+    )

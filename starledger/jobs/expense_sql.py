@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the expense jobs.
+"""The expense jobs restated as DuckDB SQL.
 
 Each constant states, independently of the Spark code, what a job returns when
 the input tables are registered as views under their own names. The tests run

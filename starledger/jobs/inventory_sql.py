@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the inventory jobs; see ``expense_sql``."""
+"""The inventory jobs restated as DuckDB SQL; see ``expense_sql``."""
 
 from __future__ import annotations
 

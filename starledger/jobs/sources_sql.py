@@ -1,5 +1,5 @@
-"""Reference SQL (DuckDB dialect) for the source reports and the steps that
-span both kinds; see ``expense_sql``."""
+"""The source reports and the steps that span both kinds, restated as DuckDB
+SQL; see ``expense_sql``."""
 
 from __future__ import annotations
 

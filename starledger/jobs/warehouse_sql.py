@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the warehouse loads; see ``expense_sql``."""
+"""The warehouse loads restated as DuckDB SQL; see ``expense_sql``."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job against its restatement in SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_its_sql(spark, folder, name):
     job, sql = CASES[name]
     con = duckdb.connect()
     for t in TABLES:

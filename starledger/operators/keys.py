@@ -21,7 +21,7 @@ def number_by_position(
     id_col: str,
     group_cols: Sequence[str] = (),
     start_after: int | Column = 0,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Number rows densely ``start_after + 1 .. start_after + n`` in
     ``order_cols`` order, restarting in every ``group_cols`` group.
@@ -35,6 +35,7 @@ def number_by_position(
     partitioning. ``order_cols`` must be unique within a group.
     """
     spark = df.sparkSession
+    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     keys = [*group_cols, *order_cols]
     start = start_after if isinstance(start_after, Column) else F.lit(start_after)
     n = df.limit(rows_per_bucket + 1).count()

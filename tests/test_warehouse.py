@@ -143,3 +143,24 @@ def test_jdbc_round_trip(spark):
     staged = spark.createDataFrame([(9, "Soap ñ  x", 10.0), (4, "Soap ñ  x", 12.5)], schema)
     insert_missing(table, staged, ["Product_Name", "Unit_Price"])
     assert sorted(tuple(r) for r in table.read().collect()) == sorted(rows + [(4, "Soap ñ  x", 12.5)])
+
+
+def test_load_numbers_many_buckets_like_one(spark, build_tables, monkeypatch):
+    import starledger.operators.keys as keys
+
+    types = [f"type {i}" for i in range(40)]
+    files = [{"src_id": i, "run_id": 1 + i // 3, "Branch_ID": 1, "kind": "expense"} for i in range(1, 8)]
+    sheets = {i: _sheet(types[(5 * i) % 40:] + types[: (5 * i) % 40]) for i in range(1, 8)}
+    one = W.Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+    _seed_types(spark, one, [(3, "Type 7"), (9, "Other")])
+    _expense_loader(one, build_tables, files, sheets).load()
+
+    monkeypatch.setattr(keys, "ROWS_PER_BUCKET", 3)
+    many = W.Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+    _seed_types(spark, many, [(3, "Type 7"), (9, "Other")])
+    _expense_loader(many, build_tables, files, sheets).load()
+
+    assert _dim(many) == _dim(one)
+    assert _facts(many) == _facts(one)
+    added = sorted(i for i, name in _dim(one) if name not in ("Type 7", "Other"))
+    assert added == list(range(10, 10 + 39))

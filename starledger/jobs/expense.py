@@ -46,8 +46,9 @@ def clean_expenses(spark: SparkSession, folder: str) -> DataFrame:
 def expense_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine: every expense data row that does not reach the facts, with
     the first rule that removed it."""
-    c = classified(spark, folder).persist()
-    return E.expense_rejects(c, E.clean_expenses(c))
+    full = classified(spark, folder)
+    flags = full.select(*E.FLAGS).persist()
+    return E.expense_rejects(flags, E.clean_expenses(full).select("src_id", "row_no"))
 
 
 def dedup_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,12 +63,12 @@ def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_expense_type(spark: SparkSession, folder: str) -> DataFrame:
     """Per-run expense-type dimension numbered 1..n in first-seen order."""
-    return E.dim_expense_type(kept(spark, folder).persist())
+    return E.dim_expense_type(kept(spark, folder).select(*E.KEPT_NARROW).persist())
 
 
 def fact_expense(spark: SparkSession, folder: str) -> DataFrame:
     """Per-run keyed expense facts against the run's own type numbering."""
-    k = kept(spark, folder).persist()
+    k = kept(spark, folder).select(*E.KEPT_NARROW).persist()
     return E.fact_expense(k, E.dim_expense_type(k))
 
 
@@ -173,7 +174,7 @@ def lookup_key_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def anti_join_job(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned types and transaction dates not yet in the stored dimensions."""
-    k = kept(spark, folder).persist()
+    k = kept(spark, folder).select(*E.KEPT_NARROW).persist()
     types = anti_join(k.select(F.col("Type").alias("member")).distinct(),
                       T.stored_expense_types(spark, folder), [("member", "Expense_Name")])
     dates = anti_join(E.expense_dates(k).distinct(), T.stored_dates(spark, folder), [("Date_ID", "Date_ID")])

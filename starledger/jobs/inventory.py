@@ -33,9 +33,10 @@ def clean_inventory(spark: SparkSession, folder: str) -> DataFrame:
 def inventory_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine: every stock data row that does not reach the facts, with
     the first rule that removed it."""
-    c = classified(spark, folder).persist()
+    full = classified(spark, folder)
+    flags = full.select(*I.FLAGS).persist()
     whole = rejected_file_rows(T.manifest(spark, folder), T.sheet_rows(spark, folder, I.KIND), I.KIND)
-    return I.inventory_rejects(c, I.clean_inventory(c), whole)
+    return I.inventory_rejects(flags, I.clean_inventory(full).select("src_id", "row_no"), whole)
 
 
 def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:

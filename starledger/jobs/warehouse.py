@@ -142,7 +142,7 @@ def append_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Every run's per-run expense facts appended, run by run, to an empty
     fact table; equal rows are kept."""
     k = E.clean_expenses(E.classify_expenses(E.raw_expenses(
-        T.manifest(spark, folder), T.sheet_rows(spark, folder, "expense")))).persist()
+        T.manifest(spark, folder), T.sheet_rows(spark, folder, "expense")))).select(*E.KEPT_NARROW).persist()
     facts = E.fact_expense(k, E.dim_expense_type(k))
     table = ParquetTable(spark, new_work_dir(spark, "facts"), facts.schema, ["run_id"])
     table.append(facts)
@@ -154,7 +154,7 @@ def overwrite_table(spark: SparkSession, folder: str) -> DataFrame:
     afterwards it holds exactly the rows of the last run with a read file."""
     m = T.manifest(spark, folder)
     rows = T.sheet_rows(spark, folder, "expense")
-    k = E.clean_expenses(E.classify_expenses(E.raw_expenses(m, rows))).persist()
+    k = E.clean_expenses(E.classify_expenses(E.raw_expenses(m, rows))).select(*E.KEPT_NARROW).persist()
     dims = E.dim_expense_type(k).checkpoint(eager=True)
     from starledger.sources.sheets import readable_files
     last = readable_files(m, rows, "expense").agg(F.max("run_id")).first()[0]
@@ -168,7 +168,7 @@ def insert_missing_job(spark: SparkSession, folder: str) -> DataFrame:
     """The stored expense types plus the staged types whose name is new,
     each with its staged ID (collisions are not corrected here)."""
     k = E.clean_expenses(E.classify_expenses(E.raw_expenses(
-        T.manifest(spark, folder), T.sheet_rows(spark, folder, "expense")))).persist()
+        T.manifest(spark, folder), T.sheet_rows(spark, folder, "expense")))).select(*E.KEPT_NARROW).persist()
     staged = E.batch_dim_expense_type(k)
     stored = T.stored_expense_types(spark, folder)
     table = ParquetTable(spark, new_work_dir(spark, "dim"), stored.schema)

@@ -40,6 +40,10 @@ CLEAN_COLUMNS = (
     "run_id", "src_id", "row_no", "Branch_ID", "Type", "TransactionDate", "Payment", "Particulars", "TransactedBy",
 )
 DEDUP_KEY = ("run_id", "Branch_ID", "Type", "TransactionDate", "Payment", "Particulars", "TransactedBy", "_extras")
+# What keys, dimensions and facts need of a kept row (no free text).
+KEPT_NARROW = ("run_id", "src_id", "row_no", "Branch_ID", "Type", "TransactionDate", "Payment")
+# What rejects and audit counts need of a classified row.
+FLAGS = ("run_id", "src_id", "row_no", "reason")
 
 
 def raw_expenses(manifest: DataFrame, rows: DataFrame, files: DataFrame | None = None) -> DataFrame:

@@ -41,6 +41,8 @@ DUPLICATE = "duplicate"
 RAW = ("Description", "Cost", "QtyOutStock")
 CLEAN_COLUMNS = ("run_id", "src_id", "row_no", "Branch_ID", "InventoryDate", "Description", "Cost", "QtyOutStock")
 DEDUP_KEY = ("run_id", "Branch_ID", "Description", "Cost")
+KEPT_NARROW = CLEAN_COLUMNS
+FLAGS = ("run_id", "src_id", "row_no", "reason")
 
 
 def raw_inventory(manifest: DataFrame, rows: DataFrame, files: DataFrame | None = None) -> DataFrame:

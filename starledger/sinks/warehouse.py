@@ -145,6 +145,8 @@ class Subject:
     fact_rows: Callable[[DataFrame], DataFrame]
     dates: Callable[[DataFrame], DataFrame]
     rejects: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+    kept_cols: tuple[str, ...]
+    flag_cols: tuple[str, ...]
 
 
 def _expense_members(kept: DataFrame) -> DataFrame:
@@ -171,6 +173,8 @@ EXPENSES = Subject(
     fact_rows=E.fact_rows,
     dates=E.expense_dates,
     rejects=lambda classified, kept, files_rows: E.expense_rejects(classified, kept),
+    kept_cols=E.KEPT_NARROW,
+    flag_cols=E.FLAGS,
 )
 
 INVENTORY = Subject(
@@ -184,6 +188,8 @@ INVENTORY = Subject(
     fact_rows=I.snapshot_rows,
     dates=_inventory_dates,
     rejects=I.inventory_rejects,
+    kept_cols=I.KEPT_NARROW,
+    flag_cols=I.FLAGS,
 )
 
 SUBJECTS = {"expense": EXPENSES, "inventory": INVENTORY}
@@ -280,8 +286,12 @@ class StarLoader:
         readable = with_layout(batch_files.filter(F.col("status") == OK), s.kind).drop(
             "header", "status", "sheets", "content_type", "n_bytes", "http_status", "uri"
         )
-        classified = s.classify(self.manifest, self.rows, readable).persist()
-        kept = s.clean(classified).persist()
+        classified = s.classify(self.manifest, self.rows, readable)
+        # Only narrow projections are cached: the kept rows without free text
+        # (for keys, dimensions and facts) and each row's verdict (for rejects
+        # and counts). The wide cleaned rows are used once, to de-duplicate.
+        kept = s.clean(classified).select(*s.kept_cols).persist()
+        classified = classified.select(*s.flag_cols).persist()
         try:
             inserted = self._write_dimension(kept, batch_id)
             self._write_dates(kept, batch_id)

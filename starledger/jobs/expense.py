@@ -16,12 +16,6 @@ from starledger.operators import rows as R
 from starledger.operators.keys import anti_join, lookup_key
 from starledger.plans import expenses as E
 from starledger.sources import tables as T
-from starledger.sources.sheets import readable_files
-
-
-def expense_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Readable expense files with their column layout (small, one row per file)."""
-    return readable_files(T.manifest(spark, folder), T.sheet_rows(spark, folder, E.KIND), E.KIND)
 
 
 def raw(spark: SparkSession, folder: str) -> DataFrame:

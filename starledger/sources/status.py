@@ -40,13 +40,9 @@ def guard_runs(manifest: DataFrame, expense_rows: DataFrame, inventory_rows: Dat
     """Per run: manifest entries, entries read (status ``ok``) and whether the
     run may write anything at all. A run whose files were all unreadable is
     skipped without error; a run with only header-only files still proceeds."""
-    st = all_status(manifest, expense_rows, inventory_rows)
-    out = st.groupBy("run_id").agg(
-        F.first("kind").alias("kind"),
-        F.count(F.lit(1)).alias("files"),
-        F.count(F.when(F.col("status") == OK, 1)).alias("files_read"),
-    )
-    return out.withColumn("proceeds", F.col("files_read") > 0)
+    from starledger.operators.rows import guard_runs as guard
+
+    return guard(all_status(manifest, expense_rows, inventory_rows))
 
 
 def check_headers(manifest: DataFrame, expense_rows: DataFrame, inventory_rows: DataFrame) -> DataFrame:

@@ -10,9 +10,11 @@ restart neither loses nor repeats an arrival.
 Runs are committed from the staged data by the ordinary ``StarLoader`` under
 one fixed load id, in ascending run order. A run is committed once it is
 complete: when the streams have drained everything available
-(``commit_all``), or when the newest fetch seen is later than the run's last
-fetch by a given delay (``commit_ready``, the event-time rule for a stream
-that never ends). Committing runs in run order makes the IDs independent of
+(``commit_all``); when its fetch session has closed under the watermark
+(``commit_closed``: a per-run ``session_window`` over fetch times, emitted in
+append mode once no fetch follows within a gap); or, without a stream of its
+own, when the newest fetch seen is later than the run's last fetch by a delay
+(``commit_ready``). Committing runs in run order makes the IDs independent of
 the order in which files arrived; committing a run twice is a no-op.
 """
 
@@ -103,6 +105,35 @@ class StreamLoad:
         """Commit every staged run (all arrivals are in)."""
         self._loader().load(self.name, stop_after_dimensions=stop_after_dimensions)
 
+    def commit_closed(self, gap: str = "1 hour", delay: str = "1 hour") -> None:
+        """Commit, in run order, the runs whose fetch sessions have closed
+        (see ``closed_runs``); the closed runs are recorded by their own
+        stream, so a restart resumes from its saved progress."""
+        closed_table = ParquetTable(
+            self.spark, f"{self.wh.root}/closed_{self.name}",
+            StructType([StructField("run_id", LongType()), StructField("entries", LongType()),
+                        StructField("last_fetch", TimestampNTZType()), StructField("epoch", LongType())]),
+            ["epoch"],
+        )
+
+        def record(batch: DataFrame, epoch_id: int) -> None:
+            closed_table.replace_partitions(batch.withColumn("epoch", F.lit(epoch_id).cast("long")))
+
+        query = (
+            closed_runs(self.spark, self.manifest_dir, self.kind, gap, delay)
+            .writeStream.outputMode("append").foreachBatch(record)
+            .option("checkpointLocation", f"{self.progress_dir}/closed")
+            .trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+        staged = self.staged_manifest.read().filter(F.col("kind") == self.kind).select("run_id").distinct()
+        still_open = staged.join(closed_table.read().select("run_id"), "run_id", "left_anti")
+        first_open = still_open.agg(F.min("run_id")).first()[0]
+        if first_open is None:
+            self._loader().load(self.name)
+        else:
+            self._loader().load(self.name, upto_run=first_open - 1)
+
     def commit_ready(self, delay: dt.timedelta) -> None:
         """Commit, in run order, the runs whose last fetch is older than the
         newest fetch seen by more than ``delay``."""
@@ -121,5 +152,21 @@ class StreamLoad:
             self._loader().load(self.name, upto_run=upto)
 
 
+def closed_runs(spark: SparkSession, manifest_dir: str, kind: str, gap: str, delay: str) -> DataFrame:
+    """A streaming DataFrame of runs whose manifest entries have stopped
+    arriving: each run's fetch times form a session window that closes once
+    no fetch follows within ``gap`` and the watermark (``delay`` behind the
+    newest fetch seen) has passed it. In append mode a run is emitted once,
+    when its session closes, with its entry count and last fetch."""
+    entries = spark.readStream.schema(MANIFEST_SCHEMA).parquet(manifest_dir)
+    fetched = entries.filter(F.col("kind") == kind).withColumn("_fetched", F.col("fetched_at").cast("timestamp"))
+    return (
+        fetched.withWatermark("_fetched", delay)
+        .groupBy("run_id", F.session_window("_fetched", gap))
+        .agg(F.count(F.lit(1)).alias("entries"), F.max("fetched_at").alias("last_fetch"))
+        .select("run_id", "entries", "last_fetch")
+    )
+
+
 def _with_epoch(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField("epoch", LongType())])

@@ -77,3 +77,22 @@ def test_commit_ready_waits_for_late_runs(spark, build_tables):
     assert {r["run_id"] for r in wh.fact_expense.read().select("run_id").distinct().collect()} == {1}
     load.commit_all()
     assert {r["run_id"] for r in wh.fact_expense.read().select("run_id").distinct().collect()} == {1, 2}
+
+
+def test_commit_closed_uses_fetch_sessions(spark, build_tables):
+    manifest, rows = build_tables(FILES, SHEETS)
+    base = tempfile.mkdtemp(prefix="arrivals-", dir="/tmp")
+    wh = W.Warehouse(spark, f"{base}/wh")
+    manifest.filter("run_id = 1").write.parquet(f"{base}/m", mode="append")
+    rows.write.parquet(f"{base}/r")
+    load = StreamLoad(spark, wh, "expense", f"{base}/m", f"{base}/r", f"{base}/p")
+    load.ingest()
+    load.commit_closed(gap="1 hour", delay="1 hour")
+    assert wh.fact_expense.exists() is False or wh.fact_expense.read().count() == 0
+
+    manifest.filter("run_id = 2").write.parquet(f"{base}/m", mode="append")
+    load.ingest()
+    load.commit_closed(gap="1 hour", delay="1 hour")
+    assert {r["run_id"] for r in wh.fact_expense.read().select("run_id").distinct().collect()} == {1}
+    load.commit_all()
+    assert {r["run_id"] for r in wh.fact_expense.read().select("run_id").distinct().collect()} == {1, 2}

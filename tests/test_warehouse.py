@@ -164,3 +164,22 @@ def test_load_numbers_many_buckets_like_one(spark, build_tables, monkeypatch):
     assert _facts(many) == _facts(one)
     added = sorted(i for i, name in _dim(one) if name not in ("Type 7", "Other"))
     assert added == list(range(10, 10 + 39))
+
+
+def test_failed_dimension_write_stops_the_facts(spark, wh, build_tables, monkeypatch):
+    ld = _expense_loader(wh, build_tables, [{"src_id": 1, "run_id": 1, "Branch_ID": 1, "kind": "expense"}],
+                         {1: _sheet(["rent", "fuel"])})
+    original = ParquetTable.replace_partitions
+
+    def failing(self, df):
+        if self is wh.dim_expense_type:
+            raise OSError("dimension store unavailable")
+        return original(self, df)
+
+    monkeypatch.setattr(ParquetTable, "replace_partitions", failing)
+    with pytest.raises(OSError):
+        ld.load("L1")
+    assert _facts(wh) == []
+    monkeypatch.setattr(ParquetTable, "replace_partitions", original)
+    ld.load("L1")
+    assert _facts(wh) == [(D(2024, 1, 5), 1, 1, 10.0), (D(2024, 1, 5), 1, 2, 10.0)]

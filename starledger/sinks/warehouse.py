@@ -323,7 +323,7 @@ class StarLoader:
     def _write_dates(self, kept: DataFrame, batch_id: str) -> None:
         current = self.wh.dim_time.read().filter(F.col("batch") != batch_id)
         dates = E.dim_time(self.subject.dates(kept))
-        new = anti_join(dates, current, [("Date_ID", "Date_ID")]).checkpoint(eager=True)
+        new = anti_join(dates, current, [("Date_ID", "Date_ID")])
         self.wh.dim_time.replace_partitions(new.withColumn("batch", F.lit(batch_id)))
 
     def _write_facts(self, kept: DataFrame, load_id: str) -> None:

@@ -12,7 +12,10 @@ from starledger.llm.byte_pairs import decode_tokens, encode_texts
 from starledger.llm.exact_copies import exact_copies
 from starledger.llm.mixing import mix_sources
 from starledger.llm.near_copies import near_copies
+from starledger.llm.quality import fit_quality, held_out, score_quality
+from starledger.llm.repeated_passages import repeated_passages
 from starledger.llm.repetition import repetition_rules
+from starledger.llm.sharding import balance_shards
 from starledger.sources.tables import read_table
 
 
@@ -55,3 +58,26 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The passages of every document that an earlier place already holds."""
+    found = repeated_passages(documents(spark, folder))
+    removed = F.aggregate("removed", F.lit(0), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", removed.cast("long").alias("n_removed"), F.size("removed").alias("n_spans"), "removed")
+
+
+def balance_by_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """A place in one of 40 shards of near equal size for every document."""
+    return balance_shards(documents(spark, folder), shards=40).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document; labels of held-out ones are not used."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    scorer = fit_quality(docs, read_table(spark, folder, "labels").where(~held_out()))
+    return score_quality(docs, scorer).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )

@@ -8,8 +8,7 @@ applies, and a merge touches only its neighbours.
 from __future__ import annotations
 
 import base64
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -24,7 +23,7 @@ from starledger.llm.texts import text_function
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Distinct words whose encoding a task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -34,83 +33,91 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
-def replay_merges(words: Iterable[bytes], ranks: Mapping[bytes, int]) -> list[list[int]]:
-    """Token ids of each word: the lowest-ranked pair merges first, the
-    leftmost of equal ones."""
-    tokens: list[bytes | None] = []
-    after: list[int] = []  # position of the next live token, -1 at a word's end
-    before: list[int] = []
-    starts = []
-    for word in words:
-        start = len(tokens)
-        starts.append(start)
-        tokens += [word[i : i + 1] for i in range(len(word))]
-        before += [-1, *range(start, len(tokens) - 1)]
-        after += [*range(start + 1, len(tokens)), -1]
-    places = defaultdict(list)
-    for at, follower in enumerate(after):
-        if follower >= 0 and (rank := ranks.get(tokens[at] + tokens[follower])) is not None:
-            places[rank].append(at)
+def pair_ranks(ranks: Mapping[bytes, int]) -> dict[int, int]:
+    """Every pair of tokens that merges into a token, as ``left << 32 | right``,
+    with the rank of the merge, which is also the id of the new token."""
+    found = {}
+    for token, rank in ranks.items():
+        for cut in range(1, len(token)):
+            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+            if left is not None and right is not None:
+                found[left << 32 | right] = rank
+    return found
+
+
+def replay_merges(words: Sequence[bytes], single: np.ndarray, pairs: Mapping[int, int]) -> list[bytes]:
+    """Packed token ids of each word (none empty): the lowest-ranked pair merges
+    first, the leftmost of equal ones. ``single`` has the ids of the 256 bytes."""
+    if not words:
+        return []
+    ends = np.cumsum([len(w) for w in words])
+    starts = np.concatenate(([0], ends[:-1]))
+    first = single[np.frombuffer(b"".join(words), np.uint8)]
+    after, before = np.arange(1, len(first) + 1), np.arange(-1, len(first) - 1)
+    after[ends - 1] = before[starts] = -1  # no neighbour beyond a word
+    tokens, after, before = first.tolist(), after.tolist(), before.tolist()
+
+    places: dict[int, list[int]] = {}  # merge rank -> positions of the left token
+    for at, key in enumerate((first[:-1] << 32 | first[1:]).tolist()):
+        if after[at] >= 0 and (rank := pairs.get(key)) is not None:
+            places.setdefault(rank, []).append(at)
     waiting = list(places)
     heapify(waiting)
+
+    def note(at: int, rank: int | None) -> None:
+        if rank in places:
+            places[rank].append(at)
+        elif rank is not None:
+            places[rank] = [at]
+            heappush(waiting, rank)
+
     while waiting:
         rank = heappop(waiting)
         todo = sorted(places.pop(rank, ()))
         for done, at in enumerate(todo, 1):
-            left, follower = tokens[at], after[at]
-            if left is None or follower < 0 or ranks.get(left + tokens[follower]) != rank:
+            gone = after[at]
+            if gone < 0 or tokens[at] < 0 or pairs.get(tokens[at] << 32 | tokens[gone]) != rank:
                 continue  # an earlier merge took one of the two
-            tokens[at] = left = left + tokens[follower]
-            tokens[follower] = None
-            follower = after[at] = after[follower]
-            lower = False
-            if follower >= 0:
-                before[follower] = at
-                if (new := ranks.get(left + tokens[follower])) is not None:
-                    if new not in places:
-                        heappush(waiting, new)
-                    places[new].append(at)
-                    lower = new < rank
-            if (prior := before[at]) >= 0 and (new := ranks.get(tokens[prior] + left)) is not None:
-                if new not in places:
-                    heappush(waiting, new)
-                places[new].append(prior)
-                lower |= new < rank
-            if lower:  # the new pair goes first; the rest of this rank waits
-                places[rank] += todo[done:]
-                heappush(waiting, rank)
+            tokens[at], tokens[gone] = rank, -1
+            right = after[at] = after[gone]
+            left = before[at]
+            to_right = to_left = None
+            if right >= 0:
+                before[right] = at
+                note(at, to_right := pairs.get(rank << 32 | tokens[right]))
+            if left >= 0:
+                note(left, to_left := pairs.get(tokens[left] << 32 | rank))
+            if (to_right is not None and to_right < rank) or (to_left is not None and to_left < rank):
+                for later in todo[done:]:  # the new pair goes first; the rest of this rank waits
+                    note(later, rank)
                 break
-    encoded = []
-    for at in starts:
-        ids = []
-        while at >= 0:
-            ids.append(ranks[tokens[at]])
-            at = after[at]
-        encoded.append(ids)
-    return encoded
+    final = np.array(tokens)
+    cuts = [0, *(np.cumsum(np.add.reduceat(final >= 0, starts, dtype=np.int64)) * 4).tolist()]
+    packed = final[final >= 0].astype("<u4").tobytes()
+    return [packed[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 class Encoder:
     """Texts to packed token ids; remembers the words it has encoded."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        self.ranks, self.known = ranks, {}
+        self.ranks, self.pairs = ranks, pair_ranks(ranks)
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.known: dict[str, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         split = regex.compile(SPLIT_PATTERN).findall
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
         known, cut = self.known, [split(t) for t in texts.to_pylist()]
-        new = list(set().union(*cut) - known.keys())
-        merged = []
-        for word in new:
-            whole = self.ranks.get(data := word.encode())
-            if whole is None:
-                merged.append((word, data))
+        merged = {}
+        for word in set().union(*cut) - known.keys():
+            data = word.encode()
+            if (whole := self.ranks.get(data)) is None:
+                merged[word] = data
             else:
                 known[word] = whole.to_bytes(4, "little")
-        for (word, _), ids in zip(merged, replay_merges((data for _, data in merged), self.ranks)):
-            known[word] = np.array(ids, "<u4").tobytes()
+        known.update(zip(merged, replay_merges(list(merged.values()), self.single, self.pairs)))
         return pa.array([b"".join([known[w] for w in words]) for words in cut], pa.binary())
 
 

@@ -12,7 +12,9 @@ from starledger.llm.byte_pairs import decode_tokens, encode_texts
 from starledger.llm.exact_copies import exact_copies
 from starledger.llm.mixing import mix_sources
 from starledger.llm.near_copies import near_copies
+from starledger.llm.personal_data import PATTERNS, find_personal_data, list_spans
 from starledger.llm.quality import fit_quality, held_out, score_quality
+from starledger.llm.repeated_bytes import remove_repeated_bytes
 from starledger.llm.repeated_passages import repeated_passages
 from starledger.llm.repetition import repetition_rules
 from starledger.llm.sharding import balance_shards
@@ -81,3 +83,23 @@ def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(docs, scorer).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def locate_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds addresses, numbers and secrets of persons."""
+    found = find_personal_data(documents(spark, folder).select("doc_id", "text"))
+    counts = [F.size(kind).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
+    return found.select(
+        "doc_id", *counts, F.sha2(list_spans(*PATTERNS), 256).alias("base_sha256"), list_spans(*PATTERNS, "secret").alias("spans")
+    )
+
+
+def drop_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without its 400-byte strings that also
+    stand elsewhere."""
+    found = remove_repeated_bytes(documents(spark, folder).select("doc_id", "text"), length=400)
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return found.select(
+        "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )

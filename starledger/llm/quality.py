@@ -112,10 +112,9 @@ class Scorer:
 
 
 def _fit_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("label", pa.float64())])).combine_chunks()
-    texts = rows["text"].combine_chunks()
-    texts = pa.concat_arrays(texts.chunks) if isinstance(texts, pa.ChunkedArray) else texts
-    found = fit(texts, rows["label"].to_numpy())
+    parts = list(batches)
+    texts = pa.concat_arrays([pa.array([], pa.string()), *(b["text"] for b in parts)])
+    found = fit(texts, np.concatenate([np.zeros(0), *(b["label"].to_numpy() for b in parts)]))
     yield pa.RecordBatch.from_arrays([pa.array(found.keys()), pa.array([v.ravel().tolist() for v in found.values()])], ["name", "weights"])
 
 

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 #   yyyy-MM-dd HH:mm:ss with an optional fraction of 1 to 6 digits
 #   yyyy-MM-dd (midnight)
 #   M/d/yyyy (month first, 1 or 2 digits, midnight)
-ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,6})?$"
-ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+# \z ends the text; $ would also match before a final line break.
+ISO_DATETIME = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,6})?\z"
+ISO_DATE = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+US_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 # Full English weekday names, as a date dimension stores them.
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")

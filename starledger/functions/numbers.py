@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Plain decimal text: optional spaces or tabs, optional sign, digits with an
 # optional point and fraction (or a point and digits), optional exponent.
-NUMBER_PATTERN = r"^[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*$"
+NUMBER_PATTERN = r"\A[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -44,4 +44,5 @@ def truncate_to_int(c: Column | str) -> Column:
     before any sign check, so ``-0.5`` gives ``0``.
     """
     as_double = fill_zero(parse_number(c))
-    return F.coalesce(as_double.try_cast("long"), F.lit(0).cast("long"))
+    fits = (as_double >= F.lit(-(2.0**63))) & (as_double < F.lit(2.0**63))
+    return F.when(fits, as_double.try_cast("long")).otherwise(F.lit(0).cast("long"))

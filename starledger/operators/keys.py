@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,10 +9,6 @@ from pyspark.sql import functions as F
 
 from starledger.session import broadcast_if_small, ensure_checkpoint_dir
 
-# Target number of members per numbering bucket. Each bucket is numbered by one
-# task, so this bounds the work of the largest task.
-ROWS_PER_BUCKET = 1_000_000
-
 
 def number_by_position(
     df: DataFrame,
@@ -21,49 +16,38 @@ def number_by_position(
     id_col: str,
     group_cols: Sequence[str] = (),
     start_after: int | Column = 0,
-    rows_per_bucket: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Number rows densely ``start_after + 1 .. start_after + n`` in
     ``order_cols`` order, restarting in every ``group_cols`` group.
 
     A single window over all rows would run in one task. Instead the rows are
-    range-partitioned on ``(group_cols, order_cols)`` into buckets of about
-    ``rows_per_bucket`` rows and materialised with a reliable checkpoint, which
-    fixes every row's bucket. Each bucket is numbered on its own; a running
-    total over the small table of bucket sizes (one row per bucket and group)
-    gives each bucket its offset. The result does not depend on the input's
-    partitioning. ``order_cols`` must be unique within a group.
+    range-partitioned on ``(group_cols, order_cols)`` into ``buckets`` (by
+    default as many as Spark finds fit) and materialised with a reliable
+    checkpoint, which fixes every row's bucket. Each bucket is numbered on its
+    own; a running total over the small table of bucket sizes (one row per
+    bucket and group) gives each bucket its offset. The result does not depend
+    on the input's partitioning. ``order_cols`` must be unique within a group.
     """
-    spark = df.sparkSession
-    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
-    keys = [*group_cols, *order_cols]
+    ensure_checkpoint_dir(df.sparkSession)
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    keys = [*[F.col(c).asc_nulls_first() for c in group_cols], *order]
     start = start_after if isinstance(start_after, Column) else F.lit(start_after)
-    n = df.limit(rows_per_bucket + 1).count()
-    if n <= rows_per_bucket:
-        # Checked small: at most one bucket's worth of rows, so one window
-        # task per group is within the bound.
-        w = Window.partitionBy(*group_cols).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-        return df.withColumn(id_col, (start + F.row_number().over(w)).cast("long"))
-    ensure_checkpoint_dir(spark)
-    n = df.count()
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    ranged = (
-        df.repartitionByRange(buckets, *[F.col(k).asc_nulls_first() for k in keys])
-        .withColumn("_bucket", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    ranged = df.repartitionByRange(buckets, *keys) if buckets else df.repartitionByRange(*keys)
+    ranged = ranged.withColumn("_bucket", F.spark_partition_id()).checkpoint()
     sizes = ranged.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        *group_cols, "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
+        *[F.col(c).alias(f"_group_{c}") for c in group_cols], F.col("_bucket").alias("_at"),
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
     )
-    in_bucket = Window.partitionBy(*group_cols, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    numbered = ranged.withColumn("_rn", F.row_number().over(in_bucket))
-    out = numbered.join(broadcast_if_small(offsets), [*group_cols, "_bucket"])
+    numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy(*group_cols, "_bucket").orderBy(*order)))
+    same = F.col("_bucket") == F.col("_at")
+    for c in group_cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"_group_{c}"))
+    out = numbered.join(offsets, same)
     out = out.withColumn(id_col, (start + F.col("_offset") + F.col("_rn")).cast("long"))
-    return out.drop("_bucket", "_offset", "_rn")
+    return out.select(*df.columns, id_col)
 
 
 def lookup_key(

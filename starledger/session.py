@@ -40,27 +40,25 @@ def local_session(app: str = "starledger", cores: str = "*", shuffle_partitions:
     return spark
 
 
+_OWN_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide work folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting must name shared storage. Only a local session
-    without the setting gets a fresh folder of its own, which is then also
-    registered as the checkpoint folder.
+    without the setting gets a fresh folder of its own, one for the whole
+    application, which is then also its checkpoint folder.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.checkpoint.dir", None
-    )
-    if configured:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    path = tempfile.mkdtemp(prefix="starledger-")
-    sc.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or _OWN_DIRS.get(sc.applicationId)
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        configured = _OWN_DIRS[sc.applicationId] = tempfile.mkdtemp(prefix="starledger-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
@@ -78,25 +76,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven below
-    ``max_rows``; otherwise return it unchanged so the join shuffles (and
-    adaptive execution may still split skewed partitions).
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows;
+    otherwise return it unchanged so the join shuffles (and adaptive execution
+    may still split skewed partitions).
 
-    The check is a bounded count (it stops after ``max_rows + 1`` rows), so
-    it is cheap on the small side it is meant for.
+    The rows are computed once: the count keeps them, and the broadcast takes
+    them from there. Each task reports one number.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    kept = df.persist()
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df
 
 
-def spread_if_undersplit(df: DataFrame) -> DataFrame:
-    """Spread ``df`` round-robin over the session's cores when it is read in
-    fewer splits than there are cores. Only small inputs are affected (a
-    large scan has many splits), so no large exchange is ever added."""
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread the rows of a table scan over the session's cores when its files
+    have fewer splits than there are cores, as with one small row group.
+    Counting splits reads no data."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(cores) if df.inputFiles() and df.rdd.getNumPartitions() < cores else df
 
 
 _SHIPPED: set[str] = set()

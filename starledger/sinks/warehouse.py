@@ -22,10 +22,13 @@ input, however many runs it holds. For each batch it
 5. writes the facts, keyed against the merged dimension;
 6. writes the reports and records the runs as committed.
 
-Steps 3-6 replace only partitions that belong to the batch, and step 3 compares
-against the dimension *without* the batch's own partition. Re-running a batch
-after a stop at any point therefore rewrites exactly the same rows: nothing is
-lost, repeated or renumbered. A new load of the same runs (a reload) appends
+Steps 3-6 replace only partitions that belong to the batch, and step 3 keeps the
+members that the batch stored before a stop, with their IDs. Re-running a batch
+after a stop at any point therefore loses, repeats and renumbers nothing, also
+when other loads have used its members meanwhile.
+
+Facts carry the member they were loaded from (its name, and price) beside its
+ID, because IDs stored by earlier systems can belong to several members. A new load of the same runs (a reload) appends
 its facts again under its own ``load_id`` while the dimensions stay unchanged.
 """
 
@@ -65,11 +68,12 @@ DIM_TIME = StructType([
 FACT_EXPENSE = StructType([
     StructField("Date_ID", DateType()), StructField("Branch_ID", IntegerType()),
     StructField("Expense_Type_ID", LongType()), StructField("Amount_Spent", DoubleType()),
-    StructField("load_id", StringType()), StructField("run_id", LongType()),
+    StructField("Expense_Name", StringType()), StructField("load_id", StringType()), StructField("run_id", LongType()),
 ])
 FACT_INVENTORY = StructType([
     StructField("Date_ID", DateType()), StructField("Branch_ID", IntegerType()),
     StructField("Product_ID", LongType()), StructField("Stock_Level", LongType()),
+    StructField("Product_Name", StringType()), StructField("Unit_Price", DoubleType()),
     StructField("load_id", StringType()), StructField("run_id", LongType()),
 ])
 LOAD_LOG = StructType([
@@ -227,18 +231,14 @@ class StarLoader:
         )
         return sorted(r["batch_id"] for r in states.filter("done = 0").select("batch_id").collect())
 
-    def _readable_runs(self, files: DataFrame) -> DataFrame:
-        """Runs with at least one readable file; a run whose files all failed
-        writes nothing."""
-        return files.filter(F.col("status") == OK).select("run_id").distinct()
-
     def _batch_runs(self, load_id: str, batch_id: str) -> DataFrame:
         return self._log(load_id).filter(
             (F.col("batch_id") == batch_id) & (F.col("state") == PLANNED)
         ).select("run_id").distinct()
 
     def _plan_batch(self, load_id: str, files: DataFrame, upto_run: int | None) -> str | None:
-        pending = self._readable_runs(files)
+        # A run whose files all failed writes no facts, but its files are reported.
+        pending = files.select("run_id").distinct()
         if self.wh.load_log.exists():
             pending = pending.join(self._log(load_id).select("run_id").distinct(), "run_id", "left_anti")
         if upto_run is not None:
@@ -279,9 +279,29 @@ class StarLoader:
             files.unpersist()
         return load_id
 
-    def _run_batch(self, load_id: str, batch_id: str, files: DataFrame, stop_after_dimensions: bool) -> None:
+    def reload(self, load_id: str, runs: DataFrame | None = None, stop_after_dimensions: bool = False) -> None:
+        """Load ``runs`` of ``load_id`` again from what the inputs hold now; each
+        run's facts replace those it had.
+
+        Stored members keep their IDs. With no ``runs`` given, all runs are
+        reloaded and the members that this load added are numbered anew, in
+        order of first appearance, as one batch over the whole input would.
+        """
+        batch_id = f"{self.subject.kind}-{load_id}"
+        files = source_status(self.manifest, self.rows, self.subject.kind).persist()
+        try:
+            chosen = files.select("run_id").distinct()
+            if runs is not None:
+                chosen = chosen.join(runs.select("run_id"), "run_id", "left_semi")
+            self.wh.load_log.append(self._log_rows(chosen, load_id, batch_id, PLANNED))
+            self._run_batch(load_id, batch_id, files, stop_after_dimensions, chosen, renumber=runs is None)
+        finally:
+            files.unpersist()
+
+    def _run_batch(self, load_id: str, batch_id: str, files: DataFrame, stop_after_dimensions: bool,
+                   runs: DataFrame | None = None, renumber: bool = False) -> None:
         s = self.subject
-        runs = self._batch_runs(load_id, batch_id)
+        runs = self._batch_runs(load_id, batch_id) if runs is None else runs
         batch_files = files.join(runs, "run_id", "left_semi")
         readable = with_layout(batch_files.filter(F.col("status") == OK), s.kind).drop(
             "header", "status", "sheets", "content_type", "n_bytes", "http_status", "uri"
@@ -293,7 +313,7 @@ class StarLoader:
         kept = s.clean(classified).select(*s.kept_cols).persist()
         classified = classified.select(*s.flag_cols).persist()
         try:
-            inserted = self._write_dimension(kept, batch_id)
+            inserted = self._write_dimension(kept, batch_id, renumber)
             self._write_dates(kept, batch_id)
             if stop_after_dimensions:
                 raise LoadStopped(batch_id)
@@ -304,11 +324,15 @@ class StarLoader:
             kept.unpersist()
             classified.unpersist()
 
-    def _write_dimension(self, kept: DataFrame, batch_id: str) -> DataFrame:
-        """Add members not stored yet; returns them with IDs (materialised)."""
+    def _write_dimension(self, kept: DataFrame, batch_id: str, renumber: bool) -> DataFrame:
+        """Add members not stored yet; returns the batch's members with their
+        IDs (materialised). Those it stored before a stop stay as they are,
+        unless ``renumber`` is set."""
         s = self.subject
         table = self.wh.dimension(s.kind)
-        current = table.read().filter(F.col("batch") != batch_id)
+        current = table.read()
+        if renumber:
+            current = current.filter(F.col("batch") != batch_id)
         members = s.members(kept)
         new = anti_join(members, current, [(c, c) for c in s.member_cols])
         start = current.agg(F.max(s.id_col)).first()[0] or 0
@@ -316,7 +340,13 @@ class StarLoader:
                                       start_after=int(start))
         # Materialise the new members once: the write and the audit both use
         # them, and they must not be re-derived from the table being written.
-        numbered = numbered.checkpoint(eager=True)
+        own = current.filter(F.col("batch") == batch_id).select(s.id_col, *[F.col(c).alias(f"_own_{c}") for c in s.member_cols])
+        same = F.lit(True)
+        for c in s.member_cols:
+            same = same & F.col(f"_own_{c}").eqNullSafe(F.col(c))
+        places = [c for c in members.columns if c not in s.member_cols]
+        stored = own.join(members, same, "left").select(s.id_col, *[F.col(f"_own_{c}").alias(c) for c in s.member_cols], *places)
+        numbered = stored.unionByName(numbered.select(stored.columns)).checkpoint()
         table.replace_partitions(numbered.withColumn("batch", F.lit(batch_id)))
         return numbered
 
@@ -331,12 +361,11 @@ class StarLoader:
         merged = self.wh.dimension(s.kind).read()
         rows = s.fact_rows(kept)
         keyed = lookup_key(rows, merged, [(c, c) for c in s.member_cols], s.id_col)
-        # Range-partitioning on the row position gives each task a contiguous
-        # stretch of runs: about one file per task and run written, and a run
-        # holding most rows still spreads over many tasks.
-        shuffle_parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        ordered = keyed.repartitionByRange(shuffle_parts, "run_id", "src_id", "row_no")
-        facts = ordered.select(*s.fact_cols, F.lit(load_id).alias("load_id"), "run_id")
+        # Rows of a run are written together, in files of a size that Spark
+        # chooses; a run that holds most rows is split.
+        facts = keyed.select(*s.fact_cols, *s.member_cols, F.lit(load_id).alias("load_id"), "run_id").hint(
+            "rebalance", F.col("run_id")
+        )
         self.wh.facts(s.kind).replace_partitions(facts)
 
     def _write_reports(self, load_id: str, batch_id: str, files: DataFrame, classified: DataFrame,

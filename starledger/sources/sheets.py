@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.text import null_missing_cells
-from starledger.session import broadcast_if_small, spread_if_undersplit
+from starledger.session import broadcast_if_small, spread_scan
 
 EXPENSE_REQUIRED = ("TransactionDate", "Type", "Payment")
 EXPENSE_OPTIONAL = ("Particulars", "TransactedBy")
@@ -153,7 +153,7 @@ def data_rows(manifest: DataFrame, rows: DataFrame, kind: str, files: DataFrame
     if files is None:
         files = readable_files(manifest, rows, kind)
     data = rows.filter((F.col("sheet_no") == 0) & (F.col("row_no") >= 1)).drop("sheet_no")
-    data = spread_if_undersplit(data).withColumn("cells", null_missing_cells("cells"))
+    data = spread_scan(data).withColumn("cells", null_missing_cells("cells"))
     return data.join(broadcast_if_small(files, FILE_TABLE_BROADCAST_ROWS), "src_id")
 
 

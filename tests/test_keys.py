@@ -20,7 +20,7 @@ def _members(spark, n, groups=1, seed=7):
 
 def test_numbering_matches_a_global_window(spark):
     df = _members(spark, 500).repartition(7)
-    got = number_by_position(df, ["src_id", "row_no"], "id", rows_per_bucket=37)
+    got = number_by_position(df, ["src_id", "row_no"], "id", buckets=14)
     want = df.withColumn("id", F.row_number().over(Window.orderBy("src_id", "row_no")).cast("long"))
     assert sorted(map(tuple, got.select("name", "id").collect())) == sorted(
         map(tuple, want.select("name", "id").collect())
@@ -29,7 +29,7 @@ def test_numbering_matches_a_global_window(spark):
 
 def test_numbering_per_group_with_offset(spark):
     df = _members(spark, 300, groups=3).repartition(5)
-    got = number_by_position(df, ["src_id", "row_no"], "id", group_cols=["g"], start_after=100, rows_per_bucket=11)
+    got = number_by_position(df, ["src_id", "row_no"], "id", group_cols=["g"], start_after=100, buckets=27)
     w = Window.partitionBy("g").orderBy("src_id", "row_no")
     want = df.withColumn("id", (F.row_number().over(w) + 100).cast("long"))
     assert sorted(map(tuple, got.select("name", "g", "id").collect())) == sorted(
@@ -41,8 +41,8 @@ def test_numbering_per_group_with_offset(spark):
 
 def test_numbering_does_not_depend_on_partitioning(spark):
     df = _members(spark, 200)
-    a = number_by_position(df.repartition(1), ["src_id", "row_no"], "id", rows_per_bucket=13)
-    b = number_by_position(df.repartition(9, "name"), ["src_id", "row_no"], "id", rows_per_bucket=50)
+    a = number_by_position(df.repartition(1), ["src_id", "row_no"], "id", buckets=15)
+    b = number_by_position(df.repartition(9, "name"), ["src_id", "row_no"], "id", buckets=4)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 

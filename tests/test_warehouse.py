@@ -145,9 +145,7 @@ def test_jdbc_round_trip(spark):
     assert sorted(tuple(r) for r in table.read().collect()) == sorted(rows + [(4, "Soap ñ  x", 12.5)])
 
 
-def test_load_numbers_many_buckets_like_one(spark, build_tables, monkeypatch):
-    import starledger.operators.keys as keys
-
+def test_load_numbers_many_buckets_like_one(spark, build_tables):
     types = [f"type {i}" for i in range(40)]
     files = [{"src_id": i, "run_id": 1 + i // 3, "Branch_ID": 1, "kind": "expense"} for i in range(1, 8)]
     sheets = {i: _sheet(types[(5 * i) % 40:] + types[: (5 * i) % 40]) for i in range(1, 8)}
@@ -155,10 +153,17 @@ def test_load_numbers_many_buckets_like_one(spark, build_tables, monkeypatch):
     _seed_types(spark, one, [(3, "Type 7"), (9, "Other")])
     _expense_loader(one, build_tables, files, sheets).load()
 
-    monkeypatch.setattr(keys, "ROWS_PER_BUCKET", 3)
     many = W.Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
     _seed_types(spark, many, [(3, "Type 7"), (9, "Other")])
-    _expense_loader(many, build_tables, files, sheets).load()
+    sizes = {"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        _expense_loader(many, build_tables, files, sheets).load()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
     assert _dim(many) == _dim(one)
     assert _facts(many) == _facts(one)
@@ -183,3 +188,48 @@ def test_failed_dimension_write_stops_the_facts(spark, wh, build_tables, monkeyp
     monkeypatch.setattr(ParquetTable, "replace_partitions", original)
     ld.load("L1")
     assert _facts(wh) == [(D(2024, 1, 5), 1, 1, 10.0), (D(2024, 1, 5), 1, 2, 10.0)]
+
+
+def test_resumed_load_keeps_ids_that_others_use(spark, wh, build_tables):
+    first = _expense_loader(wh, build_tables, [{"src_id": 1, "run_id": 1, "Branch_ID": 1, "kind": "expense"}],
+                            {1: _sheet(["rent", "fuel"])})
+    with pytest.raises(W.LoadStopped):
+        first.load("A", stop_after_dimensions=True)
+    other = _expense_loader(wh, build_tables, [{"src_id": 2, "run_id": 2, "Branch_ID": 2, "kind": "expense"}],
+                            {2: _sheet(["water", "rent"])})
+    other.load("B")
+    first.load("A")
+    assert _dim(wh) == [(1, "Rent"), (2, "Fuel"), (3, "Water")]
+    assert _facts(wh) == [(D(2024, 1, 5), 1, 1, 10.0), (D(2024, 1, 5), 1, 2, 10.0), (D(2024, 1, 5), 2, 1, 10.0),
+                          (D(2024, 1, 5), 2, 3, 10.0)]
+
+
+def test_files_of_a_run_that_reads_nothing_are_reported(spark, wh, build_tables):
+    files = [
+        {"src_id": 1, "run_id": 1, "Branch_ID": 1, "kind": "expense", "http_status": 404, "sheets": None},
+        {"src_id": 2, "run_id": 2, "Branch_ID": 1, "kind": "expense"},
+    ]
+    _expense_loader(wh, build_tables, files, {2: _sheet(["rent"])}).load()
+    assert sorted((r.src_id, r.status, r.data_rows) for r in wh.source_status.read().collect()) == [(1, "not_found", 0), (2, "ok", 1)]
+    assert [(r.run_id, r.extracted, r.kept, r.inserted) for r in wh.audit.read().collect()] == [(2, 1, 1, 1)]
+
+
+def test_load_works_without_a_configured_work_folder(tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    # A session of its own, whose settings folder is empty.
+    code = """
+from starledger.session import local_session, new_work_dir
+from starledger.operators.keys import number_by_position
+spark = local_session(cores="1", shuffle_partitions=1)
+assert spark.sparkContext.getConf().get("spark.checkpoint.dir") is None
+assert number_by_position(spark.range(3).select("id"), ["id"], "n").count() == 3
+assert new_work_dir(spark, "a").rsplit("/", 1)[0] == new_work_dir(spark, "b").rsplit("/", 1)[0]
+print("fine")
+"""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {k: v for k, v in os.environ.items() if not k.startswith(("SPARK_", "PYSPARK_"))} | {"SPARK_CONF_DIR": str(tmp_path), "PYTHONPATH": root}
+    done = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, timeout=300)
+    assert done.stdout.strip().endswith("fine"), done.stderr[-2000:]

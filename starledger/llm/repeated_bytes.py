@@ -11,6 +11,8 @@ and the shards are interleaved.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -150,47 +152,56 @@ def merged_repeats(shards: Sequence[tuple[np.ndarray, np.ndarray]], sizes: np.nd
     return tuple(np.concatenate([f[i] for f in found]) for i in (0, 1)) if found else (np.zeros(0, int),) * 2
 
 
-def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Repeated spans of each piece; pieces come ordered by anchor."""
-    shards, waiting, held, ids, sizes, copied = [], [], 0, [], [], []
-    last, total = None, 0
-
-    def close_shard() -> None:
-        nonlocal waiting, held
-        if waiting:
-            shards.append(transform(waiting, length))
-        waiting, held = [], 0
-
-    def out() -> pa.RecordBatch:
-        nonlocal shards, ids, sizes, copied, total
-        close_shard()
-        size = np.array(sizes)
-        piece, offset = merged_repeats(shards, size, length)
-        whole = np.flatnonzero(copied)  # a piece with copies repeats from end to end
-        repeats = size[whole] - length + 1
-        more = np.arange(repeats.sum()) - np.repeat(np.cumsum(repeats) - repeats, repeats)
-        piece, offset = np.concatenate((piece, np.repeat(whole, repeats))), np.concatenate((offset, more))
-        key = np.unique(piece * (4 * length) + offset)
-        cut = np.flatnonzero(np.concatenate(([True], np.diff(key) != 1)))[: len(key)]
-        start, stop = key[cut], key[np.concatenate((cut[1:], [len(key)])).astype(int) - 1] if len(key) else key
-        batch = pa.RecordBatch.from_arrays([
-            pa.array([ids[i] for i in start // (4 * length)], pa.binary()),
-            pa.array((start % (4 * length)).astype(np.int32)), pa.array((stop % (4 * length) + length).astype(np.int32)),
-        ], ["piece_id", "from", "to"])
-        shards, ids, sizes, copied, total = [], [], [], [], 0
-        return batch
+def _spans(rows: Sequence[tuple[bytes, int, int]]) -> pa.RecordBatch:
+    kinds = (pa.binary(), pa.int32(), pa.int32())
+    columns = zip(*rows) if rows else ((), (), ())
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["piece_id", "from", "to"])
 
-    for batch in batches:
-        for anchor, piece_id, piece, copies in zip(*(batch[c].to_pylist() for c in ("anchor", "piece_id", "piece", "copies"))):
-            if anchor != last and total >= MERGE_BYTES:
-                yield out()
-            last = anchor
-            ids.append(piece_id), sizes.append(len(piece)), copied.append(copies > 1), waiting.append(piece)
-            held, total = held + len(piece), total + len(piece)
+
+def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Repeated spans of each piece; pieces come ordered by anchor.
+
+    A piece with copies repeats from end to end. Where all pieces of an anchor
+    are copies of one, nothing is left to compare; others are transformed."""
+    shards: list = []
+    ids: list[bytes] = []
+    sizes: list[int] = []
+
+    def merged() -> pa.RecordBatch:
+        piece, offset = merged_repeats(shards, np.array(sizes), length)
+        place = np.sort(piece * (4 * length) + offset)
+        fresh = np.concatenate(([True], np.diff(place) != 1))[: len(place)]
+        last = np.concatenate((fresh[1:], [True]))[: len(place)]
+        found = zip((place[fresh] // (4 * length)).tolist(), (place[fresh] % (4 * length)).tolist(), (place[last] % (4 * length)).tolist())
+        rows = [(ids[i], first, final + length) for i, first, final in found]
+        shards.clear(), ids.clear(), sizes.clear()
+        return _spans(rows)
+
+    rows = (row for b in batches for row in zip(*(b[c].to_pylist() for c in ("anchor", "piece_id", "piece", "copies"))))
+    waiting: list[bytes] = []
+    held, copied = 0, []
+    for _, group in groupby(rows, key=itemgetter(0)):
+        own = list(group)
+        copied += [(piece_id, 0, len(piece)) for _, piece_id, piece, copies in own if copies > 1]
+        if len(copied) >= 10_000:
+            yield _spans(copied)
+            copied = []
+        for _, piece_id, piece, _ in own if len(own) > 1 else ():
+            ids.append(piece_id), sizes.append(len(piece)), waiting.append(piece)
+            held += len(piece)
             if held >= SHARD_BYTES:
-                close_shard()
-    if ids:
-        yield out()
+                shards.append(transform(waiting, length))
+                waiting, held = [], 0
+        if sum(len(bwt) for bwt, _ in shards) + held >= MERGE_BYTES:
+            if waiting:
+                shards.append(transform(waiting, length))
+                waiting, held = [], 0
+            yield merged()
+    if waiting:
+        shards.append(transform(waiting, length))
+    if shards:
+        yield merged()
+    yield _spans(copied)
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -15,6 +15,8 @@ from starledger.functions.text import strip_text, title_case
 from starledger.operators import rows as R
 from starledger.operators.keys import anti_join, lookup_key
 from starledger.plans import expenses as E
+from starledger.session import new_work_dir
+from starledger.sinks.tables import written
 from starledger.sources import tables as T
 
 
@@ -39,10 +41,10 @@ def clean_expenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def expense_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine: every expense data row that does not reach the facts, with
-    the first rule that removed it."""
+    the first rule that removed it, written to a table and read back."""
     full = classified(spark, folder)
-    flags = full.select(*E.FLAGS).persist()
-    return E.expense_rejects(flags, E.clean_expenses(full).select("src_id", "row_no"))
+    found = E.expense_rejects(full.select(*E.FLAGS), E.clean_expenses(full).select("src_id", "row_no"))
+    return written(found, new_work_dir(spark, "expense-rejects"))
 
 
 def dedup_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,8 @@ from starledger.functions.numbers import truncate_to_int
 from starledger.operators import rows as R
 from starledger.operators.keys import anti_join, lookup_key
 from starledger.plans import inventory as I
+from starledger.session import new_work_dir
+from starledger.sinks.tables import written
 from starledger.sources import tables as T
 from starledger.sources.sheets import rejected_file_rows
 
@@ -32,11 +34,11 @@ def clean_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def inventory_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine: every stock data row that does not reach the facts, with
-    the first rule that removed it."""
+    the first rule that removed it, written to a table and read back."""
     full = classified(spark, folder)
-    flags = full.select(*I.FLAGS).persist()
     whole = rejected_file_rows(T.manifest(spark, folder), T.sheet_rows(spark, folder, I.KIND), I.KIND)
-    return I.inventory_rejects(flags, I.clean_inventory(full).select("src_id", "row_no"), whole)
+    found = I.inventory_rejects(full.select(*I.FLAGS), I.clean_inventory(full).select("src_id", "row_no"), whole)
+    return written(found, new_work_dir(spark, "inventory-rejects"))
 
 
 def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,16 +7,23 @@ load wrote, read back from the warehouse.
 
 from __future__ import annotations
 
+import os
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators.keys import anti_join, number_by_position
 from starledger.plans import expenses as E
 from starledger.plans import inventory as I
+from starledger.plans import reports as R
 from starledger.session import new_work_dir
 from starledger.sinks import warehouse as W
+from starledger.sinks.database import DatabaseStar, all_facts
 from starledger.sinks.tables import JdbcTable, ParquetTable, insert_missing
 from starledger.sources import tables as T
+from starledger.sources.sheets import readable_files
 
 
 def new_warehouse(spark: SparkSession, folder: str, seed: bool = True,
@@ -59,30 +66,32 @@ def _middle_run(spark: SparkSession, folder: str, kind: str) -> int:
     return int(runs.agg(F.percentile_approx("run_id", 0.5)).first()[0])
 
 
-def _restart(spark: SparkSession, folder: str, kind: str, stop_run: int | None = None) -> W.Warehouse:
-    """Load up to the run before ``stop_run``, stop the next batch between its
+def _restart(spark: SparkSession, folder: str, kind: str, stop_run: int | None) -> W.Warehouse:
+    """Load up to the run before ``stop_run``, stop that run between its
     dimension and fact writes, then resume the same load to the end."""
     wh = new_warehouse(spark, folder, kinds=(kind,))
     ld = loader(spark, folder, wh, kind)
     stop_run = _middle_run(spark, folder, kind) if stop_run is None else stop_run
     load_id = ld.load(upto_run=stop_run - 1)
     try:
-        ld.load(load_id, stop_after_dimensions=True)
+        ld.load(load_id, upto_run=stop_run, stop_after_dimensions=True)
     except W.LoadStopped:
         pass
     ld.load(load_id)
     return wh
 
 
-def expense_etl_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Expense load stopped between a run's dimension and fact writes and
-    resumed; ends as if it had never stopped."""
-    return W.read_facts(_restart(spark, folder, "expense"), "expense")
+def expense_etl_restart(spark: SparkSession, folder: str, stop_run: int | None = None) -> DataFrame:
+    """Expense load stopped between the dimension and fact writes of
+    ``stop_run`` (by default the middle run) and resumed; ends as if it had
+    never stopped."""
+    return W.read_facts(_restart(spark, folder, "expense", stop_run), "expense")
 
 
-def inventory_etl_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Inventory load stopped between a run's dimension and fact writes and resumed."""
-    return W.read_facts(_restart(spark, folder, "inventory"), "inventory")
+def inventory_etl_restart(spark: SparkSession, folder: str, stop_run: int | None = None) -> DataFrame:
+    """Inventory load stopped between the dimension and fact writes of
+    ``stop_run`` and resumed."""
+    return W.read_facts(_restart(spark, folder, "inventory", stop_run), "inventory")
 
 
 def expense_reload_twice(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,13 +163,11 @@ def overwrite_table(spark: SparkSession, folder: str) -> DataFrame:
     afterwards it holds exactly the rows of the last run with a read file."""
     m = T.manifest(spark, folder)
     rows = T.sheet_rows(spark, folder, "expense")
-    k = E.clean_expenses(E.classify_expenses(E.raw_expenses(m, rows))).select(*E.KEPT_NARROW).persist()
-    dims = E.dim_expense_type(k).checkpoint(eager=True)
-    from starledger.sources.sheets import readable_files
-    last = readable_files(m, rows, "expense").agg(F.max("run_id")).first()[0]
+    k = E.clean_expenses(E.classify_expenses(E.raw_expenses(m, rows))).select(*E.KEPT_NARROW)
+    dims = E.dim_expense_type(k).checkpoint()
     staging = ParquetTable(spark, new_work_dir(spark, "staging"), dims.drop("run_id").schema)
-    if last is not None:
-        staging.overwrite(dims.filter(F.col("run_id") == last).drop("run_id"))
+    for run in readable_files(m, rows, "expense").select("run_id").distinct().orderBy("run_id").toLocalIterator():
+        staging.overwrite(dims.filter(F.col("run_id") == run.run_id).drop("run_id"))
     return staging.read()
 
 
@@ -189,7 +196,7 @@ def insert_missing_composite(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-def merged_product_dimension(target, stored: DataFrame, kept: DataFrame) -> DataFrame:
+def merged_product_dimension(target, kept: DataFrame) -> DataFrame:
     """Merge products into ``target`` (any table with ``read``/``append``):
     pairs not yet stored get IDs after the largest stored ID, in first-seen
     order. The stored rows are read from the target itself."""
@@ -201,62 +208,70 @@ def merged_product_dimension(target, stored: DataFrame, kept: DataFrame) -> Data
     start = current.agg(F.max("Product_ID")).first()[0] or 0
     numbered = number_by_position(new, ["first_run_id", "first_src_id", "first_row_no"], "Product_ID",
                                   start_after=int(start))
-    target.append(numbered.select("Product_ID", "Product_Name", "Unit_Price"))
+    # Materialised, so that a repeated task cannot read rows it has half written.
+    target.append(numbered.select("Product_ID", "Product_Name", "Unit_Price").checkpoint())
     return target.read()
 
 
-def jdbc_table(spark: SparkSession, folder: str, url: str | None = None, properties: dict | None = None,
-               table: str = "DIM_PRODUCT") -> DataFrame:
-    """The merged product dimension kept in a relational table: the stored
-    products are written through the connection, new products are merged
-    against the rows read back through it, and the result is read back.
-
-    The URL and credentials come from the arguments or from the
+def database_login(spark: SparkSession, url: str | None, properties: dict | None) -> tuple[str, dict]:
+    """Connection URL and properties from the arguments or from the
     ``STARLEDGER_JDBC_URL``, ``STARLEDGER_JDBC_USER`` and
-    ``STARLEDGER_JDBC_PASSWORD`` environment variables. Without either, a
-    private in-process Derby database is used, which suits a single-machine
-    session only.
-    """
-    import os
-    import uuid as _uuid
-
+    ``STARLEDGER_JDBC_PASSWORD`` environment variables. A local session without
+    either gets a private in-process Derby database; on a cluster, where every
+    executor would have one of its own, that is an error."""
     url = url or os.environ.get("STARLEDGER_JDBC_URL")
     props = dict(properties or {})
     if url is None:
-        url = f"jdbc:derby:memory:starledger_{_uuid.uuid4().hex[:10]};create=true"
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("a cluster needs the connection URL of a database that all executors reach")
+        url = f"jdbc:derby:memory:starledger_{uuid.uuid4().hex[:10]};create=true"
         props.setdefault("driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver")
     for key, env in (("user", "STARLEDGER_JDBC_USER"), ("password", "STARLEDGER_JDBC_PASSWORD")):
         if key not in props and os.environ.get(env):
             props[key] = os.environ[env]
+    return url, props
+
+
+def jdbc_table(spark: SparkSession, folder: str, url: str | None = None, properties: dict | None = None,
+               table: str = "DIM_PRODUCT") -> DataFrame:
+    """The merged product dimension kept in a relational table: the stored
+    products are written through the connection, new products are merged
+    against the rows read back through it, and the result is read back. See
+    :func:`database_login` for the connection."""
+    url, props = database_login(spark, url, properties)
     stored = T.stored_products(spark, folder)
-    target = JdbcTable(spark, url, table, stored.schema, props)
+    target = JdbcTable(spark, url, table, stored.schema, props, partition_col="Product_ID")
     target.overwrite(stored)
     kept = I.clean_inventory(I.classify_inventory(I.raw_inventory(
-        T.manifest(spark, folder), T.sheet_rows(spark, folder, "inventory")))).persist()
-    return merged_product_dimension(target, stored, kept)
+        T.manifest(spark, folder), T.sheet_rows(spark, folder, "inventory"))))
+    return merged_product_dimension(target, kept)
+
+
+def database_star_load(spark: SparkSession, folder: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
+    """Both stars loaded into a relational database that holds the stored
+    dimensions; returns both fact tables read back from it. See
+    :func:`database_login` for the connection."""
+    star = DatabaseStar(spark, *database_login(spark, url, properties))
+    if url is None and not star.dates.exists():  # the private database starts with what earlier loads stored
+        star.dimensions["expense"].overwrite(T.stored_expense_types(spark, folder))
+        star.dimensions["inventory"].overwrite(T.stored_products(spark, folder))
+        star.dates.overwrite(T.stored_dates(spark, folder))
+    star.load(T.manifest(spark, folder), {kind: T.sheet_rows(spark, folder, kind) for kind in W.SUBJECTS})
+    return all_facts(star.facts["expense"].read(), star.facts["inventory"].read())
 
 
 def branch_spend_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly spend per branch and expense type from the loaded facts."""
-    from starledger.plans.reports import branch_spend_by_type as report
-
-    wh = load_all(spark, folder, ("expense",))
-    return report(W.read_facts(wh, "expense"), W.read_dimension(wh, "expense"))
+    return R.branch_spend_by_type(load_all(spark, folder, ("expense",)).fact_expense.read())
 
 
 def stock_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Latest stock level per branch and product from the loaded snapshots."""
-    from starledger.plans.reports import stock_by_product as report
-
-    wh = load_all(spark, folder, ("inventory",))
-    facts = wh.facts("inventory").read().select("Date_ID", "Branch_ID", "Product_ID", "Stock_Level", "run_id")
-    return report(facts, W.read_dimension(wh, "inventory"))
+    return R.stock_by_product(load_all(spark, folder, ("inventory",)).fact_inventory.read())
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected rows per run, kind and reason after both loads, with their
     share of the run's data rows."""
-    from starledger.plans.reports import reject_summary as report
-
     wh = load_all(spark, folder)
-    return report(wh.rejects.read(), wh.audit.read())
+    return R.reject_summary(wh.rejects.read(), wh.audit.read())

@@ -61,18 +61,12 @@ UNION ALL
 SELECT 'inventory', (SELECT count(*) FROM {inventory("kept")}), 0, 0
 """
 
-_EXPENSE_DIM = QE.LOAD_STAR_SQL
-_PRODUCT_DIM = QI.MERGE_DIM_PRODUCT_SQL
-
 BRANCH_SPEND_BY_TYPE_SQL = f"""
-WITH facts AS ({QE.EXPENSE_ETL_SQL}),
-dim AS ({_EXPENSE_DIM}),
-names AS (SELECT Expense_Type_ID, list_sort(list_distinct(list(Expense_Name))) AS Expense_Names
-          FROM dim GROUP BY Expense_Type_ID)
-SELECT f.Branch_ID, date_trunc('month', f.Date_ID)::DATE AS Month, f.Expense_Type_ID, n.Expense_Names,
-       sum(f.Amount_Spent::DECIMAL(38, 10))::DOUBLE AS Amount_Spent, count(*) AS facts
-FROM facts f LEFT JOIN names n USING (Expense_Type_ID)
-GROUP BY f.Branch_ID, Month, f.Expense_Type_ID, n.Expense_Names
+WITH dim AS ({QE.LOAD_STAR_SQL})
+SELECT k.Branch_ID, date_trunc('month', k.TransactionDate)::DATE AS Month, d.Expense_Type_ID, k.Type AS Expense_Name,
+       sum(k.Payment::DECIMAL(38, 10))::DOUBLE AS Amount_Spent, count(*) AS facts
+FROM {expense("kept")} k JOIN dim d ON d.Expense_Name = k.Type
+GROUP BY ALL
 """
 
 STOCK_BY_PRODUCT_SQL = "WITH " + QI.INVENTORY_ROWS_CTE + f""",
@@ -85,16 +79,11 @@ added AS (
 ),
 dim AS (SELECT Product_Name AS Description, Unit_Price AS Cost, Product_ID AS id FROM stored
         UNION ALL SELECT Description, Cost, id FROM added),
-facts AS (SELECT k.InventoryDate AS Date_ID, k.run_id, k.Branch_ID, d.id::BIGINT AS Product_ID,
-                 k.QtyOutStock AS Stock_Level
-          FROM kept k JOIN dim d ON k.Description = d.Description AND k.Cost = d.Cost),
-latest AS (SELECT Branch_ID, Product_ID, max({{'d': Date_ID, 'r': run_id, 's': Stock_Level}}) AS lastrow
-           FROM facts GROUP BY Branch_ID, Product_ID),
-names AS (SELECT id AS Product_ID, list_sort(list_distinct(list(Description))) AS Product_Names
-          FROM dim GROUP BY id)
-SELECT l.Branch_ID, l.Product_ID, n.Product_Names, l.lastrow.d AS Date_ID, l.lastrow.r AS run_id,
-       l.lastrow.s AS Stock_Level
-FROM latest l LEFT JOIN names n USING (Product_ID)
+latest AS (SELECT k.Branch_ID, d.id::BIGINT AS Product_ID, k.Description AS Product_Name, k.Cost AS Unit_Price,
+                  max({{'d': k.InventoryDate, 'r': k.run_id, 's': k.QtyOutStock}}) AS lastrow
+           FROM kept k JOIN dim d ON k.Description = d.Description AND k.Cost = d.Cost GROUP BY ALL)
+SELECT Branch_ID, Product_ID, Product_Name, Unit_Price, lastrow.d AS Date_ID, lastrow.r AS run_id, lastrow.s AS Stock_Level
+FROM latest
 """
 
 REJECT_SUMMARY_SQL = f"""
@@ -115,3 +104,10 @@ SELECT r.run_id, r.kind, r.reason, count(*) AS rows, count(*) / any_value(t.tota
 FROM rej r JOIN totals t USING (run_id, kind)
 GROUP BY r.run_id, r.kind, r.reason
 """
+
+DATABASE_STAR_LOAD_SQL = f"""
+SELECT 'expense' AS fact_table, Date_ID, Branch_ID, Expense_Type_ID AS Member_ID, Amount_Spent, NULL::BIGINT AS Stock_Level
+FROM ({QE.EXPENSE_ETL_SQL})
+UNION ALL
+SELECT 'inventory', Date_ID, Branch_ID, Product_ID, NULL, Stock_Level FROM ({QI.INVENTORY_ETL_SQL})
+"""

@@ -16,6 +16,12 @@ from pyspark.sql.types import StructType
 from starledger.session import ensure_checkpoint_dir
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new table at ``path`` and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class ParquetTable:
     """A Parquet folder with a fixed schema; an absent folder reads as empty."""
 
@@ -63,10 +69,12 @@ class JdbcTable:
 
     ``properties`` carries ``user``, ``password`` and ``driver`` as the caller
     supplies them (for example from a secret store); nothing is stored here.
+    ``partition_col``, a numeric or date column, lets Spark read the table in
+    ``num_partitions`` ranges over as many connections.
     """
 
     def __init__(self, spark: SparkSession, url: str, table: str, schema: StructType, properties: dict | None = None,
-                 batch_size: int = 10_000, num_partitions: int = 8):
+                 batch_size: int = 10_000, num_partitions: int = 8, partition_col: str | None = None):
         self.spark = spark
         self.url = url
         self.table = table
@@ -74,26 +82,47 @@ class JdbcTable:
         self.properties = dict(properties or {})
         self.batch_size = batch_size
         self.num_partitions = num_partitions
+        self.partition_col = partition_col
 
-    def _props(self) -> dict:
-        return {**self.properties, "batchsize": str(self.batch_size)}
+    def exists(self) -> bool:
+        """Whether the database lists the table. A database that does not exist
+        or cannot be reached raises an error."""
+        jvm = self.spark.sparkContext._jvm
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcOptionsInWrite(
+            self.url, self.table, jvm.org.apache.spark.api.python.PythonUtils.toScalaMap(self.properties)
+        )
+        connection = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        try:
+            schema, _, name = self.table.rpartition(".")
+            found = connection.getMetaData().getTables(None, schema or None, name, None)
+            return bool(found.next())
+        finally:
+            connection.close()
 
     def read(self) -> DataFrame:
-        try:
-            df = self.spark.read.jdbc(self.url, self.table, properties=self.properties)
-        except Exception as exc:
-            if "does not exist" in str(exc) or "not found" in str(exc).lower():
-                return self.spark.createDataFrame([], self.schema)
-            raise
+        """The table's rows; a table that the database does not have is empty."""
+        if not self.exists():
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=self.table, **self.properties)
+        if self.partition_col:
+            low, high = reader.load().agg(F.min(self.partition_col), F.max(self.partition_col)).first()
+            if low is not None:
+                reader = reader.options(
+                    partitionColumn=self.partition_col, lowerBound=str(low), upperBound=str(high), numPartitions=str(self.num_partitions)
+                )
+        df = reader.load()
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
+    def _write(self, df: DataFrame, mode: str) -> None:
+        # The exchange bounds the connections without squeezing what comes before.
+        out = df.select(*self.schema.fieldNames()).repartition(self.num_partitions)
+        out.write.jdbc(self.url, self.table, mode=mode, properties={**self.properties, "batchsize": str(self.batch_size)})
+
     def overwrite(self, df: DataFrame) -> None:
-        out = df.select(*self.schema.fieldNames()).coalesce(self.num_partitions)
-        out.write.jdbc(self.url, self.table, mode="overwrite", properties=self._props())
+        self._write(df, "overwrite")
 
     def append(self, df: DataFrame) -> None:
-        out = df.select(*self.schema.fieldNames()).coalesce(self.num_partitions)
-        out.write.jdbc(self.url, self.table, mode="append", properties=self._props())
+        self._write(df, "append")
 
 
 def insert_missing(target, staged: DataFrame, key_cols: Sequence[str]) -> DataFrame:

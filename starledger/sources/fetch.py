@@ -51,29 +51,39 @@ class UriFetcher:
             return exc.code, exc.read() or b""
 
 
+# Entries that one task fetches one after another, and bytes it holds at most
+# besides the body that it is fetching.
+ENTRIES_PER_TASK = 16
+HELD_BYTES = 32 << 20
+
+
 def fetch_sources(manifest: DataFrame, fetcher: Fetcher | None = None, partitions: int | None = None) -> DataFrame:
     """Fetch every entry's bytes on executors: ``src_id, status, content,
     error``. ``content`` is kept only for status 200; ``error`` is
     ``status <code>`` for any other status, or the exception text when the
-    fetch itself failed."""
+    fetch itself failed. Entries are spread over ``partitions`` tasks, by
+    default one for every few entries."""
     ship_package(manifest.sparkSession)
     fetch = fetcher or UriFetcher()
     entries = manifest.select("src_id", "uri")
-    if partitions:
-        entries = entries.repartition(partitions)
+    entries = entries.repartition(partitions or max(1, -(-entries.count() // ENTRIES_PER_TASK)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
+            out, held = [], 0
             for src_id, uri in zip(batch["src_id"], batch["uri"]):
                 try:
                     status, body = fetch(int(src_id), uri)
                     if status == 200:
                         out.append((src_id, status, body, None))
+                        held += len(body)
                     else:
                         out.append((src_id, status, None, f"status {status}"))
                 except Exception as exc:
-                    out.append((src_id, None, None, f"{type(exc).__name__}: {exc}"[:500]))
+                    out.append((src_id, None, None, f"{type(exc).__name__}: {exc}"))
+                if held > HELD_BYTES:
+                    yield pd.DataFrame(out, columns=["src_id", "status", "content", "error"])
+                    out, held = [], 0
             yield pd.DataFrame(out, columns=["src_id", "status", "content", "error"])
 
     return entries.mapInPandas(run, FETCH_SCHEMA)

@@ -7,15 +7,18 @@ partitioned by the micro-batch id. A replayed micro-batch rewrites its own
 partition, and the streams' checkpoints record progress, so a stop and
 restart neither loses nor repeats an arrival.
 
-Runs are committed from the staged data by the ordinary ``StarLoader`` under
-one fixed load id, in ascending run order. A run is committed once it is
-complete: when the streams have drained everything available
-(``commit_all``); when its fetch session has closed under the watermark
-(``commit_closed``: a per-run ``session_window`` over fetch times, emitted in
-append mode once no fetch follows within a gap); or, without a stream of its
-own, when the newest fetch seen is later than the run's last fetch by a delay
-(``commit_ready``). Committing runs in run order makes the IDs independent of
-the order in which files arrived; committing a run twice is a no-op.
+Runs are committed from the staged data by ``StarLoader`` under one load id, and
+may be committed while their rows still arrive: when entries or rows of a run
+arrive after it was committed, the next commit loads the run again and replaces
+its facts. What each run's last commit had seen is recorded, so a commit does
+only what is new, and repeating one is a no-op.
+
+Members that the stream adds are numbered as they arrive. ``commit_all``, once
+everything is in, numbers them in order of first appearance, which makes the
+final IDs independent of the order of arrival; facts always name a stored member.
+``commit_closed`` and ``commit_ready`` commit only runs whose fetches have ended:
+by a per-run ``session_window`` over fetch times under a watermark, or by their
+distance from the newest fetch.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
+    ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
 )
 
 from starledger.session import ensure_checkpoint_dir
@@ -44,6 +47,12 @@ ROWS_SCHEMA = StructType([
     StructField("cells", ArrayType(StringType())),
 ])
 
+# What a run's commit had seen: its latest micro-batches of entries and rows.
+COMMITS_SCHEMA = StructType([
+    StructField("run_id", LongType()), StructField("entries_epoch", LongType()), StructField("rows_epoch", LongType()),
+    StructField("final", BooleanType()),
+])
+
 
 class StreamLoad:
     """A continuous load of one kind into ``warehouse``.
@@ -69,6 +78,7 @@ class StreamLoad:
             spark, f"{root}/staging_{self.name}_manifest", _with_epoch(MANIFEST_SCHEMA), ["epoch"]
         )
         self.staged_rows = ParquetTable(spark, f"{root}/staging_{self.name}_rows", _with_epoch(ROWS_SCHEMA), ["epoch"])
+        self.commits = ParquetTable(spark, f"{root}/commits_{self.name}", COMMITS_SCHEMA)
 
     def _stream(self, source_dir: str, schema: StructType, target: ParquetTable, tag: str):
         reader = self.spark.readStream.schema(schema)
@@ -101,9 +111,39 @@ class StreamLoad:
         rows = self.staged_rows.read().drop("epoch")
         return StarLoader(self.wh, SUBJECTS[self.kind], manifest, rows)
 
+    def _arrived(self) -> DataFrame:
+        """Each run's latest micro-batch of entries and of rows."""
+        entries = self.staged_manifest.read().filter(F.col("kind") == self.kind)
+        rows = self.staged_rows.read().groupBy("src_id").agg(F.max("epoch").alias("rows_epoch"))
+        per_file = entries.groupBy("src_id", "run_id").agg(F.max("epoch").alias("entries_epoch")).join(rows, "src_id", "left")
+        return per_file.groupBy("run_id").agg(
+            F.max("entries_epoch").alias("entries_epoch"), F.coalesce(F.max("rows_epoch"), F.lit(-1)).cast("long").alias("rows_epoch")
+        )
+
+    def commit_arrived(self, upto_run: int | None = None, stop_after_dimensions: bool = False) -> None:
+        """Load every run (up to ``upto_run``) of which something has arrived
+        since it was last committed."""
+        seen = self.commits.read().groupBy("run_id").agg(
+            F.max("entries_epoch").alias("_entries"), F.max("rows_epoch").alias("_rows")
+        )
+        news = F.col("_entries").isNull() | (F.col("entries_epoch") > F.col("_entries")) | (F.col("rows_epoch") > F.col("_rows"))
+        runs = self._arrived().join(seen, "run_id", "left").filter(news).drop("_entries", "_rows")
+        if upto_run is not None:
+            runs = runs.filter(F.col("run_id") <= upto_run)
+        runs = runs.checkpoint()
+        if not runs.isEmpty():
+            self._loader().reload(self.name, runs, stop_after_dimensions)
+            self.commits.append(runs.withColumn("final", F.lit(False)))
+
     def commit_all(self, stop_after_dimensions: bool = False) -> None:
-        """Commit every staged run (all arrivals are in)."""
-        self._loader().load(self.name, stop_after_dimensions=stop_after_dimensions)
+        """Commit every staged run and give the stream's members their final
+        IDs (all arrivals are in)."""
+        runs = self._arrived().checkpoint()
+        done = self.commits.read().filter("final").select("run_id", "entries_epoch", "rows_epoch")
+        if runs.join(done, runs.columns, "left_anti").isEmpty():
+            return
+        self._loader().reload(self.name, None, stop_after_dimensions)
+        self.commits.append(runs.withColumn("final", F.lit(True)))
 
     def commit_closed(self, gap: str = "1 hour", delay: str = "1 hour") -> None:
         """Commit, in run order, the runs whose fetch sessions have closed
@@ -129,10 +169,7 @@ class StreamLoad:
         staged = self.staged_manifest.read().filter(F.col("kind") == self.kind).select("run_id").distinct()
         still_open = staged.join(closed_table.read().select("run_id"), "run_id", "left_anti")
         first_open = still_open.agg(F.min("run_id")).first()[0]
-        if first_open is None:
-            self._loader().load(self.name)
-        else:
-            self._loader().load(self.name, upto_run=first_open - 1)
+        self.commit_arrived(None if first_open is None else first_open - 1)
 
     def commit_ready(self, delay: dt.timedelta) -> None:
         """Commit, in run order, the runs whose last fetch is older than the
@@ -145,11 +182,7 @@ class StreamLoad:
         per_run = staged.groupBy("run_id").agg(F.max("fetched_at").alias("last"))
         open_runs = per_run.filter(F.col("last") >= F.lit(cutoff))
         first_open = open_runs.agg(F.min("run_id")).first()[0]
-        upto = None if first_open is None else first_open - 1
-        if upto is None:
-            self._loader().load(self.name)
-        else:
-            self._loader().load(self.name, upto_run=upto)
+        self.commit_arrived(None if first_open is None else first_open - 1)
 
 
 def closed_runs(spark: SparkSession, manifest_dir: str, kind: str, gap: str, delay: str) -> DataFrame:

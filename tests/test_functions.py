@@ -104,3 +104,16 @@ def test_weekday_name(spark):
     out = _apply(spark, weekday_name, days, "date")
     assert out == [d.strftime("%A") for d in days]
     assert not any(math.isnan(0) for _ in out)
+
+
+def test_line_breaks_are_not_part_of_dates_or_numbers(spark):
+    dates = ["2024-01-05", "2024-01-05 10:00:00", "1/5/2024"]
+    for end in ("\n", "\r\n"):
+        assert _apply(spark, parse_timestamp, [d + end for d in dates]) == [None] * 3
+        assert _apply(spark, parse_number, ["12" + end, "1.5" + end]) == [None] * 2
+    assert None not in _apply(spark, parse_timestamp, dates)
+
+
+def test_quantities_outside_64_bits_are_zero(spark):
+    values = ["9223372036854775808", "-9223372036854775808", "-1e19", "9223372036854774784"]
+    assert _apply(spark, truncate_to_int, values) == [0, -(2**63), 0, 9223372036854774784]

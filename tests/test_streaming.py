@@ -96,3 +96,30 @@ def test_commit_closed_uses_fetch_sessions(spark, build_tables):
     assert {r["run_id"] for r in wh.fact_expense.read().select("run_id").distinct().collect()} == {1}
     load.commit_all()
     assert {r["run_id"] for r in wh.fact_expense.read().select("run_id").distinct().collect()} == {1, 2}
+
+
+def test_rows_that_arrive_after_their_run_was_committed(spark, build_tables):
+    manifest, rows = build_tables(FILES, SHEETS)
+    batch = W.Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+    W.StarLoader(batch, W.EXPENSES, manifest, rows).load()
+
+    base = tempfile.mkdtemp(prefix="arrivals-", dir="/tmp")
+    wh = W.Warehouse(spark, f"{base}/wh")
+    manifest.write.parquet(f"{base}/m", mode="append")
+    rows.filter("src_id <> 1").write.parquet(f"{base}/r", mode="append")
+    load = StreamLoad(spark, wh, "expense", f"{base}/m", f"{base}/r", f"{base}/p")
+    load.ingest()
+    load.commit_ready(dt.timedelta(days=7))
+    assert wh.fact_expense.read().count() == 1
+    load.commit_arrived()
+    assert wh.fact_expense.read().count() == 3
+
+    rows.filter("src_id = 1").write.parquet(f"{base}/r", mode="append")
+    load.ingest()
+    load.commit_arrived()
+    assert wh.fact_expense.read().count() == len(_facts(batch))
+    named = wh.fact_expense.read().join(wh.dim_expense_type.read(), ["Expense_Type_ID", "Expense_Name"])
+    assert named.count() == len(_facts(batch))
+    load.commit_all()
+    assert _facts(wh) == _facts(batch)
+    assert sorted(map(tuple, W.read_dimension(wh, "expense").collect())) == sorted(map(tuple, W.read_dimension(batch, "expense").collect()))

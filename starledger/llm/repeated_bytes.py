@@ -5,7 +5,8 @@ A string of ``length`` bytes is told by an anchor: of the short grams inside
 it, the one with the smallest hash. Equal strings have equal anchors, so the
 text around every anchor that occurs twice goes to the anchor's task, and all
 other text stays where it is. There the pieces are transformed shard by shard,
-and the shards are interleaved.
+and the shards are interleaved. Equal pieces count as one; only the different
+ones around an anchor have to fit into its task.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.texts import byte_values, flat_bytes, span_hashes, steps, text_key, whole_text
-from starledger.session import new_work_dir, ship_package
+from starledger.session import ensure_checkpoint_dir, new_work_dir, ship_package
 
 GRAM = 64  # bytes of an anchor
 END = 0xFF  # ends a piece; no UTF-8 text holds this byte
@@ -234,12 +235,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
+    ensure_checkpoint_dir(spark)
     key = (F.col("doc_id").cast("long").alias("_id"), text_key().alias("_key"))
     texts = docs.select(*key, whole_text().alias("text"))
     path = f"{new_work_dir(spark, 'anchors')}/places"
     texts.toDF("doc_id", "text_key", "text").mapInArrow(lambda b: _places(b, length), _PLACES).write.parquet(path)
     places = spark.read.parquet(path)
-    shared = places.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written, so that the join has an exchange on both sides and a very common
+    # anchor can be split over tasks.
+    shared = places.groupBy("anchor").count().where("count > 1").select("anchor").checkpoint()
     wanted = places.join(shared, "anchor").groupBy("doc_id", "text_key").agg(
         F.collect_list(F.struct("anchor", "start", "starts")).alias("places")
     )

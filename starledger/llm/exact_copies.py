@@ -139,10 +139,10 @@ def exact_copies(docs: DataFrame, keep: str = "largest") -> DataFrame:
         local.repartition("n_bytes", "digest")
         .sortWithinPartitions("n_bytes", "digest")
         .mapInArrow(lambda batches: _merge(batches, largest, True), _OWNERS)
-        .select("digest", F.col("owner_id").alias("keep_id"), F.col("copies").alias("group_size"))
+        .select(F.col("digest").alias("_digest"), F.col("owner_id").alias("keep_id"), F.col("copies").alias("group_size"))
     )
-    plain = docs.drop("keep_id", "group_size", "kept", "text_sha256", "digest")
-    joined = plain.withColumn("digest", digest).join(owners, "digest")
+    plain = docs.drop("keep_id", "group_size", "kept", "text_sha256")
+    joined = plain.withColumn("_digest", digest).join(owners, "_digest")
     return joined.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id"))).withColumn(
-        "text_sha256", F.lower(F.hex("digest"))
-    ).drop("digest")
+        "text_sha256", F.lower(F.hex("_digest"))
+    ).drop("_digest")

@@ -261,8 +261,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
         lambda b: _repeats(b, length), "piece_id binary, `from` int, `to` int"
     )
     spans = pieces.select("_id", "_key", "start", "piece_id").join(repeats, "piece_id").groupBy(
-        F.col("_id").alias("doc"), F.col("_key").alias("text_key")
-    ).agg(F.collect_set(F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))).alias("spans"))
+        F.col("_id").alias("_doc"), F.col("_key").alias("_text_key")
+    ).agg(F.collect_set(F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))).alias("_spans"))
 
     def cut(content: pa.Array, spans: pa.Array) -> pa.Array:
         return _cut_out(content, spans)
@@ -270,8 +270,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     cut.__annotations__ = {"content": pa.Array, "spans": pa.Array, "return": pa.Array}
     apply = F.arrow_udf(cut, "removed array<struct<start:int,end:int>>, kept binary").asNondeterministic()
     here = docs.drop("removed", "kept").withColumns({"_id": key[0], "_key": key[1]})
-    joined = here.join(spans, F.col("_id").eqNullSafe(F.col("doc")) & (F.col("_key") == spans["text_key"]), "left")
-    done = joined.withColumn("_cut", apply(F.encode(whole_text(), "UTF-8"), F.col("spans")))
+    joined = here.join(spans, F.col("_id").eqNullSafe(F.col("_doc")) & (F.col("_key") == F.col("_text_key")), "left")
+    done = joined.withColumn("_cut", apply(F.encode(whole_text(), "UTF-8"), F.col("_spans")))
     return done.withColumns({"removed": F.col("_cut.removed"), "kept": F.col("_cut.kept")}).select(
         *[c for c in docs.columns if c not in ("removed", "kept")], "removed", "kept"
     )

@@ -14,7 +14,7 @@ from starledger.llm.texts import whole_text
 from starledger.session import ship_package
 
 # Bytes of text that one trie may hold before its finished subtrees leave it.
-TRIE_BYTES = 64 << 20
+TRIE_BYTES = 24 << 20
 
 _OWNERS = "digest binary, n_bytes long, content binary, owner_id long, copies long"
 
@@ -89,7 +89,7 @@ def _merge(batches: Iterator[pa.RecordBatch], largest: bool, sort_key: bool) ->
         for text, (digest, owner, copies) in trie.drain():
             rows.append((digest, len(text), text, owner, copies))
             held += len(text)
-            if held > 8 << 20 or len(rows) >= 10_000:
+            if held > 4 << 20 or len(rows) >= 10_000:
                 yield _rows(rows)
                 rows, held = [], 0
         if rows:

@@ -20,7 +20,7 @@ _UNIT = re.compile(r"[^\n.,!?]+[.,!?]*|[.,!?]+")
 _MARKS = " .,!?"
 
 # Units that a task compares on its own before it hands on the earliest ones.
-UNITS_AT_ONCE = 1 << 20
+UNITS_AT_ONCE = 1 << 18
 
 _UNITS = "doc_id long, text_key long, unit int, digest long, start int, end int, words int, later boolean"
 

@@ -21,7 +21,7 @@ SEPARATORS = b" \t\n\x0b\x0c\r"
 
 # Bytes of text that one vectorised step looks at. A longer text is a step of
 # its own; texts are never cut.
-STEP_BYTES = 1 << 20
+STEP_BYTES = 1 << 19
 
 
 def whole_text(column: str = "text") -> Column:

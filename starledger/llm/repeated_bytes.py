@@ -25,8 +25,10 @@ from starledger.session import ensure_checkpoint_dir, new_work_dir, ship_package
 
 GRAM = 64  # bytes of an anchor
 END = 0xFF  # ends a piece; no UTF-8 text holds this byte
-SHARD_BYTES = 1 << 19  # bytes that are transformed together
-MERGE_BYTES = 1 << 21  # bytes that are interleaved together, unless one anchor has more
+SHARD_BYTES = 14_000  # bytes that are transformed together
+# Bytes that are interleaved together, unless one anchor has more. So few have
+# block numbers of 16 bits, which halves the sorting, and stay in the processor's cache.
+MERGE_BYTES = 56_000
 
 _PLACES = "doc_id long, text_key long, anchor long, start int, starts int"
 
@@ -77,8 +79,10 @@ def _places(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
 
 
 def _stable_order(keys: np.ndarray) -> np.ndarray:
-    """Rows by key, equal keys in their old order: two counting passes."""
+    """Rows by key, equal keys in their old order: a counting pass for every 16 bits."""
     order = np.argsort(keys.astype(np.uint16), kind="stable")
+    if len(keys) <= 1 << 16:  # blocks are numbered through, so none has a higher number
+        return order
     return order[np.argsort((keys >> 16).astype(np.uint16)[order], kind="stable")]
 
 

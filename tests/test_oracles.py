@@ -54,13 +54,16 @@ CASES = {
 }
 
 
-def _norm(df: pd.DataFrame) -> pd.DataFrame:
-    def text(v):
-        if isinstance(v, float):
-            return f"{v:.10g}"  # sums of doubles depend on their order in the last digits
-        return str([dict(x.asDict()) if isinstance(x, Row) else x for x in v]) if isinstance(v, (list, np.ndarray)) else str(v)
+def _text(column: pd.Series) -> pd.Series:
+    if pd.api.types.is_float_dtype(column):
+        return column.map("{:.10g}".format)  # sums of doubles depend on their order in the last digits
+    if column.map(lambda v: isinstance(v, (list, np.ndarray))).any():
+        return column.map(lambda v: str([x.asDict() if isinstance(x, Row) else x for x in v]))
+    return column.astype(str)
+
 
-    out = df.map(text)
+def _norm(df: pd.DataFrame) -> pd.DataFrame:
+    out = df.apply(_text)
     return out.sort_values(list(out.columns)).reset_index(drop=True)
 
 
@@ -77,5 +80,8 @@ def test_job_matches_its_sql(spark, folder, name):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     got = job(spark, folder).toPandas()
     want = con.execute(sql).fetchdf()[list(got.columns)]
-    assert len(got) > 0 or name == "stock_movement"  # a branch may have one snapshot only
+    if name == "stock_movement" and want.empty:  # no branch has a second snapshot
+        assert got.empty
+        return
+    assert len(got) > 0
     pd.testing.assert_frame_equal(_norm(got), _norm(want))

@@ -69,6 +69,14 @@ def test_repeated_passages_stay_once(make_docs, prose, odd_rows):
     assert repeated_passages(make_docs([])).count() == 0
 
 
+def test_repeated_lines_stay_once_however_short(make_docs, prose):
+    line, other = prose(9, 90), prose(4, 91)
+    texts = [f"{prose(20, 92)}\n{line}\n{other}", f"{line.upper()} \n{prose(20, 93)}\n{line}.\n{other}\nend", f"{prose(6, 94)} {line}\nend", line]
+    left = without_passages(repeated_passages(make_docs(list(enumerate(texts))))).orderBy("doc_id").collect()
+    assert [r.text for r in left] == [texts[0], f"{prose(20, 93)}\nend", texts[2], ""]
+    assert [len(r.removed) for r in left] == [0, 2, 0, 1]
+
+
 def test_longest_first_scheduling():
     assert least_loaded([("a", 5), ("b", 4), ("c", 3), ("d", 3), ("e", 3)], 2) == {"a": 0, "b": 1, "c": 1, "d": 0, "e": 1}
 

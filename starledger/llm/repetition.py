@@ -21,13 +21,15 @@ class RepetitionRules:
     """Limits that a text must keep.
 
     The n-gram limits are shares of the characters in words that may lie
-    inside an n-gram of that many words that occurs twice or more.
+    inside an n-gram of that many words that occurs twice or more. They lie
+    below ``max_repeat_words``, as words in a repeated n-gram count towards that
+    too, and just above what clean documents reach.
     """
 
     min_words: int = 50
     max_repeat_words: float = 0.5
-    ngram_limits: dict[int, float] = field(default_factory=lambda: {5: 0.6, 7: 0.57, 10: 0.55})
-    max_line_share: float = 0.3
+    ngram_limits: dict[int, float] = field(default_factory=lambda: {5: 0.45, 7: 0.44, 10: 0.43})
+    max_line_share: float = 0.23
     max_symbols_per_word: float = 0.25
 
 

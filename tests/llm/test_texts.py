@@ -41,11 +41,15 @@ def test_repeated_long_grams_and_lines_are_rejected_by_their_own_limits(make_doc
     block = prose(60, 30)
     docs = make_docs([(1, f"{block}\n{prose(130, 31)}\n{block}")])
     row = lambda rules: repetition_rules(docs, rules).select("rules.*").first()
-    assert row(None).kept
-    assert not row(RepetitionRules(ngram_limits={5: 0.4})).base_failed
-    assert not row(RepetitionRules(ngram_limits={5: 0.4})).kept
-    assert not row(RepetitionRules(max_line_share=0.1)).kept
+    assert not row(None).base_failed and not row(None).kept
+    assert row(RepetitionRules(ngram_limits={5: 0.6}, max_line_share=0.3)).kept
+    assert not row(RepetitionRules(max_line_share=1)).kept
     assert 0.4 < row(None).dup_ngram_share[0] < 0.55
+    line = prose(36, 32)
+    docs = make_docs([(1, f"{line}\n{prose(140, 33)}\n{line}\n{line}")])
+    assert not row(RepetitionRules(ngram_limits={5: 1})).base_failed
+    assert not row(RepetitionRules(ngram_limits={5: 1})).kept
+    assert row(RepetitionRules(ngram_limits={5: 1}, max_line_share=0.35)).kept
 
 
 def test_encoding_equals_the_library_and_decodes(make_docs, odd_rows):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.components import smallest_reachable
-from starledger.llm.texts import WORD_PATTERN, text_function, text_key
+from starledger.llm.texts import WORD_PATTERN, numbered_rows, text_function, text_key
 from starledger.session import ensure_checkpoint_dir, ship_package
 
 _WORD = re.compile(WORD_PATTERN.encode())
@@ -135,6 +135,13 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, distance: int = 2, seed
     They meet where they agree on enough blocks of bits, which no pair within
     reach can avoid, and each such group is walked as a binary trie.
     """
+    return _grouped(docs, [], shingle_words, distance, seed).drop("root")
+
+
+def _grouped(docs: DataFrame, others: list[str], shingle_words: int = 3, distance: int = 2, seed: int = 42) -> DataFrame:
+    """The rows of :func:`near_copies` with the columns ``others`` of ``docs``
+    and ``root``, the print that names the group: groups may share their
+    smallest ``doc_id``, but never a print."""
     if not 0 <= distance < BLOCKS:
         raise ValueError(f"distance must be from 0 to {BLOCKS - 1}")
     spark = docs.sparkSession
@@ -143,7 +150,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, distance: int = 2, seed
     hashed = text_function(spark, partial(_fingerprints, shingle_words=shingle_words, seed=seed), "long")
     # The narrow table of prints is written once; every later step reads it.
     rows = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), hashed(F.col("text")).alias("print")
+        F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), hashed(F.col("text")).alias("print"), *others
     ).checkpoint()
     prints = rows.groupBy("print").agg(F.min("doc_id").alias("lowest"))
     choices = F.array(*[
@@ -159,9 +166,9 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, distance: int = 2, seed
         "root", F.coalesce("root", "print")
     )
     lowest = labelled.groupBy("root").agg(F.min("lowest").alias("component_id"))
-    named = labelled.join(lowest, "root").select("print", "component_id")
+    named = labelled.join(lowest, "root").select("print", "root", "component_id")
     return rows.join(named, "print").select(
-        "doc_id", "text_key", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", "text_key", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", "root", *others
     )
 
 
@@ -170,19 +177,13 @@ def _signed(mask: int) -> int:
 
 
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that name their component: one document for each
-    group of near copies, the one with the smallest ``doc_id``.
+    """One row of ``docs`` for each group of near copies: the one with the
+    smallest ``doc_id`` (null last).
 
     Where several texts share that ``doc_id``, the one with the smallest hash
-    stays; rows that repeat both all stay. Columns are unchanged.
+    stays; of rows that repeat both, any one. Columns are unchanged.
     """
-    found = near_copies(docs, **options)
-    winners = (
-        found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .groupBy("component_id", "doc_id", F.when(F.col("doc_id").isNull(), F.col("fingerprint")).alias("apart"))
-        .agg(F.min("text_key").alias("text_key"))
-        .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    )
-    here = docs.withColumn("_text_key", text_key())
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
-    return here.join(winners, same, "left_semi").drop("_text_key")
+    numbered = numbered_rows(docs)
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "_row")
+    winners = _grouped(numbered, ["_row"], **options).groupBy("root").agg(F.min(rank)["_row"].alias("_row"))
+    return numbered.join(winners, "_row", "left_semi").drop("_row")

@@ -9,10 +9,10 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.session import ship_package
+from starledger.session import new_work_dir, ship_package
 
 # The word separators: space and the ASCII controls tab to carriage return.
 # Unicode spaces such as U+00A0 belong to words.
@@ -34,6 +34,18 @@ def text_key(column: str = "text") -> Column:
     return F.xxhash64(whole_text(column))
 
 
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``_row`` that tells all rows apart, equal ones too.
+
+    The rows are written to the shared work folder first: numbers would change
+    if they were given again.
+    """
+    path = f"{new_work_dir(docs.sparkSession, 'rows')}/rows"
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered.write.parquet(path)
+    return docs.sparkSession.read.schema(numbered.schema).parquet(path)
+
+
 def word_count(column: str = "text") -> Column:
     """Number of words of a text; 0 for a null or empty one."""
     return F.size(F.filter(F.split(whole_text(column), r"[\x20\x09-\x0D]+"), lambda w: w != "")).cast("long")

@@ -67,7 +67,15 @@ def test_near_copies_match_brute_force(make_docs, odd_rows, prose):
     assert sorted(got, key=repr) == sorted(want, key=repr)
     kept = keep_one_of_each(make_docs(rows))
     assert kept.columns == make_docs([]).columns
-    assert {r.doc_id for r in kept.collect()} == set(lowest.values())
+    place = {(r[0], r[1]): g for r, g in zip(rows, group)}
+    stay = [(place[r.doc_id, r.text], r.doc_id) for r in kept.collect()]
+    assert sorted(stay, key=repr) == sorted(lowest.items(), key=repr)
+
+
+def test_one_row_stays_of_groups_that_share_an_id_and_of_repeated_rows(make_docs, prose):
+    first, second = prose(90, 3), prose(90, 4)
+    kept = keep_one_of_each(make_docs([(8, first), (8, second), (8, second), (9, first), (None, "x"), (None, "x")])).collect()
+    assert sorted(r.text for r in kept) == sorted([first, second, "x"])
 
 
 def test_no_documents_have_no_near_copies(make_docs):

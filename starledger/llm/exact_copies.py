@@ -10,13 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.texts import whole_text
+from starledger.llm.texts import numbered_rows, whole_text
 from starledger.session import ship_package
 
 # Bytes of text that one trie may hold before its finished subtrees leave it.
 TRIE_BYTES = 24 << 20
 
-_OWNERS = "digest binary, n_bytes long, content binary, owner_id long, copies long"
+_OWNERS = "digest binary, n_bytes long, content binary, owner_id long, owner_row long, copies long"
 
 
 class _Node:
@@ -86,8 +86,8 @@ def _merge(batches: Iterator[pa.RecordBatch], largest: bool, sort_key: bool) ->
 
     def out() -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for text, (digest, owner, copies) in trie.drain():
-            rows.append((digest, len(text), text, owner, copies))
+        for text, (digest, (wins, owner_id, row), copies) in trie.drain():
+            rows.append((digest, len(text), text, owner_id if wins == largest else None, row, copies))
             held += len(text)
             if held > 4 << 20 or len(rows) >= 10_000:
                 yield _rows(rows)
@@ -96,16 +96,18 @@ def _merge(batches: Iterator[pa.RecordBatch], largest: bool, sort_key: bool) ->
             yield _rows(rows)
 
     for batch in batches:
-        for digest, text, owner, copies in zip(*(batch[c].to_pylist() for c in ("digest", "content", "owner_id", "copies"))):
+        columns = (batch[c].to_pylist() for c in ("digest", "content", "owner_id", "owner_row", "copies"))
+        for digest, text, owner_id, row, copies in zip(*columns):
             if trie.size > TRIE_BYTES and (not sort_key or digest != last):
                 yield from out()
-            trie.add(text, digest, owner, copies)
+            # A missing id loses to any other; the row breaks ties.
+            trie.add(text, digest, ((owner_id is not None) == largest, owner_id or 0, row), copies)
             last = digest
     yield from out()
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (pa.binary(), pa.int64(), pa.binary(), pa.int64(), pa.int64())
+    kinds = (pa.binary(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
     names = [part.split()[0] for part in _OWNERS.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
@@ -114,10 +116,9 @@ def exact_copies(docs: DataFrame, keep: str = "largest") -> DataFrame:
     """``docs`` with ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal when their bytes are; a null text equals the empty one. Of
-    equal texts the row with the largest (or smallest) ``doc_id`` stays; rows
-    whose ``doc_id`` is null stay only where all their copies lack one, and
-    rows that repeat the winning ``doc_id`` all stay, as they cannot be told
-    apart. An empty table gives an empty one. Existing columns of the four
+    equal texts one row stays, with the largest (or smallest) ``doc_id``; a row
+    whose ``doc_id`` is null stays only where all its copies lack one, and of
+    rows that repeat the winning ``doc_id`` any one stays. An empty table gives an empty one. Existing columns of the four
     names are replaced.
 
     Copies inside a partition collapse in a trie first, so the shuffle carries
@@ -130,19 +131,22 @@ def exact_copies(docs: DataFrame, keep: str = "largest") -> DataFrame:
     ship_package(docs.sparkSession)
     largest = keep == "largest"
     digest = F.unhex(F.sha2(whole_text(), 256))
-    rows = docs.select(
+    numbered = numbered_rows(docs.drop("keep_id", "group_size", "kept", "text_sha256"))
+    rows = numbered.select(
         digest.alias("digest"), F.encode(whole_text(), "UTF-8").alias("content"),
-        F.col("doc_id").cast("long").alias("owner_id"), F.lit(1).cast("long").alias("copies"),
+        F.col("doc_id").cast("long").alias("owner_id"), F.col("_row").alias("owner_row"), F.lit(1).cast("long").alias("copies"),
     )
     local = rows.mapInArrow(lambda batches: _merge(batches, largest, False), _OWNERS)
     owners = (
         local.repartition("n_bytes", "digest")
         .sortWithinPartitions("n_bytes", "digest")
         .mapInArrow(lambda batches: _merge(batches, largest, True), _OWNERS)
-        .select(F.col("digest").alias("_digest"), F.col("owner_id").alias("keep_id"), F.col("copies").alias("group_size"))
+        .select(
+            F.col("digest").alias("_digest"), F.col("owner_row").alias("_keep_row"),
+            F.col("owner_id").alias("keep_id"), F.col("copies").alias("group_size"),
+        )
     )
-    plain = docs.drop("keep_id", "group_size", "kept", "text_sha256")
-    joined = plain.withColumn("_digest", digest).join(owners, "_digest")
-    return joined.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id"))).withColumn(
+    joined = numbered.withColumn("_digest", digest).join(owners, "_digest")
+    return joined.withColumn("kept", F.col("_row") == F.col("_keep_row")).withColumn(
         "text_sha256", F.lower(F.hex("_digest"))
-    ).drop("_digest")
+    ).drop("_digest", "_row", "_keep_row")

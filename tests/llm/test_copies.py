@@ -35,10 +35,18 @@ def test_exact_copies_keep_the_largest_id(make_docs, odd_rows):
     want = []
     for text, ids in groups.items():
         keep = max((i for i in ids if i is not None), default=None)
-        want += [(i, keep, len(ids), i == keep, hashlib.sha256(text.encode()).hexdigest()) for i in ids]
+        stays = ids.index(keep)
+        want += [(i, keep, len(ids), n == stays, hashlib.sha256(text.encode()).hexdigest()) for n, i in enumerate(ids)]
     assert sorted(rows, key=repr) == sorted(want, key=repr)
 
 
+def test_a_table_loaded_twice_keeps_one_row_of_each_text(make_docs):
+    docs = make_docs([(1, "a"), (2, "b"), (None, "c"), (None, "c")])
+    for keep in ("largest", "smallest"):
+        kept = exact_copies(docs.union(docs), keep).where("kept").collect()
+        assert sorted((r.text, r.doc_id, r.keep_id) for r in kept) == [("a", 1, 1), ("b", 2, 2), ("c", None, None)]
+
+
 def test_exact_copies_of_nothing_and_with_clashing_columns(make_docs):
     assert exact_copies(make_docs([])).count() == 0
     docs = make_docs([(1, "a"), (2, "a")]).selectExpr("*", "'x' as kept", "1 as digest", "2 as group_size")

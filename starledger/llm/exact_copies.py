@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starledger.llm.texts import numbered_rows, whole_text
 from starledger.session import ship_package
 
-# Bytes of text that one trie may hold before its finished subtrees leave it.
+# Bytes of text that one trie may hold before it is emptied.
 TRIE_BYTES = 24 << 20
 
 _OWNERS = "digest binary, n_bytes long, content binary, owner_id long, owner_row long, copies long"

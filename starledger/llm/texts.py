@@ -122,3 +122,17 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 def byte_values(content: np.ndarray) -> np.ndarray:
     """The numbers that stand for bytes in :func:`span_hashes`."""
     return _BYTE_VALUES[content]
+
+
+_SEPARATOR = np.isin(np.arange(256), list(SEPARATORS))
+
+
+def word_bounds(content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word of :func:`flat_bytes` starts and ends, and which text
+    each text's words begin at (n + 1 places in the list of words)."""
+    solid = ~_SEPARATOR[content]
+    edge = np.zeros(len(content) + 1, bool)
+    edge[bounds] = True
+    starts = np.flatnonzero(solid & (edge[:-1] | ~np.concatenate(([False], solid[:-1]))))
+    ends = np.flatnonzero(solid & (edge[1:] | ~np.concatenate((solid[1:], [False])))) + 1
+    return starts, ends, np.searchsorted(starts, bounds)

@@ -18,6 +18,7 @@ from starledger.llm.repeated_bytes import remove_repeated_bytes
 from starledger.llm.repeated_passages import repeated_passages
 from starledger.llm.repetition import repetition_rules
 from starledger.llm.sharding import balance_shards
+from starledger.llm.similar_sets import similar_texts
 from starledger.sources.tables import read_table
 
 
@@ -46,6 +47,12 @@ def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return near_copies(documents(spark, folder)).select("doc_id", "fingerprint", "component_id")
 
 
+def find_similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of distinct three-word shingles and the group that
+    it shares at least 85 in a hundred of them with."""
+    return similar_texts(documents(spark, folder), shingle_words=3, percent=85)
+
+
 def mix_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
     mixed = mix_sources(documents(spark, folder))

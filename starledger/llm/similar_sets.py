@@ -11,6 +11,7 @@ link is missed though pairs are never listed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starledger.llm.components import smallest_reachable
 from starledger.llm.near_copies import _LOWER
-from starledger.llm.texts import byte_values, flat_bytes, span_hashes, text_function, word_bounds
+from starledger.llm.texts import byte_values, flat_bytes, span_hashes, text_function, text_key, word_bounds
 from starledger.session import ensure_checkpoint_dir, new_work_dir, ship_package
 from starledger.sinks.tables import written
 
@@ -35,7 +36,8 @@ _RANDOM = np.random.default_rng(7)
 _ORDERS = _RANDOM.integers(0, 2**31, (_REGISTERS, 1), np.uint32) * np.uint32(2) + np.uint32(1)
 _BAND_FACTORS = _RANDOM.integers(0, 2**63, (BANDS, BAND_REGISTERS), np.uint64) * np.uint64(2) + np.uint64(1)
 
-SKETCH = "set_id long, n_shingles long, bands array<long>, registers binary, shingles binary"
+SKETCH = "struct<set_id: long, n_shingles: long, bands: array<long>>"
+BODY = "struct<name: long, registers: binary, shingles: binary>"
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -56,7 +58,9 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: int, size_b: int)
     return (float(np.mean(a == b)) - chance) / (1 - chance)
 
 
-def _sketch(texts: pa.Array, shingle_words: int) -> pa.Array:
+def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[tuple[int | None, np.ndarray]]:
+    """Each text's set of shingle hashes, after a number that names the set;
+    no number and an empty set for a text without words."""
     content, bounds = flat_bytes(texts)
     content = np.frombuffer(_LOWER, np.uint8)[content]
     starts, ends, first = word_bounds(content, bounds)
@@ -67,20 +71,26 @@ def _sketch(texts: pa.Array, shingle_words: int) -> pa.Array:
     begins = place[(place + shingle_words <= stops) | np.isin(place, first[:-1])]
     hashes = span_hashes(words, begins, np.minimum(begins + shingle_words, stops[begins]))
     cuts = np.searchsorted(begins, first)
-    rows = []
     for a, b in zip(cuts[:-1], cuts[1:]):
-        if a == b:
-            rows.append((None, 0, None, None, None))
-            continue
-        shingles = np.unique(hashes[a:b])
-        found = registers(shingles)
-        bands = (found.reshape(BANDS, BAND_REGISTERS) * _BAND_FACTORS).sum(axis=1)
-        bands = (bands ^ (bands >> np.uint64(32))) * _BAND_FACTORS[:, 0]
-        name = span_hashes(shingles, np.array([0]), np.array([len(shingles)]))
-        rows.append((name.view(np.int64)[0], len(shingles), bands.view(np.int64), found.tobytes(), shingles.tobytes()))
-    kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary())
-    names = [part.split()[0] for part in SKETCH.split(", ")]
-    return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 5, kinds)], names)
+        found = np.unique(hashes[a:b])
+        yield int(span_hashes(found, np.array([0]), np.array([len(found)])).view(np.int64)[0]) if b > a else None, found
+
+
+def _sketches(texts: pa.Array, shingle_words: int) -> pa.Array:
+    names, sizes, bands = [], [], []
+    for name, found in shingle_sets(texts, shingle_words):
+        names.append(name)
+        sizes.append(len(found))
+        keys = (registers(found).reshape(BANDS, BAND_REGISTERS) * _BAND_FACTORS).sum(axis=1) if len(found) else _BAND_FACTORS[:0, 0]
+        bands.append(((keys ^ (keys >> np.uint64(32))) * _BAND_FACTORS[: len(keys), 0]).view(np.int64))
+    columns = [pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), pa.array(bands, pa.list_(pa.int64()))]
+    return pa.StructArray.from_arrays(columns, ["set_id", "n_shingles", "bands"])
+
+
+def _bodies(texts: pa.Array, shingle_words: int) -> pa.Array:
+    rows = [(name, registers(found).tobytes(), found.tobytes()) for name, found in shingle_sets(texts, shingle_words)]
+    columns = [pa.array(c, kind) for c, kind in zip(zip(*rows) if rows else [[]] * 3, (pa.int64(), pa.binary(), pa.binary()))]
+    return pa.StructArray.from_arrays(columns, ["name", "registers", "shingles"])
 
 
 def _similar(shared: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
@@ -173,29 +183,33 @@ def similar_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     spark = docs.sparkSession
     ship_package(spark)
     ensure_checkpoint_dir(spark)
-    sketch = text_function(spark, partial(_sketch, shingle_words=shingle_words), f"struct<{SKETCH.replace(' ', ': ').replace(',: ', ', ')}>")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), sketch(F.col("text")).alias("sketch"))
-    rows = written(rows.select("doc_id", F.monotonically_increasing_id().alias("row"), "sketch.*"), f"{new_work_dir(spark, 'sketches')}/rows")
+    sketch = text_function(spark, partial(_sketches, shingle_words=shingle_words), SKETCH)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), sketch(F.col("text")).alias("sketch"))
+    rows = written(rows.select("doc_id", "text_key", "sketch.*"), f"{new_work_dir(spark, 'sketches')}/rows")
 
     members = rows.select("set_id", F.explode("bands").alias("band"))
     hubs = members.groupBy("band").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
     pairs = members.join(hubs, "band").where("set_id > hub").select("set_id", "hub").distinct().checkpoint()
     around = pairs.groupBy("hub").agg(F.count("*").alias("around"))
 
-    # One row of each set that is compared; copies of a text share their set.
+    # Only sets that are compared are built again, each from one of its texts.
     asked = pairs.select("set_id").union(pairs.select("hub")).distinct()
-    chosen = rows.groupBy("set_id").agg(F.min("row").alias("row")).join(asked, "set_id", "left_semi").select("row")
-    sets = rows.join(chosen, "row", "left_semi").select("set_id", "n_shingles", "registers", "shingles")
-    of_hub = sets.select(F.col("set_id").alias("hub"), F.col("registers").alias("hub_registers"), F.col("shingles").alias("hub_shingles"))
+    chosen = rows.groupBy("set_id").agg(F.min("text_key").alias("text_key")).join(asked, "set_id", "left_semi").select("text_key")
+    texts = docs.select(text_key().alias("text_key"), "text").join(chosen, "text_key", "left_semi").dropDuplicates(["text_key"])
+    body = text_function(spark, partial(_bodies, shingle_words=shingle_words), BODY)
+    sets = texts.select(body(F.col("text")).alias("body")).select("body.*")
+    own_set, hub_set = sets.alias("own"), sets.alias("hubs")
 
     def compare(alone: pa.Array, own: pa.Array, hub: pa.Array, own_sketch: pa.Array, hub_sketch: pa.Array) -> pa.Array:
         return _compare(alone, own, hub, own_sketch, hub_sketch, percent)
 
     compare.__annotations__ = dict.fromkeys(("alone", "own", "hub", "own_sketch", "hub_sketch", "return"), pa.Array)
     result = F.arrow_udf(compare, "linked boolean, differ binary").asNondeterministic()
-    compared = pairs.join(around, "hub").join(of_hub, "hub").join(sets, "set_id").select(
-        "set_id", "hub", "n_shingles", "around",
-        result(F.col("around") == 1, "shingles", "hub_shingles", "registers", "hub_registers").alias("found"),
+    compared = (
+        pairs.join(around, "hub").join(own_set, F.col("set_id") == F.col("own.name")).join(hub_set, F.col("hub") == F.col("hubs.name")).select(
+            "set_id", "hub", "around", (F.length("own.shingles") / 8).cast("long").alias("n_shingles"),
+            result(F.col("around") == 1, "own.shingles", "hubs.shingles", "own.registers", "hubs.registers").alias("found"),
+        )
     )
     compared = compared.select("set_id", "hub", "n_shingles", "around", "found.*").checkpoint()
 

@@ -154,13 +154,14 @@ def fact_expense(kept: DataFrame, dim: DataFrame, per_run: bool = True) -> DataF
     return keyed.select("run_id", *cols)
 
 
-def dim_time(dates: DataFrame, date_col: str = "Date_ID") -> DataFrame:
-    """One row per distinct date with its calendar parts; gaps are not filled.
-    Parts are derived after the distinct, once per date."""
-    distinct = dates.select(F.col(date_col).alias("Date_ID")).distinct()
+def dim_time(dates: DataFrame, date_col: str = "Date_ID", per: tuple[str, ...] = ()) -> DataFrame:
+    """One row per distinct date (and values of the columns ``per``) with its
+    calendar parts; gaps are not filled. Parts are derived after the distinct,
+    once per date."""
+    distinct = dates.select(*per, F.col(date_col).alias("Date_ID")).distinct()
     parts = date_parts("Date_ID")
     return distinct.select(
-        "Date_ID", parts["Year"].alias("Year"), parts["Month"].alias("Month"), parts["Day"].alias("Day"),
+        *per, "Date_ID", parts["Year"].alias("Year"), parts["Month"].alias("Month"), parts["Day"].alias("Day"),
         weekday_name("Date_ID").alias("Weekday"),
     )
 

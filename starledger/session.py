@@ -80,14 +80,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     otherwise return it unchanged so the join shuffles (and adaptive execution
     may still split skewed partitions).
 
-    The rows are computed once: the count keeps them, and the broadcast takes
-    them from there. Each task reports one number.
+    At most one row more than the bound is computed to tell. These rows are
+    written to the checkpoint folder, so nothing stays cached in memory and the
+    broadcast need not compute them again.
     """
-    kept = df.persist()
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    kept.unpersist()
-    return df
+    ensure_checkpoint_dir(df.sparkSession)
+    first = df.limit(max_rows + 1).checkpoint()
+    return F.broadcast(first) if first.count() <= max_rows else df
 
 
 def spread_scan(df: DataFrame) -> DataFrame:

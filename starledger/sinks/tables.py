@@ -7,6 +7,7 @@ and credentials are parameters and never part of the code.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,18 +85,25 @@ class JdbcTable:
         self.num_partitions = num_partitions
         self.partition_col = partition_col
 
-    def exists(self) -> bool:
-        """Whether the database lists the table. A database that does not exist
-        or cannot be reached raises an error."""
+    def _options(self):
         jvm = self.spark.sparkContext._jvm
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcOptionsInWrite(
+        return jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcOptionsInWrite(
             self.url, self.table, jvm.org.apache.spark.api.python.PythonUtils.toScalaMap(self.properties)
         )
-        connection = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+
+    def connect(self):
+        """A JDBC connection from the driver, to be closed by the caller. A
+        database that does not exist or cannot be reached raises an error."""
+        jvm = self.spark.sparkContext._jvm
+        return jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(self._options()).apply(-1)
+
+    def exists(self) -> bool:
+        """Whether the database has the table, by the database's own rules for
+        upper and lower case."""
+        jvm = self.spark.sparkContext._jvm
+        connection = self.connect()
         try:
-            schema, _, name = self.table.rpartition(".")
-            found = connection.getMetaData().getTables(None, schema or None, name, None)
-            return bool(found.next())
+            return jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils.tableExists(connection, self._options())
         finally:
             connection.close()
 
@@ -118,6 +126,10 @@ class JdbcTable:
         out = df.select(*self.schema.fieldNames()).repartition(self.num_partitions)
         out.write.jdbc(self.url, self.table, mode=mode, properties={**self.properties, "batchsize": str(self.batch_size)})
 
+    def named(self, table: str) -> JdbcTable:
+        """Another table of the same database and columns."""
+        return JdbcTable(self.spark, self.url, table, self.schema, self.properties, self.batch_size, self.num_partitions, self.partition_col)
+
     def overwrite(self, df: DataFrame) -> None:
         self._write(df, "overwrite")
 
@@ -125,6 +137,49 @@ class JdbcTable:
         self._write(df, "append")
 
 
+def append_together(additions: Sequence[tuple[JdbcTable, DataFrame]]) -> None:
+    """Append to several tables of one database in one transaction: either all
+    rows of all tables arrive or none.
+
+    Spark writes the rows from many tasks into staging tables next to the
+    targets. The database then copies them with one statement for each table,
+    in the given order, and commits once. Staging tables are dropped at the
+    end, also after a failure. Missing targets are created empty first, as many
+    databases end a transaction when they create a table.
+    """
+    run = uuid.uuid4().hex[:8]
+    staged = [(target, target.named(f"{target.table}_{run}")) for target, _ in additions]
+    try:
+        for (target, stage), (_, rows) in zip(staged, additions):
+            stage.overwrite(rows)
+            if not target.exists():
+                target.append(rows.limit(0))
+        connection = staged[0][0].connect()
+        try:
+            connection.setAutoCommit(False)
+            quote = additions[0][0].spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(staged[0][0].url).quoteIdentifier
+            try:
+                for target, stage in staged:
+                    columns = ", ".join(quote(name) for name in target.schema.fieldNames())
+                    statement = connection.createStatement()
+                    statement.executeUpdate(f"INSERT INTO {target.table} ({columns}) SELECT {columns} FROM {stage.table}")
+                    statement.close()
+                connection.commit()
+            except Exception:
+                connection.rollback()
+                raise
+        finally:
+            connection.close()
+    finally:
+        for _, stage in staged:
+            if stage.exists():
+                connection = stage.connect()
+                try:
+                    connection.createStatement().executeUpdate(f"DROP TABLE {stage.table}")
+                finally:
+                    connection.close()
+
+
 def insert_missing(target, staged: DataFrame, key_cols: Sequence[str]) -> DataFrame:
     """Insert the staged rows whose natural key is not yet in ``target``; never
     update or delete stored rows. Keys compare exactly and null-safely.

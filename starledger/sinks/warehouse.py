@@ -2,14 +2,14 @@
 
 A warehouse is a root folder of Parquet tables:
 
-* ``dim_expense_type``, ``dim_product``, ``dim_time`` - dimensions, partitioned
-  by the ``batch`` that added the rows (``stored`` for rows seeded from an
-  earlier system);
-* ``fact_expense``, ``fact_inventory`` - append-only facts, partitioned by
-  ``load_id`` and ``run_id``;
+* ``dim_expense_type``, ``dim_product`` - members, partitioned by the ``batch``
+  that added them (``stored`` for rows seeded from an earlier system);
+* ``dim_time`` - the dates of every run, and the seeded ones;
+* ``fact_expense``, ``fact_inventory`` - facts; stock snapshots lie by date;
 * ``load_log`` - which runs each load planned and committed;
-* ``audit``, ``source_status``, ``rejects`` - per-batch reports.
+* ``audit``, ``source_status``, ``rejects`` - reports on every run.
 
+All rows but members belong to a run and carry the ``version`` that wrote them.
 A load processes all pending runs of one kind in a batch: one pass over the
 input, however many runs it holds. For each batch it
 
@@ -18,36 +18,39 @@ input, however many runs it holds. For each batch it
 3. adds dimension members not yet stored, with IDs continuing after the
    largest stored ID in order of first appearance ``(run_id, src_id,
    row_no)``; stored rows are never changed, so IDs are stable across runs;
-4. adds dates not yet stored to the shared date dimension;
-5. writes the facts, keyed against the merged dimension;
-6. writes the reports and records the runs as committed.
+4. writes the runs' dates, then their facts, keyed against the merged
+   dimension, and their reports, all under a version of its own;
+5. records the runs and the version as committed, in one file of the log.
 
-Steps 3-6 replace only partitions that belong to the batch, and step 3 keeps the
-members that the batch stored before a stop, with their IDs. Re-running a batch
-after a stop at any point therefore loses, repeats and renumbers nothing, also
-when other loads have used its members meanwhile.
+Readers see each run in its last committed version only. A load that stops
+anywhere before step 5 therefore shows nothing of its runs, and doing it again
+loses, repeats and renumbers nothing. A reload replaces exactly the runs it
+names, also where one has no rows left, and leaves all others as they are.
+Members stay once they are added, as other loads may have used them meanwhile.
 
 Facts carry the member they were loaded from (its name, and price) beside its
-ID, because IDs stored by earlier systems can belong to several members. A new load of the same runs (a reload) appends
-its facts again under its own ``load_id`` while the dimensions stay unchanged.
+ID, because IDs stored by earlier systems can belong to several members. A new
+load of the same runs appends its facts again, while the dimensions stay
+unchanged.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
+from starledger.functions.dates import timestamp_to_date
 from starledger.operators.keys import anti_join, lookup_key, number_by_position
 from starledger.plans import expenses as E
 from starledger.plans import inventory as I
-from starledger.session import ensure_checkpoint_dir
+from starledger.session import broadcast_if_small, ensure_checkpoint_dir
 from starledger.sinks.tables import ParquetTable
 from starledger.sources.sheets import MISSING_COLUMNS, OK, source_status, with_layout
 
@@ -61,43 +64,86 @@ DIM_PRODUCT = StructType([
     StructField("Product_ID", LongType()), StructField("Product_Name", StringType()),
     StructField("Unit_Price", DoubleType()), StructField("batch", StringType()),
 ])
-DIM_TIME = StructType([
+STORED_DATES = StructType([
     StructField("Date_ID", DateType()), StructField("Year", IntegerType()), StructField("Month", IntegerType()),
-    StructField("Day", IntegerType()), StructField("Weekday", StringType()), StructField("batch", StringType()),
+    StructField("Day", IntegerType()), StructField("Weekday", StringType()),
 ])
+DIM_TIME = StructType([*STORED_DATES.fields, StructField("version", StringType()), StructField("run_id", LongType())])
 FACT_EXPENSE = StructType([
     StructField("Date_ID", DateType()), StructField("Branch_ID", IntegerType()),
     StructField("Expense_Type_ID", LongType()), StructField("Amount_Spent", DoubleType()),
-    StructField("Expense_Name", StringType()), StructField("load_id", StringType()), StructField("run_id", LongType()),
+    StructField("Expense_Name", StringType()), StructField("version", StringType()), StructField("run_id", LongType()),
 ])
 FACT_INVENTORY = StructType([
     StructField("Date_ID", DateType()), StructField("Branch_ID", IntegerType()),
     StructField("Product_ID", LongType()), StructField("Stock_Level", LongType()),
     StructField("Product_Name", StringType()), StructField("Unit_Price", DoubleType()),
-    StructField("load_id", StringType()), StructField("run_id", LongType()),
+    StructField("version", StringType()), StructField("run_id", LongType()),
 ])
 LOAD_LOG = StructType([
     StructField("load_id", StringType()), StructField("batch_id", StringType()), StructField("kind", StringType()),
     StructField("run_id", LongType()), StructField("state", StringType()), StructField("logged_at", TimestampType()),
+    StructField("version", StringType()), StructField("number", LongType()),
 ])
 AUDIT = StructType([
     StructField("run_id", LongType()), StructField("kind", StringType()), StructField("extracted", LongType()),
     StructField("valid", LongType()), StructField("duplicates", LongType()), StructField("kept", LongType()),
     StructField("staged", LongType()), StructField("inserted", LongType()),
-    StructField("load_id", StringType()), StructField("batch", StringType()),
+    StructField("load_id", StringType()), StructField("version", StringType()),
 ])
 SOURCE_STATUS = StructType([
     StructField("src_id", LongType()), StructField("kind", StringType()), StructField("run_id", LongType()),
     StructField("Branch_ID", IntegerType()), StructField("status", StringType()), StructField("data_rows", LongType()),
-    StructField("batch", StringType()),
+    StructField("version", StringType()),
 ])
 REJECTS = StructType([
     StructField("run_id", LongType()), StructField("src_id", LongType()), StructField("row_no", LongType()),
-    StructField("reason", StringType()), StructField("kind", StringType()), StructField("batch", StringType()),
+    StructField("reason", StringType()), StructField("kind", StringType()), StructField("version", StringType()),
 ])
 
+# States of a run in the log.
 PLANNED = "planned"
 COMMITTED = "committed"
+# States of a batch of members: numbered anew and not committed yet, or replaced.
+RENUMBERED = "renumbered"
+RETIRED = "retired"
+
+
+class MemberTable(ParquetTable):
+    """Dimension members, without batches that were replaced or whose new
+    numbers are not committed yet."""
+
+    def __init__(self, log: ParquetTable, *args):
+        super().__init__(*args)
+        self.log = log
+
+    def read(self, and_batch: str | None = None, without: Sequence[str] = ()) -> DataFrame:
+        """The members that readers see, with those of ``and_batch`` and without
+        those of some other batches. Few batches are ever replaced, so their
+        names reach the driver and select the files to read."""
+        states = self.log.read().filter(F.col("state").isin(RENUMBERED, RETIRED, COMMITTED)).groupBy("batch_id").agg(
+            F.collect_set("state").alias("states")
+        )
+        retired = F.array_contains("states", RETIRED)
+        pending = F.array_contains("states", RENUMBERED) & ~F.array_contains("states", COMMITTED)
+        hidden = {r.batch_id for r in states.filter(retired | pending).select("batch_id").collect()} | set(without)
+        rows = super().read()
+        return rows.filter(~F.col("batch").isin(*(hidden - {and_batch}))) if hidden - {and_batch} else rows
+
+
+class RunTable(ParquetTable):
+    """Rows of load runs, each in the last version that was committed."""
+
+    def __init__(self, log: ParquetTable, *args):
+        super().__init__(*args)
+        self.log = log
+
+    def read(self) -> DataFrame:
+        committed = self.log.read().filter(F.col("state") == COMMITTED).groupBy("load_id", "kind", "run_id").agg(
+            F.max(F.struct("number", "version")).alias("last")
+        )
+        current = broadcast_if_small(committed.select("last.version", "run_id"))
+        return super().read().join(current, ["version", "run_id"], "left_semi").select(*self.schema.fieldNames())
 
 
 class Warehouse:
@@ -107,26 +153,33 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
-        def t(name: str, schema: StructType, parts: list[str]) -> ParquetTable:
-            return ParquetTable(spark, f"{self.root}/{name}", schema, parts)
+        def t(name: str, schema: StructType, parts: Sequence[str]) -> tuple:
+            return spark, f"{self.root}/{name}", schema, parts
 
-        self.dim_expense_type = t("dim_expense_type", DIM_EXPENSE_TYPE, ["batch"])
-        self.dim_product = t("dim_product", DIM_PRODUCT, ["batch"])
-        self.dim_time = t("dim_time", DIM_TIME, ["batch"])
-        self.fact_expense = t("fact_expense", FACT_EXPENSE, ["load_id", "run_id"])
-        self.fact_inventory = t("fact_inventory", FACT_INVENTORY, ["load_id", "run_id"])
-        self.load_log = t("load_log", LOAD_LOG, [])
-        self.audit = t("audit", AUDIT, ["batch"])
-        self.source_status = t("source_status", SOURCE_STATUS, ["batch"])
-        self.rejects = t("rejects", REJECTS, ["batch"])
+        self.load_log = log = ParquetTable(*t("load_log", LOAD_LOG, []))
+        self.dim_expense_type = MemberTable(log, *t("dim_expense_type", DIM_EXPENSE_TYPE, ["batch"]))
+        self.dim_product = MemberTable(log, *t("dim_product", DIM_PRODUCT, ["batch"]))
+        self.stored_dates = ParquetTable(*t("stored_dates", STORED_DATES, []))
+        self.run_dates = RunTable(log, *t("dim_time", DIM_TIME, ["version"]))
+        self.fact_expense = RunTable(log, *t("fact_expense", FACT_EXPENSE, ["version", "run_id"]))
+        self.fact_inventory = RunTable(log, *t("fact_inventory", FACT_INVENTORY, ["Date_ID", "version", "run_id"]))
+        self.audit = RunTable(log, *t("audit", AUDIT, ["version"]))
+        self.source_status = RunTable(log, *t("source_status", SOURCE_STATUS, ["version"]))
+        self.rejects = RunTable(log, *t("rejects", REJECTS, ["version"]))
 
     def seed(self, expense_types: DataFrame | None = None, products: DataFrame | None = None,
              dates: DataFrame | None = None) -> None:
         """Store dimension rows left by an earlier system, unchanged."""
-        for table, df in ((self.dim_expense_type, expense_types), (self.dim_product, products),
-                          (self.dim_time, dates)):
+        for table, df in ((self.dim_expense_type, expense_types), (self.dim_product, products)):
             if df is not None:
                 table.replace_partitions(df.withColumn("batch", F.lit(STORED_BATCH)))
+        if dates is not None:
+            self.stored_dates.overwrite(dates)
+
+    def new_dates(self) -> DataFrame:
+        """The dates of all committed runs that no earlier system stored."""
+        columns = STORED_DATES.fieldNames()
+        return anti_join(self.run_dates.read().select(*columns).distinct(), self.stored_dates.read(), [("Date_ID", "Date_ID")])
 
     def dimension(self, kind: str) -> ParquetTable:
         return self.dim_expense_type if kind == "expense" else self.dim_product
@@ -147,7 +200,7 @@ class Subject:
     clean: Callable[[DataFrame], DataFrame]
     members: Callable[[DataFrame], DataFrame]
     fact_rows: Callable[[DataFrame], DataFrame]
-    dates: Callable[[DataFrame], DataFrame]
+    date: Callable[[], Column]
     rejects: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
     kept_cols: tuple[str, ...]
     flag_cols: tuple[str, ...]
@@ -162,10 +215,6 @@ def _inventory_members(kept: DataFrame) -> DataFrame:
     return m.withColumnsRenamed({"Description": "Product_Name", "Cost": "Unit_Price"})
 
 
-def _inventory_dates(kept: DataFrame) -> DataFrame:
-    return kept.select(F.col("InventoryDate").alias("Date_ID"))
-
-
 EXPENSES = Subject(
     kind="expense",
     id_col="Expense_Type_ID",
@@ -175,7 +224,7 @@ EXPENSES = Subject(
     clean=E.clean_expenses,
     members=_expense_members,
     fact_rows=E.fact_rows,
-    dates=E.expense_dates,
+    date=lambda: timestamp_to_date("TransactionDate"),
     rejects=lambda classified, kept, files_rows: E.expense_rejects(classified, kept),
     kept_cols=E.KEPT_NARROW,
     flag_cols=E.FLAGS,
@@ -190,7 +239,7 @@ INVENTORY = Subject(
     clean=I.clean_inventory,
     members=_inventory_members,
     fact_rows=I.snapshot_rows,
-    dates=_inventory_dates,
+    date=lambda: F.col("InventoryDate"),
     rejects=I.inventory_rejects,
     kept_cols=I.KEPT_NARROW,
     flag_cols=I.FLAGS,
@@ -245,16 +294,31 @@ class StarLoader:
             pending = pending.filter(F.col("run_id") <= upto_run)
         if pending.isEmpty():
             return None
-        batch_id = f"{self.subject.kind}-{load_id}-{uuid.uuid4().hex[:8]}"
-        self.wh.load_log.append(self._log_rows(pending, load_id, batch_id, PLANNED))
+        batch_id = self._new_batch(load_id)
+        self._note(pending, load_id, batch_id, PLANNED)
         return batch_id
 
-    def _log_rows(self, runs: DataFrame, load_id: str, batch_id: str, state: str) -> DataFrame:
-        return runs.select(
-            F.lit(load_id).alias("load_id"), F.lit(batch_id).alias("batch_id"),
-            F.lit(self.subject.kind).alias("kind"), F.col("run_id").cast("long"),
-            F.lit(state).alias("state"), F.current_timestamp().alias("logged_at"),
-        )
+    def _new_batch(self, load_id: str) -> str:
+        return f"{self.subject.kind}-{load_id}-{uuid.uuid4().hex[:8]}"
+
+    def _note(self, runs: DataFrame, load_id: str, batch_id: str, state: str, version: str | None = None,
+              retired: Sequence[str] = ()) -> None:
+        """Add the runs to the log, and batches that this replaces; all in one
+        file, so that readers see either all of it or nothing."""
+        number = (self.wh.load_log.read().agg(F.max("number")).first()[0] or 0) + 1
+
+        def rows(of: DataFrame, batch: Column, state: str) -> DataFrame:
+            return of.select(
+                F.lit(load_id).alias("load_id"), batch.alias("batch_id"), F.lit(self.subject.kind).alias("kind"),
+                F.col("run_id").cast("long"), F.lit(state).alias("state"), F.current_timestamp().alias("logged_at"),
+                F.lit(version).cast("string").alias("version"), F.lit(number).cast("long").alias("number"),
+            )
+
+        noted = rows(runs, F.lit(batch_id), state)
+        if retired:
+            old = self.spark.createDataFrame([(b, None) for b in retired], "batch string, run_id long")
+            noted = noted.unionByName(rows(old, F.col("batch"), RETIRED))
+        self.wh.load_log.append(noted.coalesce(1))
 
     # -- loading ------------------------------------------------------------
 
@@ -280,27 +344,32 @@ class StarLoader:
         return load_id
 
     def reload(self, load_id: str, runs: DataFrame | None = None, stop_after_dimensions: bool = False) -> None:
-        """Load ``runs`` of ``load_id`` again from what the inputs hold now; each
-        run's facts replace those it had.
+        """Load ``runs`` of ``load_id`` again from what the inputs hold now. Facts,
+        dates and reports of these runs are replaced, those of others stay.
 
         Stored members keep their IDs. With no ``runs`` given, all runs are
         reloaded and the members that this load added are numbered anew, in
         order of first appearance, as one batch over the whole input would.
         """
-        batch_id = f"{self.subject.kind}-{load_id}"
+        batch_id = self._new_batch(load_id)
         files = source_status(self.manifest, self.rows, self.subject.kind).persist()
         try:
             chosen = files.select("run_id").distinct()
             if runs is not None:
                 chosen = chosen.join(runs.select("run_id"), "run_id", "left_semi")
-            self.wh.load_log.append(self._log_rows(chosen, load_id, batch_id, PLANNED))
-            self._run_batch(load_id, batch_id, files, stop_after_dimensions, chosen, renumber=runs is None)
+            retired = []
+            if runs is None:
+                earlier = self._log(load_id).select("batch_id").distinct().collect()
+                retired = [r.batch_id for r in earlier]
+                self._note(chosen.limit(1), load_id, batch_id, RENUMBERED)
+            self._run_batch(load_id, batch_id, files, stop_after_dimensions, chosen, retired)
         finally:
             files.unpersist()
 
     def _run_batch(self, load_id: str, batch_id: str, files: DataFrame, stop_after_dimensions: bool,
-                   runs: DataFrame | None = None, renumber: bool = False) -> None:
+                   runs: DataFrame | None = None, retired: Sequence[str] = ()) -> None:
         s = self.subject
+        version = uuid.uuid4().hex
         runs = self._batch_runs(load_id, batch_id) if runs is None else runs
         batch_files = files.join(runs, "run_id", "left_semi")
         readable = with_layout(batch_files.filter(F.col("status") == OK), s.kind).drop(
@@ -313,26 +382,24 @@ class StarLoader:
         kept = s.clean(classified).select(*s.kept_cols).persist()
         classified = classified.select(*s.flag_cols).persist()
         try:
-            inserted = self._write_dimension(kept, batch_id, renumber)
-            self._write_dates(kept, batch_id)
+            inserted = self._write_dimension(kept, batch_id, retired)
+            self._write_dates(kept, version)
             if stop_after_dimensions:
                 raise LoadStopped(batch_id)
-            self._write_facts(kept, load_id)
-            self._write_reports(load_id, batch_id, batch_files, classified, kept, inserted)
-            self.wh.load_log.append(self._log_rows(runs, load_id, batch_id, COMMITTED))
+            self._write_facts(kept, version, self.wh.dimension(s.kind).read(batch_id, retired))
+            self._write_reports(load_id, version, batch_files, classified, kept, inserted)
+            self._note(runs, load_id, batch_id, COMMITTED, version, retired)
         finally:
             kept.unpersist()
             classified.unpersist()
 
-    def _write_dimension(self, kept: DataFrame, batch_id: str, renumber: bool) -> DataFrame:
+    def _write_dimension(self, kept: DataFrame, batch_id: str, retired: Sequence[str]) -> DataFrame:
         """Add members not stored yet; returns the batch's members with their
-        IDs (materialised). Those it stored before a stop stay as they are,
-        unless ``renumber`` is set."""
+        IDs (materialised). Those it stored before a stop stay as they are.
+        Members of ``retired`` batches count as not stored."""
         s = self.subject
         table = self.wh.dimension(s.kind)
-        current = table.read()
-        if renumber:
-            current = current.filter(F.col("batch") != batch_id)
+        current = table.read(batch_id, retired)
         members = s.members(kept)
         new = anti_join(members, current, [(c, c) for c in s.member_cols])
         start = current.agg(F.max(s.id_col)).first()[0] or 0
@@ -350,28 +417,25 @@ class StarLoader:
         table.replace_partitions(numbered.withColumn("batch", F.lit(batch_id)))
         return numbered
 
-    def _write_dates(self, kept: DataFrame, batch_id: str) -> None:
-        current = self.wh.dim_time.read().filter(F.col("batch") != batch_id)
-        dates = E.dim_time(self.subject.dates(kept))
-        new = anti_join(dates, current, [("Date_ID", "Date_ID")])
-        self.wh.dim_time.replace_partitions(new.withColumn("batch", F.lit(batch_id)))
+    def _write_dates(self, kept: DataFrame, version: str) -> None:
+        dates = E.dim_time(kept.select("run_id", self.subject.date().alias("Date_ID")), per=("run_id",))
+        self.wh.run_dates.append(dates.withColumn("version", F.lit(version)))
 
-    def _write_facts(self, kept: DataFrame, load_id: str) -> None:
+    def _write_facts(self, kept: DataFrame, version: str, merged: DataFrame) -> None:
         s = self.subject
-        merged = self.wh.dimension(s.kind).read()
         rows = s.fact_rows(kept)
         keyed = lookup_key(rows, merged, [(c, c) for c in s.member_cols], s.id_col)
         # Rows of a run are written together, in files of a size that Spark
         # chooses; a run that holds most rows is split.
-        facts = keyed.select(*s.fact_cols, *s.member_cols, F.lit(load_id).alias("load_id"), "run_id").hint(
+        facts = keyed.select(*s.fact_cols, *s.member_cols, F.lit(version).alias("version"), "run_id").hint(
             "rebalance", F.col("run_id")
         )
-        self.wh.facts(s.kind).replace_partitions(facts)
+        self.wh.facts(s.kind).append(facts)
 
-    def _write_reports(self, load_id: str, batch_id: str, files: DataFrame, classified: DataFrame,
+    def _write_reports(self, load_id: str, version: str, files: DataFrame, classified: DataFrame,
                        kept: DataFrame, inserted: DataFrame) -> None:
         s = self.subject
-        batch = F.lit(batch_id).alias("batch")
+        written_as = F.lit(version).alias("version")
         per_run = classified.groupBy("run_id").agg(
             F.count(F.lit(1)).alias("extracted"),
             F.count(F.when(F.col("reason").isNull(), 1)).alias("valid"),
@@ -389,19 +453,19 @@ class StarLoader:
                 F.col("run_id").cast("long"), F.lit(s.kind).alias("kind"), F.col("extracted").cast("long"),
                 F.col("valid").cast("long"),
                 (F.col("valid") - F.col("kept")).cast("long").alias("duplicates"), F.col("kept").cast("long"),
-                F.col("staged").cast("long"), F.col("inserted").cast("long"), F.lit(load_id).alias("load_id"), batch,
+                F.col("staged").cast("long"), F.col("inserted").cast("long"), F.lit(load_id).alias("load_id"), written_as,
             )
         )
-        self.wh.audit.replace_partitions(audit)
+        self.wh.audit.append(audit)
 
         counts = classified.groupBy("src_id").agg(F.count(F.lit(1)).alias("data_rows"))
         status = files.join(counts, "src_id", "left").select(
             "src_id", "kind", "run_id", "Branch_ID", "status",
             F.when(F.col("status") == OK, F.coalesce(F.col("data_rows"), F.lit(0))).otherwise(0)
             .cast("long").alias("data_rows"),
-            batch,
+            written_as,
         )
-        self.wh.source_status.replace_partitions(status)
+        self.wh.source_status.append(status)
 
         rejected_files = files.filter(F.col("status") == MISSING_COLUMNS).select("src_id", "run_id")
         whole = (
@@ -410,9 +474,9 @@ class StarLoader:
             .join(rejected_files, "src_id")
         )
         rejects = s.rejects(classified, kept, whole).select(
-            "run_id", "src_id", "row_no", "reason", F.lit(s.kind).alias("kind"), batch
+            "run_id", "src_id", "row_no", "reason", F.lit(s.kind).alias("kind"), written_as
         )
-        self.wh.rejects.replace_partitions(rejects)
+        self.wh.rejects.append(rejects)
 
 
 def read_facts(wh: Warehouse, kind: str) -> DataFrame:
@@ -427,4 +491,5 @@ def read_dimension(wh: Warehouse, kind: str) -> DataFrame:
 
 
 def read_dim_time(wh: Warehouse) -> DataFrame:
-    return wh.dim_time.read().select("Date_ID", "Year", "Month", "Day", "Weekday")
+    """Stored dates, as they are, and those of all committed runs."""
+    return wh.stored_dates.read().unionByName(wh.new_dates())

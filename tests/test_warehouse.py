@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import re
 import tempfile
 
 import pytest
 
+from starledger.plans.checks import check_fact_keys
 from starledger.sinks import warehouse as W
-from starledger.sinks.tables import JdbcTable, ParquetTable, insert_missing
+from starledger.sinks.tables import JdbcTable, ParquetTable, append_together, insert_missing
 
 D = dt.date
 
@@ -95,7 +98,7 @@ def test_run_without_readable_files_writes_nothing(spark, wh, build_tables):
     ld = _expense_loader(wh, build_tables, files, {})
     ld.load()
     assert _facts(wh) == [] and _dim(wh) == []
-    assert wh.dim_time.read().count() == 0
+    assert W.read_dim_time(wh).count() == 0
 
 
 def test_header_only_file_proceeds_with_nothing_to_add(spark, wh, build_tables):
@@ -214,6 +217,105 @@ def test_files_of_a_run_that_reads_nothing_are_reported(spark, wh, build_tables)
     assert [(r.run_id, r.extracted, r.kept, r.inserted) for r in wh.audit.read().collect()] == [(2, 1, 1, 1)]
 
 
+def _run_sheet(day, *types):
+    return [["Type", "TransactionDate", "Payment"]] + [[t, f"2024-01-{day:02}", "10"] for t in types]
+
+
+def _star(wh):
+    """What readers see: dates, runs with an audit row, unresolved facts."""
+    keys = {r.fact_table: (r.facts, r.unresolved_member, r.unresolved_date) for r in check_fact_keys(wh).collect()}
+    return (
+        sorted(r.Date_ID.day for r in W.read_dim_time(wh).collect()), sorted((r.run_id, r.kept) for r in wh.audit.read().collect()),
+        sorted(r.run_id for r in wh.source_status.read().collect()), keys["expense"],
+    )
+
+
+def test_reload_replaces_the_runs_it_names_and_no_others(spark, wh, build_tables):
+    files = [{"src_id": i, "run_id": i, "Branch_ID": 1, "kind": "expense"} for i in (1, 2)]
+    run = lambda i: spark.createDataFrame([(i,)], "run_id long")
+    first = _expense_loader(wh, build_tables, files, {1: _run_sheet(1, "rent", "fuel"), 2: _run_sheet(2, "fuel")})
+    first.reload("L", run(1))
+    assert _star(wh) == ([1], [(1, 2)], [1], (2, 0, 0))
+    first.reload("L", run(2))
+    assert _star(wh) == ([1, 2], [(1, 2), (2, 1)], [1, 2], (3, 0, 0))
+    # Run 1 moves to another day, then loses its rows; run 2 is never touched.
+    _expense_loader(wh, build_tables, files, {1: _run_sheet(5, "rent"), 2: _run_sheet(9, "other")}).reload("L", run(1))
+    assert _star(wh) == ([2, 5], [(1, 1), (2, 1)], [1, 2], (2, 0, 0))
+    _expense_loader(wh, build_tables, files, {1: _run_sheet(5), 2: _run_sheet(9, "other")}).reload("L", run(1))
+    assert _star(wh) == ([2], [(1, 0), (2, 1)], [1, 2], (1, 0, 0))
+    assert _dim(wh) == [(1, "Rent"), (2, "Fuel")]
+
+
+def test_a_stopped_load_shows_nothing_until_it_resumes(spark, wh, build_tables, monkeypatch):
+    ld = _expense_loader(wh, build_tables, [{"src_id": 1, "run_id": 1, "Branch_ID": 1, "kind": "expense"}], {1: _run_sheet(1, "rent", "fuel")})
+
+    def stop(*_):
+        raise OSError("stopped after the facts")
+
+    monkeypatch.setattr(W.StarLoader, "_write_reports", stop)
+    with pytest.raises(OSError):
+        ld.load("L")
+    monkeypatch.undo()
+    assert _facts(wh) == [] and _star(wh) == ([], [], [], (0, 0, 0))
+    assert ParquetTable.read(wh.fact_expense).count() == 2
+    ld.load("L")
+    assert _star(wh) == ([1], [(1, 2)], [1], (2, 0, 0))
+
+
+def test_new_numbers_appear_with_the_facts_that_use_them(spark, wh, build_tables):
+    files = [{"src_id": i, "run_id": i, "Branch_ID": 1, "kind": "expense"} for i in (1, 2)]
+    ld = _expense_loader(wh, build_tables, files, {1: _run_sheet(1, "rent"), 2: _run_sheet(2, "fuel")})
+    for i in (2, 1):
+        ld.reload("L", spark.createDataFrame([(i,)], "run_id long"))
+    assert _dim(wh) == [(1, "Fuel"), (2, "Rent")]
+    with pytest.raises(W.LoadStopped):
+        ld.reload("L", stop_after_dimensions=True)
+    assert _dim(wh) == [(1, "Fuel"), (2, "Rent")] and _star(wh)[3] == (2, 0, 0)
+    ld.reload("L")
+    assert _dim(wh) == [(1, "Rent"), (2, "Fuel")] and _star(wh)[3] == (2, 0, 0)
+
+
+def test_a_query_for_one_day_reads_the_snapshots_of_that_day(spark, wh, build_tables):
+    files = [{"src_id": i, "run_id": i, "Branch_ID": 1, "kind": "inventory", "fetched_at": dt.datetime(2024, 3, i, 10)} for i in (1, 2, 3)]
+    manifest, rows = build_tables(files, {i: [["Description", "Cost", "QtyOutStock"], ["Soap", "1", str(i)]] for i in (1, 2, 3)})
+    W.StarLoader(wh, W.INVENTORY, manifest, rows).load()
+    day = W.read_facts(wh, "inventory").where("Date_ID = date'2024-03-02'")
+    assert [r.Stock_Level for r in day.collect()] == [2]
+    filters = re.findall(r"PartitionFilters: \[[^\]]*Date_ID[^\]]*= 2024-03-02", day._jdf.queryExecution().toString())
+    assert filters and os.path.isdir(f"{wh.fact_inventory.path}/Date_ID=2024-03-02")
+
+
+DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def test_tables_are_found_whatever_their_case(spark):
+    # An in-process Derby database; it keeps unquoted names in upper case.
+    schema = spark.createDataFrame([], "Product_ID long").schema
+    table = JdbcTable(spark, "jdbc:derby:memory:case_test;create=true", "dim_product", schema, DERBY)
+    assert not table.exists() and table.read().count() == 0
+    table.append(spark.createDataFrame([(7,)], schema))
+    assert table.exists() and table.named("Dim_Product").read().first()[0] == 7
+
+
+def test_tables_of_a_database_grow_together_or_not_at_all(spark):
+    url = "jdbc:derby:memory:together_test;create=true"
+    schema = spark.createDataFrame([], "id long, name string").schema
+    first, second = (JdbcTable(spark, url, name, schema, DERBY) for name in ("FIRST_T", "SECOND_T"))
+    rows = lambda *names: spark.createDataFrame(list(enumerate(names)), schema)
+    append_together([(first, rows("a")), (second, rows("b", "c"))])
+    counts = lambda: (first.read().count(), second.read().count())
+    assert counts() == (1, 2)
+    connection = second.connect()
+    connection.createStatement().executeUpdate('ALTER TABLE SECOND_T ADD CONSTRAINT small CHECK ("id" < 5)')
+    connection.close()
+    too_large = spark.createDataFrame([(1, "d"), (9, "e")], schema)
+    with pytest.raises(Exception, match="(?i)small"):
+        append_together([(first, rows("x", "y")), (second, too_large)])
+    assert counts() == (1, 2)
+    append_together([(first, rows("x", "y")), (second, rows("z"))])
+    assert counts() == (3, 3)
+
+
 def test_load_works_without_a_configured_work_folder(tmp_path):
     import os
     import subprocess

@@ -34,6 +34,12 @@ def kept(spark: SparkSession, folder: str) -> DataFrame:
     return E.clean_expenses(classified(spark, folder))
 
 
+def stored(spark: SparkSession, folder: str) -> DataFrame:
+    """The kept rows without free text, written once for jobs that read them
+    several times."""
+    return written(kept(spark, folder).select(*E.KEPT_NARROW), new_work_dir(spark, "kept-expenses"))
+
+
 def clean_expenses(spark: SparkSession, folder: str) -> DataFrame:
     """Validated, normalised, de-duplicated expense rows of every run."""
     return kept(spark, folder)
@@ -59,12 +65,12 @@ def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_expense_type(spark: SparkSession, folder: str) -> DataFrame:
     """Per-run expense-type dimension numbered 1..n in first-seen order."""
-    return E.dim_expense_type(kept(spark, folder).select(*E.KEPT_NARROW).persist())
+    return E.dim_expense_type(stored(spark, folder))
 
 
 def fact_expense(spark: SparkSession, folder: str) -> DataFrame:
     """Per-run keyed expense facts against the run's own type numbering."""
-    k = kept(spark, folder).select(*E.KEPT_NARROW).persist()
+    k = stored(spark, folder)
     return E.fact_expense(k, E.dim_expense_type(k))
 
 
@@ -164,13 +170,12 @@ def title_case_job(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_key_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stored expense-type key of every kept row (null for an unknown name)."""
     k = kept(spark, folder).select("src_id", "row_no", "Type")
-    stored = T.stored_expense_types(spark, folder)
-    return lookup_key(k, stored, [("Type", "Expense_Name")], "Expense_Type_ID")
+    return lookup_key(k, T.stored_expense_types(spark, folder), [("Type", "Expense_Name")], "Expense_Type_ID")
 
 
 def anti_join_job(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned types and transaction dates not yet in the stored dimensions."""
-    k = kept(spark, folder).select(*E.KEPT_NARROW).persist()
+    k = stored(spark, folder)
     types = anti_join(k.select(F.col("Type").alias("member")).distinct(),
                       T.stored_expense_types(spark, folder), [("member", "Expense_Name")])
     dates = anti_join(E.expense_dates(k).distinct(), T.stored_dates(spark, folder), [("Date_ID", "Date_ID")])

@@ -27,6 +27,11 @@ def kept(spark: SparkSession, folder: str) -> DataFrame:
     return I.clean_inventory(classified(spark, folder))
 
 
+def stored(spark: SparkSession, folder: str) -> DataFrame:
+    """The kept rows, written once for jobs that read them several times."""
+    return written(kept(spark, folder), new_work_dir(spark, "kept-stock"))
+
+
 def clean_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Validated, normalised, first-row de-duplicated stock rows of every run."""
     return kept(spark, folder)
@@ -55,17 +60,17 @@ def distinct_tuples(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """Per-run product dimension numbered 1..n in first-seen order."""
-    return I.dim_product(kept(spark, folder).persist())
+    return I.dim_product(stored(spark, folder))
 
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """All distinct products of the whole input numbered 1..n in first-seen order."""
-    return I.batch_dim_product(kept(spark, folder).persist())
+    return I.batch_dim_product(stored(spark, folder))
 
 
 def fact_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Per-run keyed stock facts against the run's own product numbering."""
-    k = kept(spark, folder).persist()
+    k = stored(spark, folder)
     return I.fact_inventory(k, I.dim_product(k))
 
 
@@ -95,8 +100,7 @@ def stamp_snapshot_date(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_key_composite(spark: SparkSession, folder: str) -> DataFrame:
     """Stored product key of every kept stock row by exact name and price."""
     k = kept(spark, folder).select("src_id", "row_no", "Description", "Cost")
-    stored = T.stored_products(spark, folder)
-    return lookup_key(k, stored, [("Description", "Product_Name"), ("Cost", "Unit_Price")], "Product_ID")
+    return lookup_key(k, T.stored_products(spark, folder), [("Description", "Product_Name"), ("Cost", "Unit_Price")], "Product_ID")
 
 
 def anti_join_composite(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,9 +11,12 @@ import os
 import re
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.jobs import expense as JE
+from starledger.jobs import inventory as JI
 from starledger.operators.keys import anti_join, number_by_position
 from starledger.plans import expenses as E
 from starledger.plans import inventory as I
@@ -21,7 +24,7 @@ from starledger.plans import reports as R
 from starledger.session import new_work_dir
 from starledger.sinks import warehouse as W
 from starledger.sinks.database import DatabaseStar, all_facts
-from starledger.sinks.tables import JdbcTable, ParquetTable, insert_missing
+from starledger.sinks.tables import JdbcTable, ParquetTable, insert_missing, written
 from starledger.sources import tables as T
 from starledger.sources.sheets import readable_files
 
@@ -150,8 +153,7 @@ def check_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
 def append_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Every run's per-run expense facts appended, run by run, to an empty
     fact table; equal rows are kept."""
-    k = E.clean_expenses(E.classify_expenses(E.raw_expenses(
-        T.manifest(spark, folder), T.sheet_rows(spark, folder, "expense")))).select(*E.KEPT_NARROW).persist()
+    k = JE.stored(spark, folder)
     facts = E.fact_expense(k, E.dim_expense_type(k))
     table = ParquetTable(spark, new_work_dir(spark, "facts"), facts.schema, ["run_id"])
     table.append(facts)
@@ -174,8 +176,7 @@ def overwrite_table(spark: SparkSession, folder: str) -> DataFrame:
 def insert_missing_job(spark: SparkSession, folder: str) -> DataFrame:
     """The stored expense types plus the staged types whose name is new,
     each with its staged ID (collisions are not corrected here)."""
-    k = E.clean_expenses(E.classify_expenses(E.raw_expenses(
-        T.manifest(spark, folder), T.sheet_rows(spark, folder, "expense")))).select(*E.KEPT_NARROW).persist()
+    k = JE.stored(spark, folder)
     staged = E.batch_dim_expense_type(k)
     stored = T.stored_expense_types(spark, folder)
     table = ParquetTable(spark, new_work_dir(spark, "dim"), stored.schema)
@@ -186,8 +187,7 @@ def insert_missing_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def insert_missing_composite(spark: SparkSession, folder: str) -> DataFrame:
     """The stored products plus the staged (name, price) pairs not yet stored."""
-    k = I.clean_inventory(I.classify_inventory(I.raw_inventory(
-        T.manifest(spark, folder), T.sheet_rows(spark, folder, "inventory")))).persist()
+    k = JI.stored(spark, folder)
     staged = I.batch_dim_product(k)
     stored = T.stored_products(spark, folder)
     table = ParquetTable(spark, new_work_dir(spark, "dim"), stored.schema)
@@ -224,7 +224,7 @@ def database_login(spark: SparkSession, url: str | None, properties: dict | None
     if url is None:
         if not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise RuntimeError("a cluster needs the connection URL of a database that all executors reach")
-        url = f"jdbc:derby:memory:starledger_{uuid.uuid4().hex[:10]};create=true"
+        url = f"{PRIVATE_DATABASE}{uuid.uuid4().hex[:10]};create=true"
         props.setdefault("driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver")
     for key, env in (("user", "STARLEDGER_JDBC_USER"), ("password", "STARLEDGER_JDBC_PASSWORD")):
         if key not in props and os.environ.get(env):
@@ -232,6 +232,24 @@ def database_login(spark: SparkSession, url: str | None, properties: dict | None
     return url, props
 
 
+PRIVATE_DATABASE = "jdbc:derby:memory:starledger_"
+
+
+def release_private(spark: SparkSession, url: str, result: DataFrame, purpose: str) -> DataFrame:
+    """What was read from a database. A private one lives in memory: its result
+    is written to the shared work folder, and the database is dropped."""
+    if not url.startswith(PRIVATE_DATABASE):
+        return result
+    kept = written(result, new_work_dir(spark, purpose))
+    manager = spark.sparkContext._jvm.java.sql.DriverManager
+    try:
+        manager.getConnection(url.replace(";create=true", ";drop=true"))
+    except Py4JJavaError as done:  # the database reports its end as an error of this state
+        if done.java_exception.getSQLState() != "08006":
+            raise
+    return kept
+
+
 def jdbc_table(spark: SparkSession, folder: str, url: str | None = None, properties: dict | None = None,
                table: str = "DIM_PRODUCT") -> DataFrame:
     """The merged product dimension kept in a relational table: the stored
@@ -244,20 +262,22 @@ def jdbc_table(spark: SparkSession, folder: str, url: str | None = None, propert
     target.overwrite(stored)
     kept = I.clean_inventory(I.classify_inventory(I.raw_inventory(
         T.manifest(spark, folder), T.sheet_rows(spark, folder, "inventory"))))
-    return merged_product_dimension(target, kept)
+    return release_private(spark, url, merged_product_dimension(target, kept), "database-products")
 
 
 def database_star_load(spark: SparkSession, folder: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
     """Both stars loaded into a relational database that holds the stored
     dimensions; returns both fact tables read back from it. See
     :func:`database_login` for the connection."""
-    star = DatabaseStar(spark, *database_login(spark, url, properties))
+    login = database_login(spark, url, properties)
+    star = DatabaseStar(spark, *login)
     if url is None and not star.dates.exists():  # the private database starts with what earlier loads stored
         star.dimensions["expense"].overwrite(T.stored_expense_types(spark, folder))
         star.dimensions["inventory"].overwrite(T.stored_products(spark, folder))
         star.dates.overwrite(T.stored_dates(spark, folder))
     star.load(T.manifest(spark, folder), {kind: T.sheet_rows(spark, folder, kind) for kind in W.SUBJECTS})
-    return all_facts(star.facts["expense"].read(), star.facts["inventory"].read())
+    facts = all_facts(star.facts["expense"].read(), star.facts["inventory"].read())
+    return release_private(spark, login[0], facts, "database-facts")
 
 
 def branch_spend_by_type(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Largest row count a side may have before it is broadcast to every executor.
@@ -85,8 +85,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     broadcast need not compute them again.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    first = df.limit(max_rows + 1).checkpoint()
-    return F.broadcast(first) if first.count() <= max_rows else df
+    rows = Observation()
+    first = df.limit(max_rows + 1).observe(rows, F.count(F.lit(1)).alias("n")).checkpoint()
+    return F.broadcast(first) if rows.get["n"] <= max_rows else df
 
 
 def spread_scan(df: DataFrame) -> DataFrame:

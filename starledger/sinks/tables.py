@@ -65,6 +65,14 @@ class ParquetTable:
         )
 
 
+    def replace_whole(self, df: DataFrame, value: int) -> None:
+        """Replace everything under one value of the first partition column by
+        ``df``, which lacks that column; what ``df`` has no rows for goes."""
+        first, *rest = self.partition_cols
+        columns = [c for c in self.schema.fieldNames() if c != first]
+        df.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*rest).parquet(f"{self.path}/{first}={value}")
+
+
 class JdbcTable:
     """A relational table reached through JDBC.
 

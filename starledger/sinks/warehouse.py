@@ -36,6 +36,7 @@ unchanged.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -50,7 +51,7 @@ from starledger.functions.dates import timestamp_to_date
 from starledger.operators.keys import anti_join, lookup_key, number_by_position
 from starledger.plans import expenses as E
 from starledger.plans import inventory as I
-from starledger.session import broadcast_if_small, ensure_checkpoint_dir
+from starledger.session import ensure_checkpoint_dir
 from starledger.sinks.tables import ParquetTable
 from starledger.sources.sheets import MISSING_COLUMNS, OK, source_status, with_layout
 
@@ -121,12 +122,12 @@ class MemberTable(ParquetTable):
         """The members that readers see, with those of ``and_batch`` and without
         those of some other batches. Few batches are ever replaced, so their
         names reach the driver and select the files to read."""
-        states = self.log.read().filter(F.col("state").isin(RENUMBERED, RETIRED, COMMITTED)).groupBy("batch_id").agg(
-            F.collect_set("state").alias("states")
-        )
-        retired = F.array_contains("states", RETIRED)
-        pending = F.array_contains("states", RENUMBERED) & ~F.array_contains("states", COMMITTED)
-        hidden = {r.batch_id for r in states.filter(retired | pending).select("batch_id").collect()} | set(without)
+        noted = self.log.read().filter(F.col("state").isin(RENUMBERED, RETIRED)).select("batch_id", "state").collect()
+        hidden = {r.batch_id for r in noted if r.state == RETIRED} | set(without)
+        pending = {r.batch_id for r in noted if r.state == RENUMBERED}
+        if pending:
+            done = self.log.read().filter((F.col("state") == COMMITTED) & F.col("batch_id").isin(*pending)).select("batch_id").distinct()
+            hidden |= pending - {r.batch_id for r in done.collect()}
         rows = super().read()
         return rows.filter(~F.col("batch").isin(*(hidden - {and_batch}))) if hidden - {and_batch} else rows
 
@@ -142,8 +143,7 @@ class RunTable(ParquetTable):
         committed = self.log.read().filter(F.col("state") == COMMITTED).groupBy("load_id", "kind", "run_id").agg(
             F.max(F.struct("number", "version")).alias("last")
         )
-        current = broadcast_if_small(committed.select("last.version", "run_id"))
-        return super().read().join(current, ["version", "run_id"], "left_semi").select(*self.schema.fieldNames())
+        return super().read().join(committed.select("last.version", "run_id"), ["version", "run_id"], "left_semi").select(*self.schema.fieldNames())
 
 
 class Warehouse:
@@ -304,8 +304,9 @@ class StarLoader:
     def _note(self, runs: DataFrame, load_id: str, batch_id: str, state: str, version: str | None = None,
               retired: Sequence[str] = ()) -> None:
         """Add the runs to the log, and batches that this replaces; all in one
-        file, so that readers see either all of it or nothing."""
-        number = (self.wh.load_log.read().agg(F.max("number")).first()[0] or 0) + 1
+        file, so that readers see either all of it or nothing. The clock orders
+        the commits of one load."""
+        number = time.time_ns()
 
         def rows(of: DataFrame, batch: Column, state: str) -> DataFrame:
             return of.select(

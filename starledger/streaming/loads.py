@@ -2,10 +2,12 @@
 order, and end in the same warehouse as the batch load.
 
 Two Structured Streaming queries (one for manifest entries, one for sheet
-rows) append every micro-batch to a staging table in the warehouse,
-partitioned by the micro-batch id. A replayed micro-batch rewrites its own
-partition, and the streams' checkpoints record progress, so a stop and
-restart neither loses nor repeats an arrival.
+rows) write every micro-batch to a staging table in the warehouse. A replayed
+micro-batch rewrites its own folder, and the streams' checkpoints record
+progress, so a stop and restart neither loses nor repeats an arrival. Entries
+are staged first, so that rows can be laid out by their run; only rows that
+arrive before their entry lie apart. A commit reads the rows of its own runs and
+those few.
 
 Runs are committed from the staged data by ``StarLoader`` under one load id, and
 may be committed while their rows still arrive: when entries or rows of a run
@@ -24,6 +26,7 @@ distance from the newest fetch.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +57,10 @@ COMMITS_SCHEMA = StructType([
 ])
 
 
+# Runs that a commit picks by name; one with more reads all staged rows.
+NAMED_RUNS = 10_000
+
+
 class StreamLoad:
     """A continuous load of one kind into ``warehouse``.
 
@@ -77,44 +84,59 @@ class StreamLoad:
         self.staged_manifest = ParquetTable(
             spark, f"{root}/staging_{self.name}_manifest", _with_epoch(MANIFEST_SCHEMA), ["epoch"]
         )
-        self.staged_rows = ParquetTable(spark, f"{root}/staging_{self.name}_rows", _with_epoch(ROWS_SCHEMA), ["epoch"])
+        laid_out = StructType([*_with_epoch(ROWS_SCHEMA).fields, StructField("run_id", LongType())])
+        self.staged_rows = ParquetTable(spark, f"{root}/staging_{self.name}_rows", laid_out, ["epoch", "run_id"])
+        # Which files had rows in which micro-batch: all that is needed to see news.
+        arrived = StructType([StructField("src_id", LongType()), StructField("epoch", LongType())])
+        self.arrivals = ParquetTable(spark, f"{root}/arrivals_{self.name}", arrived, ["epoch"])
         self.commits = ParquetTable(spark, f"{root}/commits_{self.name}", COMMITS_SCHEMA)
 
-    def _stream(self, source_dir: str, schema: StructType, target: ParquetTable, tag: str):
+    def _stream(self, source_dir: str, schema: StructType, stage: Callable[[DataFrame, int], None], tag: str) -> None:
         reader = self.spark.readStream.schema(schema)
         if self.files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.files_per_trigger)
-        src = reader.parquet(source_dir)
-
-        def stage(batch: DataFrame, epoch_id: int) -> None:
-            target.replace_partitions(batch.withColumn("epoch", F.lit(epoch_id).cast("long")))
-
-        return (
-            src.writeStream.foreachBatch(stage)
+        query = (
+            reader.parquet(source_dir).writeStream.foreachBatch(stage)
             .option("checkpointLocation", f"{self.progress_dir}/{tag}")
             .trigger(availableNow=True)
             .start()
         )
+        query.awaitTermination()
+
+    def _stage_entries(self, batch: DataFrame, epoch_id: int) -> None:
+        self.staged_manifest.replace_whole(batch, epoch_id)
+
+    def _stage_rows(self, batch: DataFrame, epoch_id: int) -> None:
+        runs = self.staged_manifest.read().groupBy("src_id").agg(F.min("run_id").alias("run_id"))
+        self.staged_rows.replace_whole(batch.join(runs, "src_id", "left"), epoch_id)
+        staged = self.staged_rows.read().filter(F.col("epoch") == epoch_id)
+        self.arrivals.replace_whole(staged.select("src_id").distinct(), epoch_id)
 
     def ingest(self) -> None:
         """Stage everything that has arrived since the last call (or since the
         saved progress after a restart), then return."""
-        queries = [
-            self._stream(self.manifest_dir, MANIFEST_SCHEMA, self.staged_manifest, "manifest"),
-            self._stream(self.rows_dir, ROWS_SCHEMA, self.staged_rows, "rows"),
-        ]
-        for q in queries:
-            q.awaitTermination()
-
-    def _loader(self) -> StarLoader:
+        self._stream(self.manifest_dir, MANIFEST_SCHEMA, self._stage_entries, "manifest")
+        self._stream(self.rows_dir, ROWS_SCHEMA, self._stage_rows, "rows")
+
+    def rows_of(self, runs: DataFrame | None) -> DataFrame:
+        """The staged rows of some runs (all by default), and of files whose
+        entry came after them."""
+        rows = self.staged_rows.read()
+        named = [] if runs is None else [r.run_id for r in runs.select("run_id").limit(NAMED_RUNS + 1).collect()]
+        if 0 < len(named) <= NAMED_RUNS:
+            rows = rows.filter(F.col("run_id").isin(*named) | F.col("run_id").isNull())
+        return rows.drop("epoch", "run_id")
+
+    def _loader(self, runs: DataFrame | None = None) -> StarLoader:
         manifest = self.staged_manifest.read().drop("epoch").dropDuplicates(["src_id"])
-        rows = self.staged_rows.read().drop("epoch")
-        return StarLoader(self.wh, SUBJECTS[self.kind], manifest, rows)
+        if runs is not None:
+            manifest = manifest.join(runs.select("run_id"), "run_id", "left_semi")
+        return StarLoader(self.wh, SUBJECTS[self.kind], manifest, self.rows_of(runs))
 
     def _arrived(self) -> DataFrame:
         """Each run's latest micro-batch of entries and of rows."""
         entries = self.staged_manifest.read().filter(F.col("kind") == self.kind)
-        rows = self.staged_rows.read().groupBy("src_id").agg(F.max("epoch").alias("rows_epoch"))
+        rows = self.arrivals.read().groupBy("src_id").agg(F.max("epoch").alias("rows_epoch"))
         per_file = entries.groupBy("src_id", "run_id").agg(F.max("epoch").alias("entries_epoch")).join(rows, "src_id", "left")
         return per_file.groupBy("run_id").agg(
             F.max("entries_epoch").alias("entries_epoch"), F.coalesce(F.max("rows_epoch"), F.lit(-1)).cast("long").alias("rows_epoch")
@@ -132,7 +154,7 @@ class StreamLoad:
             runs = runs.filter(F.col("run_id") <= upto_run)
         runs = runs.checkpoint()
         if not runs.isEmpty():
-            self._loader().reload(self.name, runs, stop_after_dimensions)
+            self._loader(runs).reload(self.name, runs, stop_after_dimensions)
             self.commits.append(runs.withColumn("final", F.lit(False)))
 
     def commit_all(self, stop_after_dimensions: bool = False) -> None:

@@ -4,10 +4,12 @@ arrival order, across a restart and a stopped commit."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
+from starledger.plans.checks import check_fact_keys
 from starledger.sinks import warehouse as W
 from starledger.streaming.loads import StreamLoad
 
@@ -65,6 +67,27 @@ def test_stream_equals_batch(spark, build_tables):
     assert staged.groupBy("src_id", "row_no").count().filter(F.col("count") > 1).count() == 0
 
 
+def test_a_commit_reads_the_rows_of_its_own_runs(spark, build_tables):
+    manifest, rows = build_tables(FILES, SHEETS)
+    base = tempfile.mkdtemp(prefix="arrivals-", dir="/tmp")
+    wh = W.Warehouse(spark, f"{base}/wh")
+    load = StreamLoad(spark, wh, "expense", f"{base}/m", f"{base}/r", f"{base}/p")
+    manifest.filter("src_id <> 2").write.parquet(f"{base}/m", mode="append")
+    rows.write.parquet(f"{base}/r", mode="append")
+    load.ingest()
+    second = spark.createDataFrame([(2,)], "run_id long")
+    own = load.rows_of(second)
+    assert sorted({r.src_id for r in own.collect()}) == [2, 3]  # the entry of file 2 has not arrived
+    assert re.search(r"PartitionFilters: \[[^\]]*run_id#\d+L = 2\)", own._jdf.queryExecution().toString())
+    load.commit_arrived()
+    assert wh.fact_expense.read().count() == 4
+    manifest.filter("src_id = 2").write.parquet(f"{base}/m", mode="append")
+    load.ingest()
+    load.commit_arrived()
+    assert wh.fact_expense.read().count() == 5
+    assert sorted(r.run_id for r in wh.audit.read().collect()) == [1, 2] and check_fact_keys(wh).first().unresolved_date == 0
+
+
 def test_commit_ready_waits_for_late_runs(spark, build_tables):
     manifest, rows = build_tables(FILES, SHEETS)
     base = tempfile.mkdtemp(prefix="arrivals-", dir="/tmp")

@@ -13,6 +13,7 @@ from starledger.sources.directory import scan_directory
 from starledger.sources.fetch import UriFetcher, fetch_report, fetch_sources
 from starledger.sources.sheets import INVENTORY_REQUIRED
 from starledger.sources.status import check_headers, file_report, guard_runs
+from starledger.sources.workbook_folder import read_workbook_folder
 from starledger.sources.workbooks import decode_workbooks, decode_xlsx, long_cells, select_columns
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -123,6 +124,25 @@ def test_scan_directory_matches_paths(spark):
     assert out == {1: (True, 2), 2: (False, 0)}
 
 
+def test_folder_of_workbooks_is_decoded_where_it_is_opened(spark, tmp_path):
+    cell = lambda i: f'<row r="1"><c r="A1"><v>{i}</v></c></row>'
+    for i in range(5):
+        folder = tmp_path / f"b{i % 2}"
+        folder.mkdir(exist_ok=True)
+        (folder / f"{i}.xlsx").write_bytes(_xlsx([("S", cell(i)), ("T", cell(10 + i))]))
+    # Deliberately corrupt bytes, made up for the test.
+    (tmp_path / "broken.xlsx").write_bytes(b"PK not really a workbook")
+    (tmp_path / "notes.txt").write_text("no workbook")
+    rows = read_workbook_folder(spark, str(tmp_path))
+    got = {r.location.removeprefix(str(tmp_path)): (r.sheet_no, r.cells) for r in rows.collect()}
+    assert got == {f"/b{i % 2}/{i}.xlsx": (0, [str(i)]) for i in range(5)} | {"/broken.xlsx": (-1, None)}
+    assert read_workbook_folder(spark, f"file://{tmp_path}", max_sheets=None).count() == 11
+    assert read_workbook_folder(spark, str(tmp_path / "missing")).count() == 0
+    # Only decoded rows are ever shuffled, never a file's content.
+    plan = rows.groupBy("location").count()._jdf.queryExecution().toString()
+    assert "Exchange" not in rows._jdf.queryExecution().toString() and "Exchange" in plan and "content" not in plan
+
+
 def test_reports_on_built_rows(build_tables):
     files = [
         {"src_id": 1, "run_id": 1, "Branch_ID": 1, "kind": "expense"},

@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.texts import text_function
+from starledger.llm.texts import flat_bytes, text_function
 
 # How the vocabulary expects a text to be cut into words.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -125,11 +125,17 @@ class Decoder:
     """Packed token ids to the bytes they stand for."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array(ranks, pa.large_binary())
+        self.place = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.place[list(ranks.values())] = np.arange(len(ranks))
 
     def __call__(self, packed: pa.Array) -> pa.Array:
-        token = self.tokens.__getitem__
-        return pa.array([b"".join(map(token, np.frombuffer(ids, "<u4").tolist())) for ids in packed.to_pylist()], pa.binary())
+        content, bounds = flat_bytes(packed)
+        tokens = self.tokens.take(pa.array(self.place[np.ascontiguousarray(content).view("<u4")]))
+        _, ends, data = tokens.buffers()
+        # The tokens lie one after another; only where texts end is kept.
+        cuts = np.frombuffer(ends, np.int64)[bounds // 4] if len(tokens) else np.zeros(len(bounds), np.int64)
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(packed), [None, pa.py_buffer(cuts), data]).cast(pa.binary())
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, into: str = "token_ids") -> DataFrame:

@@ -16,6 +16,9 @@ from starledger.session import ship_package
 # Bytes of text that one trie may hold before it is emptied.
 TRIE_BYTES = 24 << 20
 
+# Rows of a batch that are held as Python objects at a time.
+SLICE_ROWS = 256
+
 _OWNERS = "digest binary, n_bytes long, content binary, owner_id long, owner_row long, copies long"
 
 
@@ -95,7 +98,7 @@ def _merge(batches: Iterator[pa.RecordBatch], largest: bool, sort_key: bool) ->
         if rows:
             yield _rows(rows)
 
-    for batch in batches:
+    for batch in (whole.slice(at, SLICE_ROWS) for whole in batches for at in range(0, whole.num_rows, SLICE_ROWS)):
         columns = (batch[c].to_pylist() for c in ("digest", "content", "owner_id", "owner_row", "copies"))
         for digest, text, owner_id, row, copies in zip(*columns):
             if trie.size > TRIE_BYTES and (not sort_key or digest != last):
@@ -104,6 +107,7 @@ def _merge(batches: Iterator[pa.RecordBatch], largest: bool, sort_key: bool) ->
             trie.add(text, digest, ((owner_id is not None) == largest, owner_id or 0, row), copies)
             last = digest
     yield from out()
+    pa.default_memory_pool().release_unused()  # workers outlive their task
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:

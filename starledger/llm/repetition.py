@@ -35,7 +35,7 @@ class RepetitionRules:
 
 SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "dup_line_share double, dup_ngram_share array<double>, base_failed boolean, kept boolean"
+    "dup_line_share double, dup_ngram_share array<double>, base_failed boolean, kept boolean, too_many_symbols boolean"
 )
 
 
@@ -106,16 +106,17 @@ def measure(texts: pa.Array, rules: RepetitionRules) -> pa.Array:
     symbols = per_text(total(_SYMBOL[content]))
     failed = (n_words < rules.min_words) | (repeat_words > rules.max_repeat_words * n_words)
     fine = (shares <= np.array(list(rules.ngram_limits.values()))).all(axis=1) & (line_share <= rules.max_line_share)
-    fine &= symbols <= rules.max_symbols_per_word * n_words
+    crowded = symbols > rules.max_symbols_per_word * n_words
     share_lists = pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * shares.shape[1], shares.ravel())
-    columns = (n_words, word_chars, symbols, dup_lines, repeat_words, line_share, share_lists, failed, fine & ~failed)
+    columns = (n_words, word_chars, symbols, dup_lines, repeat_words, line_share, share_lists, failed, fine & ~failed, crowded)
     names = [part.split()[0] for part in SCHEMA.split(", ")]
     return pa.StructArray.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
 
 
 def repetition_rules(docs: DataFrame, rules: RepetitionRules | None = None, into: str = "rules") -> DataFrame:
     """``docs`` with a struct column ``into`` of repetition figures and the
-    verdict ``kept``.
+    verdict ``kept``, which depends on length and repetition alone;
+    ``too_many_symbols`` marks markup and similar junk.
 
     Words are separated by spaces and ASCII controls; lines by line feeds.
     Rolling hashes of the words give every n-gram's hash in one pass, so long

@@ -75,15 +75,18 @@ def text_function(spark: SparkSession, work: Callable[[pa.Array], pa.Array], sch
     def run(texts: pa.Array) -> pa.Array:
         texts = pc.fill_null(texts, b"" if pa.types.is_binary(texts.type) else "")
         done = [work(part) for part in steps(texts)]
-        return pa.concat_arrays(done) if done else work(texts)
+        found = pa.concat_arrays(done) if done else work(texts)
+        pa.default_memory_pool().release_unused()  # workers outlive their task
+        return found
 
     run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(run, schema).asNondeterministic()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as one byte array and the n + 1 bounds between them."""
-    texts = texts.cast(pa.large_string())
+    """All texts (or binary values) as one byte array and the n + 1 bounds
+    between them."""
+    texts = texts.cast(pa.large_binary() if pa.types.is_binary(texts.type) else pa.large_string())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     content = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)

@@ -19,8 +19,8 @@ from starledger.session import new_work_dir
 
 
 def reject_repetitive(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return repetition_rules(docs).where("rules.kept").select(docs.columns)
+    """Documents that neither repeat themselves nor consist of symbols."""
+    return repetition_rules(docs).where("rules.kept and not rules.too_many_symbols").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

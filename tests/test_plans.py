@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from starledger.jobs import expense as JE
 from starledger.operators.dedup import dedup_keep_first, dedup_rows
+from starledger.sources import tables as T
+from starledger.sources.sheets import readable_files
 
 
 def _plan(df) -> str:
@@ -23,7 +25,9 @@ def _plan(df) -> str:
 def test_filters_and_columns_reach_the_scan(spark, sf_small):
     plan = _plan(JE.clean_expenses(spark, sf_small))
     assert "EqualTo(sheet_no,0)" in plan and "GreaterThanOrEqual(row_no,1)" in plan
-    assert "EqualTo(kind,expense)" in plan
+    # The per-file table is read by a job of its own, before it is broadcast.
+    files = readable_files(T.manifest(spark, sf_small), T.sheet_rows(spark, sf_small, "expense"), "expense")
+    assert "EqualTo(kind,expense)" in _plan(files)
     assert "ReadSchema: struct<src_id:bigint,sheet_no:int,row_no:bigint,cells:array<string>>" in plan
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan

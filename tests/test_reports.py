@@ -57,7 +57,8 @@ def test_broken_keys_are_found(spark, wh, build_tables):
     _load(wh, build_tables, {1: [HEADER, ["rent", "2024-01-05", "1"], ["fuel", "2024-01-06", "2"]]})
     counts = lambda: {r.fact_table: (r.facts, r.unresolved_member, r.unresolved_date) for r in check_fact_keys(wh).collect()}
     assert counts() == {"expense": (2, 0, 0), "inventory": (0, 0, 0)}
-    wrong = spark.createDataFrame([(D(2024, 1, 7), 1, 2, 5.0, "Rent", "x", 9)], wh.fact_expense.schema)
+    seen = wh.fact_expense.read().first()
+    wrong = spark.createDataFrame([(D(2024, 1, 7), 1, 2, 5.0, "Rent", seen.version, seen.run_id)], wh.fact_expense.schema)
     wh.fact_expense.append(wrong)  # the ID of another member, and an unknown date
     assert counts()["expense"] == (3, 1, 1)
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.texts import numbered_rows, whole_text
+from starledger.llm.texts import keeps_columns, numbered_rows, whole_text
 from starledger.session import ship_package
 
 # Bytes of text that one trie may hold before it is emptied.
@@ -116,6 +116,7 @@ def _rows(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
 
+@keeps_columns
 def exact_copies(docs: DataFrame, keep: str = "largest") -> DataFrame:
     """``docs`` with ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starledger.llm.texts import text_key, whole_text, word_count
+from starledger.llm.texts import keeps_columns, text_key, whole_text, word_count
 from starledger.session import broadcast_if_small, ensure_checkpoint_dir
 
 # Ranges of sampling keys into which every source is cut, so that no task has
@@ -52,6 +52,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return filled.select("source", "source_size", target.alias("target"))
 
 
+@keeps_columns
 def mix_sources(
     docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most_epochs: float = 2.0,
     quality: Column | None = None, seed: int = 42,
@@ -112,6 +113,7 @@ def mix_sources(
     return plain.join(chosen, same).drop("_source", "_id", "_key", "_text_key")
 
 
+@keeps_columns
 def repeat_chosen(mixed: DataFrame) -> DataFrame:
     """The rows of a mix, each as often as it was taken; rows taken 0 times go."""
     return mixed.where("copies > 0").withColumn("_turn", F.explode(F.sequence(F.lit(1), "copies"))).drop("_turn")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.components import smallest_reachable
-from starledger.llm.texts import WORD_PATTERN, numbered_rows, text_function, text_key
+from starledger.llm.texts import WORD_PATTERN, keeps_columns, numbered_rows, text_function, text_key
 from starledger.session import ensure_checkpoint_dir, ship_package
 
 _WORD = re.compile(WORD_PATTERN.encode())
@@ -176,6 +176,7 @@ def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
+@keeps_columns
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     """One row of ``docs`` for each group of near copies: the one with the
     smallest ``doc_id`` (null last).

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.texts import whole_text
+from starledger.llm.texts import keeps_columns, whole_text
 
 # A match starts at the start of a run of its characters or where the last
 # match ended, and runs give nothing back; both only save time on long runs.
@@ -29,15 +29,65 @@ PATTERNS = {
 # What a text must hold for the pattern to match at all.
 _POSSIBLE = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){15}", "phone": r"\+[0-9]"}
 
-# Tokens that might be a secret: with a digit, or long and in capitals.
-_TOKEN = r"(?<![A-Za-z0-9_+/-])(?:[A-Za-z_+/-]*+[0-9][A-Za-z0-9_+/-]*+|[A-Z]{16,}+(?![A-Za-z0-9_+/-]))"
-_ISSUED = r"^(?:AKIA|ASIA|ghp_|gho_|glpat-|sk-|xox[abp]-)"  # prefixes of issued access keys
-_NAMED = r"(?i)(?:password|passwd|pwd|token|secret|api_?key)\x20?[=:]\x20?[\"']?$"
+# Words that announce a secret, and the marks between them and it.
+_NAMES = r"(?:password|passwd|pwd|token|secret|api_?key)\x20?[=:]\x20?[\"']?"
+_NAMED = rf"(?i){_NAMES}$"
 _ROUTINE = r"(?i)(?:version|license|licence|page|chapter|by|cc|no|[0-9.,@])[\x20.,@-]*$"  # what stands before common numbers
 
+# Tokens that might be a secret: with a digit, or of any form after such a word.
+_TOKEN = (
+    r"(?<![A-Za-z0-9_+/-])(?:[A-Za-z_+/-]*+[0-9][A-Za-z0-9_+/-]*+"
+    rf"|(?<=[=:]\x20?[\"']?)(?<=(?i:{_NAMES}))[A-Za-z_+/-]++)"
+)
+
+# Gazetteer: what access keys of well-known issuers start with, and common
+# terms that mix letters and digits.
+ISSUED_KEYS = (
+    "AIza", "AKIA", "ASIA", "SG.", "dop_v1_", "github_pat_", "gho_", "ghp_", "ghr_", "ghs_", "ghu_", "glpat-", "hf_", "npm_", "pypi-",
+    "rk_live_", "rk_test_", "shpat_", "sk-", "sk_live_", "sk_test_", "xoxa-", "xoxb-", "xoxp-", "xoxr-", "xoxs-", "ya29.",
+)
+COMMON_TERMS = (
+    "base64", "covid-19", "h264", "h265", "http2", "ipv4", "ipv6", "iso-8859-1", "log4j", "md5", "mp3", "mp4", "sha1", "sha256", "sha512",
+    "utf-16", "utf-8", "utf8", "web3", "win32", "x86_64",
+)
+_ISSUED = "^(?:" + "|".join(ISSUED_KEYS).replace(".", r"\.") + ")"
+
+# Numbers that are summed up one by one; longer arrays are cut into such blocks.
+BLOCK = 64
+
 _SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running_sums(lengths: Column, levels: int = 3) -> Column:
+    """For each number of an array the sum of those before it.
+
+    Appending to an array copies it, so sums are taken inside blocks and then
+    over the blocks' totals: the time grows with the array, not its square.
+    """
+    def append(sums: Column, length: Column) -> Column:
+        return F.concat(sums, F.array(F.element_at(sums, -1) + length))
+
+    def inside(block: Column) -> Column:
+        return F.aggregate(block, F.array(F.lit(0)), append)
+
+    def over_blocks(numbers: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(numbers), F.lit(BLOCK))
+        blocks = F.transform(starts, lambda at: inside(F.slice(numbers, at, F.lit(BLOCK))))
+        return _with(blocks, lambda found: _with(
+            running_sums(F.transform(found, lambda b: F.element_at(b, -1)), levels - 1),
+            lambda before: F.flatten(F.transform(found, lambda b, i: F.transform(F.slice(b, F.lit(1), F.size(b) - 1), lambda x: x + F.get(before, i)))),
+        ))
+
+    if levels == 1:
+        return _with(inside(lengths), lambda sums: F.slice(sums, F.lit(1), F.size(sums) - 1))
+    return _with(lengths, lambda n: F.when(F.size(n) <= BLOCK, running_sums(n, 1)).otherwise(over_blocks(n)))
+
+
 def locate(docs: DataFrame, into: str, pattern: str, possible: Column) -> DataFrame:
     """``docs`` (with ``_text``) plus the array ``into`` of leftmost matches that
     do not overlap: start, end (code points, end exclusive), value and the text
@@ -48,11 +98,8 @@ def locate(docs: DataFrame, into: str, pattern: str, possible: Column) -> DataFr
         "_gap", F.when(F.size("_match") > 0, F.split(text, pattern, -1))
     )
     step = step.withColumn("_pair", F.arrays_zip("_match", F.slice("_gap", F.lit(1), F.size("_match")).alias("_gap")))
-    ends = F.aggregate(
-        "_pair", F.array(F.lit(0)),
-        lambda known, p: F.concat(known, F.array(F.element_at(known, -1) + F.length(p["_gap"]) + F.length(p["_match"]))),
-    )
-    step = step.withColumn("_from", F.slice(ends, F.lit(1), F.size("_pair"))).withColumn("_pair", F.arrays_zip("_match", F.col("_pair._gap").alias("_gap"), "_from"))
+    before = running_sums(F.transform("_pair", lambda p: F.length(p["_gap"]) + F.length(p["_match"])))
+    step = step.withColumn("_from", before).withColumn("_pair", F.arrays_zip("_match", F.col("_pair._gap").alias("_gap"), "_from"))
     start = lambda p: p["_from"] + F.length(p["_gap"])
     spans = F.transform("_pair", lambda p: F.struct(
         start(p).alias("start"), (start(p) + F.length(p["_match"])).alias("end"), p["_match"].alias("value"), F.right(p["_gap"], F.lit(24)).alias("before")
@@ -86,7 +133,7 @@ def _votes(token: Column) -> dict[str, Column]:
     one_of = lambda yes, no: F.when(yes, 1).when(no, 0).otherwise(-1)
     return {
         "form": one_of(value.rlike("^(?:[0-9a-f]{16,}|[A-Z0-9]{20})$") & value.rlike("[A-Za-z]"), value.rlike("^[0-9]+$")),
-        "issuer": one_of(value.rlike(_ISSUED), F.length(value) < 8),
+        "gazetteer": one_of(value.rlike(_ISSUED), F.lower(value).isin(*COMMON_TERMS)),
         "context": one_of(before.rlike(_NAMED), before.rlike(_ROUTINE)),
         "length": one_of(F.length(value) >= 18, F.length(value) < 12),
     }
@@ -100,7 +147,7 @@ def _features(token: Column) -> dict[str, Column]:
         "size": F.least(F.floor(F.length(value) / 4), F.lit(8)).cast("int"),
         "digits": F.ceil(share * 4).cast("int"),
         "case": (value.rlike("[a-z]").cast("int") + 2 * value.rlike("[A-Z]").cast("int")),
-        "assigned": token["before"].rlike("[=:]\x20?[\"']?$").cast("int"),
+        "assigned": token["before"].rlike("[=:]\x20?[\"']?$").cast("int") + token["before"].rlike(_NAMED).cast("int"),
         "issued": value.rlike(_ISSUED).cast("int"),
     }
 
@@ -151,13 +198,15 @@ def fit_spans(rows: Iterable[tuple[Sequence[int], float, float]], rounds: int =
     return dict(weights)
 
 
+@keeps_columns
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with the arrays ``email``, ``ip``, ``card``, ``phone`` and
     ``secret`` of spans (start and end in code points, end exclusive).
 
     The first four hold all matches of their patterns that pass the checks on
     numbers. ``secret`` adds tokens that the trained classifier takes for
-    passwords, keys or the like and that overlap none of these. The classifier
+    passwords, keys or the like and that overlap none of these; a number is one
+    only after a word such as "password=". The classifier
     learns from the whole table: counts of equal votes and features, at most a
     few thousand rows, are all that leaves the tasks. A null or empty text has
     no spans, repeated rows get equal ones, an empty table stays empty, and
@@ -192,7 +241,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         return total
 
     apart = lambda span: ~F.exists("_base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-    private = F.filter("secret", lambda s: (F.length(s["value"]) >= 8) & (score(s) > 0) & apart(s))
+    believable = lambda s: (F.length(s["value"]) >= 8) & (s["value"].rlike("[A-Za-z]") | s["before"].rlike(_NAMED))
+    private = F.filter("secret", lambda s: believable(s) & (score(s) > 0) & apart(s))
     found = found.withColumn("secret", private)
     bare = {k: F.transform(k, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))) for k in (*PATTERNS, "secret")}
     return found.withColumns(bare).drop("_text", "_base")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.texts import byte_values, flat_bytes, span_hashes, steps, text_key, whole_text
+from starledger.llm.texts import byte_values, flat_bytes, keeps_columns, span_hashes, steps, text_key, whole_text
 from starledger.session import ensure_checkpoint_dir, new_work_dir, ship_package
 
 GRAM = 64  # bytes of an anchor
@@ -226,6 +226,7 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(removed, pa.list_(span)), pa.array(kept, pa.binary())], ["removed", "kept"])
 
 
+@keeps_columns
 def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     """``docs`` with ``removed``, the spans (bytes of the UTF-8 text, end
     exclusive) covered by a string of ``length`` bytes that also starts anywhere

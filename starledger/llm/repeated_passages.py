@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starledger.llm.texts import text_key, whole_text
+from starledger.llm.texts import keeps_columns, text_key, whole_text
 from starledger.session import new_work_dir, ship_package
 
 # A unit ends at a line break or behind a sentence or clause mark.
@@ -93,6 +93,7 @@ def _units(batches: Iterator[pa.RecordBatch], min_line_words: int) -> Iterator[p
         yield out()
 
 
+@keeps_columns
 def repeated_passages(docs: DataFrame, min_words: int = 25, min_line_words: int = 4) -> DataFrame:
     """``docs`` with ``removed``: the spans of passages that occurred before.
 

@@ -4,7 +4,7 @@ vectorised view of many texts as one byte array."""
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,22 @@ def text_key(column: str = "text") -> Column:
     return F.xxhash64(whole_text(column))
 
 
+def keeps_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let the table's own columns that start with an underscore pass through an
+    operator whose working columns have such names."""
+
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **options) -> DataFrame:
+        prefix = "own"
+        while any(c.lower().startswith(prefix) for c in docs.columns):
+            prefix += "_"
+        aside = {c: prefix + c for c in docs.columns if c.startswith("_")}
+        found = operator(docs.withColumnsRenamed(aside), *args, **options)
+        return found.withColumnsRenamed({hidden: c for c, hidden in aside.items()})
+
+    return run
+
+
 def numbered_rows(docs: DataFrame) -> DataFrame:
     """``docs`` with a column ``_row`` that tells all rows apart, equal ones too.
 

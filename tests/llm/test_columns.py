@@ -7,7 +7,7 @@ import pytest
 from starledger.llm.byte_pairs import decode_tokens, encode_texts
 from starledger.llm.exact_copies import exact_copies
 from starledger.llm.jobs import vocabulary_path
-from starledger.llm.mixing import mix_sources
+from starledger.llm.mixing import mix_sources, repeat_chosen
 from starledger.llm.near_copies import keep_one_of_each
 from starledger.llm.personal_data import find_personal_data
 from starledger.llm.repeated_bytes import remove_repeated_bytes
@@ -16,7 +16,9 @@ from starledger.llm.repetition import repetition_rules
 from starledger.llm.sharding import balance_shards
 
 EXTRA = ("digest", "content", "owner_id", "text_key", "spans", "doc", "print", "root", "draw", "range", "unit", "start", "end", "anchor", "piece",
-         "places", "cuts", "each", "text_id", "part", "bundle", "value", "copy", "count")
+         "places", "cuts", "each", "text_id", "part", "bundle", "value", "copy", "count",
+         "_row", "_keep_row", "_digest", "_id", "_key", "_text_key", "_source", "_range", "_doc", "_spans", "_cut", "_text", "_base", "_match",
+         "_gap", "_pair", "_from", "_turn", "own_row")
 
 OPERATORS = {
     "exact copies": exact_copies,
@@ -25,7 +27,7 @@ OPERATORS = {
     "personal data": find_personal_data,
     "repeated passages": repeated_passages,
     "repeated bytes": remove_repeated_bytes,
-    "mix": mix_sources,
+    "mix": lambda docs: repeat_chosen(mix_sources(docs)).dropDuplicates(["doc_id"]),
     "byte pairs": lambda docs: decode_tokens(encode_texts(docs, vocabulary_path()), vocabulary_path()),
 }
 

@@ -8,10 +8,11 @@ from collections import Counter
 
 import numpy as np
 import tiktoken
+from pyspark.sql import functions as F
 
 from starledger.llm.byte_pairs import SPLIT_PATTERN, decode_tokens, encode_texts, read_ranks
 from starledger.llm.jobs import vocabulary_path
-from starledger.llm.personal_data import PATTERNS, find_personal_data, label_model, list_spans
+from starledger.llm.personal_data import PATTERNS, find_personal_data, label_model, list_spans, running_sums
 from starledger.llm.quality import fit_quality, score_quality
 from starledger.llm.repetition import RepetitionRules, repetition_rules
 
@@ -98,7 +99,7 @@ def test_personal_data_spans(make_docs, odd_rows):
     # Invented addresses, numbers and keys.
     texts = [
         "é 漢 mail a.b@c.d.e_x@y.zz or q@w@e.rt, a@b no", "1.2.3.4.5.6.7.8 256.1.1.1 007.000255.1.1 1.2.3", "4111 1111-1111 1111, 4111111111111112 9 4111111111111111",
-        "+1 (555) 010-9999. +12 +1234567890123456 ++1 2345678-", "x@y.z" * 40, "+" * 50 + "1 2 3 4 5 6 7 8)))", "7" * 20_000, "a" * 50_000 + "@b.c",
+        "+1 (555) 010-9999. +12 +1234567890123456 ++1 2345678-", "x@y.z" * 40, "+" * 50 + "1 2 3 4 5 6 7 8)))", "7" * 20_000, "ab1 c@d.ef " * 40_000, "a" * 50_000 + "@b.c",
         *[f'so token = "{i:02x}9f3a5c7e1b2d4f6a8c0e1b3d5f7a9c{i:02x}" and password=ab12cd34ef56ab{i:02d}78 on page {i}' for i in range(30)],
     ]
     docs = make_docs(odd_rows + [(100 + i, t) for i, t in enumerate(texts)])
@@ -106,10 +107,29 @@ def test_personal_data_spans(make_docs, odd_rows):
     assert len(got) == len(odd_rows) + len(texts)
     for r in got:
         assert r.base == _personal(r.text), (r.text or "")[:80]
-    assert all(len(r.secret) == 2 for r in got if (r.doc_id or 0) >= 108)
+    assert all(len(r.secret) == 2 for r in got if (r.doc_id or 0) >= 109)
     assert find_personal_data(make_docs([])).count() == 0
 
 
+def test_secrets_are_believable(make_docs):
+    # Invented passwords and keys.
+    keys = [f'set token = "{i:02x}9f3a5c7e1b2d4f6a8c0e1b3d5f7a9c{i:02x}" on page {i} of 1200' for i in range(30)]
+    words = [f"login with password={w} now" for w in ("correcthorse", "staplebattery", "openthegate")]
+    plain = ["order 4000123412341234 came", "ERSCHSCHBERBERTZ is a word", "in utf-8 and covid-19 of 2020", "the password is a word"]
+    got = find_personal_data(make_docs(list(enumerate(keys + words + plain)))).orderBy("doc_id").collect()
+    found = [[r.text[s.start : s.end] for s in r.secret] for r in got]
+    assert all(len(f) == 1 for f in found[:30])
+    assert found[30:33] == [["correcthorse"], ["staplebattery"], ["openthegate"]]
+    assert found[33:] == [[], [], [], []]
+
+
+def test_running_sums(spark):
+    sizes = [0, 1, 63, 64, 65, 4096, 4097, 300_000]
+    rows = spark.createDataFrame([(n,) for n in sizes], "n int").selectExpr("n", "transform(slice(sequence(0, n), 1, n), x -> x % 7) as lengths")
+    for r in rows.select("lengths", running_sums(F.col("lengths")).alias("sums")).collect():
+        assert r.sums == [0, *np.cumsum(r.lengths).tolist()][: len(r.lengths)]
+
+
 def test_label_model_trusts_labelers_that_agree():
     votes = [((1, 1, 0), 40), ((0, 0, 1), 50), ((1, 1, 1), 40), ((0, 0, 0), 50), ((1, -1, 0), 5)]
     belief = label_model(votes)

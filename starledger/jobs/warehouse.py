@@ -280,6 +280,16 @@ def database_star_load(spark: SparkSession, folder: str, url: str | None = None,
     return release_private(spark, login[0], facts, "database-facts")
 
 
+def facts_without_files(spark: SparkSession, folder: str, sources: DataFrame) -> DataFrame:
+    """Both fact tables after all runs were loaded and the files whose
+    ``src_id`` is in ``sources`` were withdrawn again."""
+    wh = new_warehouse(spark, folder)
+    for kind in W.SUBJECTS:
+        star = loader(spark, folder, wh, kind)
+        star.withdraw(star.load(), sources)
+    return all_facts(W.read_facts(wh, "expense"), W.read_facts(wh, "inventory"))
+
+
 def branch_spend_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly spend per branch and expense type from the loaded facts."""
     return R.branch_spend_by_type(load_all(spark, folder, ("expense",)).fact_expense.read())

@@ -101,6 +101,7 @@ REJECTS = StructType([
     StructField("run_id", LongType()), StructField("src_id", LongType()), StructField("row_no", LongType()),
     StructField("reason", StringType()), StructField("kind", StringType()), StructField("version", StringType()),
 ])
+WITHDRAWN = StructType([StructField("load_id", StringType()), StructField("src_id", LongType())])
 
 # States of a run in the log.
 PLANNED = "planned"
@@ -159,6 +160,7 @@ class Warehouse:
         self.load_log = log = ParquetTable(*t("load_log", LOAD_LOG, []))
         self.dim_expense_type = MemberTable(log, *t("dim_expense_type", DIM_EXPENSE_TYPE, ["batch"]))
         self.dim_product = MemberTable(log, *t("dim_product", DIM_PRODUCT, ["batch"]))
+        self.withdrawn = ParquetTable(*t("withdrawn", WITHDRAWN, []))
         self.stored_dates = ParquetTable(*t("stored_dates", STORED_DATES, []))
         self.run_dates = RunTable(log, *t("dim_time", DIM_TIME, ["version"]))
         self.fact_expense = RunTable(log, *t("fact_expense", FACT_EXPENSE, ["version", "run_id"]))
@@ -265,6 +267,13 @@ class StarLoader:
 
     # -- planning -----------------------------------------------------------
 
+    def _entries(self, load_id: str) -> DataFrame:
+        """The manifest without the files that were withdrawn from the load."""
+        if not self.wh.withdrawn.exists():
+            return self.manifest
+        gone = self.wh.withdrawn.read().filter(F.col("load_id") == load_id).select("src_id").distinct()
+        return self.manifest.join(gone, "src_id", "left_anti")
+
     def _log(self, load_id: str) -> DataFrame:
         return self.wh.load_log.read().filter(
             (F.col("load_id") == load_id) & (F.col("kind") == self.subject.kind)
@@ -333,7 +342,7 @@ class StarLoader:
         dimension writes of its batch, leaving the batch unfinished.
         """
         load_id = load_id or uuid.uuid4().hex[:12]
-        files = source_status(self.manifest, self.rows, self.subject.kind).persist()
+        files = source_status(self._entries(load_id), self.rows, self.subject.kind).persist()
         try:
             for batch_id in self._unfinished_batches(load_id):
                 self._run_batch(load_id, batch_id, files, stop_after_dimensions)
@@ -353,9 +362,9 @@ class StarLoader:
         order of first appearance, as one batch over the whole input would.
         """
         batch_id = self._new_batch(load_id)
-        files = source_status(self.manifest, self.rows, self.subject.kind).persist()
+        files = source_status(self._entries(load_id), self.rows, self.subject.kind).persist()
         try:
-            chosen = files.select("run_id").distinct()
+            chosen = self.manifest.select("run_id").distinct()  # also runs whose files were all withdrawn
             if runs is not None:
                 chosen = chosen.join(runs.select("run_id"), "run_id", "left_semi")
             retired = []
@@ -367,6 +376,23 @@ class StarLoader:
         finally:
             files.unpersist()
 
+    def withdraw(self, load_id: str, sources: DataFrame) -> None:
+        """Take the files whose ``src_id`` is in ``sources`` back out of a load.
+
+        Their runs are loaded again from the files that remain, so a row once
+        dropped as the copy of a withdrawn one comes back. Members keep their
+        IDs, also those that no fact uses any more, and other runs are not
+        touched. The load leaves these files out from then on. Readers see the
+        old facts until the new ones are complete; after a stop, the same call
+        again finishes the work.
+        """
+        files = self.manifest.join(sources.select("src_id").distinct(), "src_id", "left_semi").select("src_id", "run_id").checkpoint()
+        self.wh.withdrawn.append(files.withColumn("load_id", F.lit(load_id)))
+        loaded = self._log(load_id).filter(F.col("state") == COMMITTED)
+        runs = files.join(loaded, "run_id", "left_semi").select("run_id").distinct()
+        if not runs.isEmpty():
+            self.reload(load_id, runs)
+
     def _run_batch(self, load_id: str, batch_id: str, files: DataFrame, stop_after_dimensions: bool,
                    runs: DataFrame | None = None, retired: Sequence[str] = ()) -> None:
         s = self.subject
@@ -376,7 +402,7 @@ class StarLoader:
         readable = with_layout(batch_files.filter(F.col("status") == OK), s.kind).drop(
             "header", "status", "sheets", "content_type", "n_bytes", "http_status", "uri"
         )
-        classified = s.classify(self.manifest, self.rows, readable)
+        classified = s.classify(self._entries(load_id), self.rows, readable)
         # Only narrow projections are cached: the kept rows without free text
         # (for keys, dimensions and facts) and each row's verdict (for rejects
         # and counts). The wide cleaned rows are used once, to de-duplicate.

@@ -246,6 +246,27 @@ def test_reload_replaces_the_runs_it_names_and_no_others(spark, wh, build_tables
     assert _dim(wh) == [(1, "Rent"), (2, "Fuel")]
 
 
+def test_withdrawn_files_leave_only_their_own_facts(spark, wh, build_tables):
+    files = [{"src_id": i, "run_id": r, "Branch_ID": 1, "kind": "expense"} for i, r in ((1, 1), (2, 1), (3, 2), (4, 3))]
+    ld = _expense_loader(wh, build_tables, files, {
+        1: _run_sheet(1, "rent", "fuel"), 2: _run_sheet(1, "rent"), 3: _run_sheet(2, "water"), 4: _run_sheet(3, "rent"),
+    })
+    gone = lambda *ids: spark.createDataFrame([(i,) for i in ids], "src_id long")
+    ld.load("L", upto_run=2)
+    dim, facts = _dim(wh), _facts(wh)
+    ld.withdraw("L", gone(99))
+    assert _facts(wh) == facts
+    for _ in range(2):  # the second time changes nothing
+        ld.withdraw("L", gone(1, 3))
+        # Run 1 keeps the row that was dropped as a copy; nothing is left of run 2.
+        assert _star(wh) == ([1], [(1, 1)], [1], (1, 0, 0))
+        assert _dim(wh) == dim
+    ld.withdraw("L", gone(4))  # before its run is loaded
+    ld.load("L")
+    ld.reload("L")
+    assert _star(wh) == ([1], [(1, 1)], [1], (1, 0, 0))
+
+
 def test_a_stopped_load_shows_nothing_until_it_resumes(spark, wh, build_tables, monkeypatch):
     ld = _expense_loader(wh, build_tables, [{"src_id": 1, "run_id": 1, "Branch_ID": 1, "kind": "expense"}], {1: _run_sheet(1, "rent", "fuel")})
 

@@ -72,8 +72,8 @@ def expense_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
     A file is an address and branch; its last readable fetch stands for it.
     The rows of these fetches are cleaned and de-duplicated together, as one
-    run's. Types and dates are written before the facts, and every refresh
-    replaces the facts of the one before.
+    run's. Types and dates are written before the facts. Each call computes the
+    whole table anew in a folder of its own.
     """
     entries = T.manifest(spark, folder).where("kind = 'expense' and http_status = 200 and sheets is not null")
     latest = Window.partitionBy("uri", "Branch_ID").orderBy(F.desc("fetched_at"), F.desc("src_id"))
@@ -85,3 +85,8 @@ def expense_refresh(spark: SparkSession, folder: str) -> DataFrame:
     E.dim_time(facts).write.mode("overwrite").parquet(f"{base}/dates")
     facts.select("src_id", "row_no", "Branch_ID", "Date_ID", "Expense_Name", "Amount_Spent").write.mode("overwrite").parquet(f"{base}/facts")
     return spark.read.parquet(f"{base}/facts")
+
+
+def double_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Expenses that may have been entered twice, in the newest fetch of every file."""
+    return R.double_payments(expense_refresh(spark, folder))

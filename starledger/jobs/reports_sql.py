@@ -78,3 +78,9 @@ EXPENSE_REFRESH_SQL = "WITH current_files AS (" + """
 ), """ + EXPENSE_ROWS_CTE.replace("source_files", "current_files") + """
 SELECT src_id, row_no, Branch_ID, TransactionDate::DATE AS Date_ID, Type AS Expense_Name, Payment AS Amount_Spent FROM kept
 """
+
+DOUBLE_PAYMENTS_SQL = f"""
+SELECT Branch_ID, Date_ID, Expense_Name, Amount_Spent, count(*) AS payments, count(DISTINCT src_id) AS files,
+       list({{'src_id': src_id, 'row_no': row_no}} ORDER BY src_id, row_no) AS entries
+FROM ({EXPENSE_REFRESH_SQL}) GROUP BY ALL HAVING count(*) > 1
+"""

@@ -135,3 +135,15 @@ def repair_ids(members: DataFrame, id_col: str) -> DataFrame:
     largest = members.agg(F.max(id_col)).first()[0] or 0
     renewed = number_by_position(marked.where("shared"), [id_col, *names], "new_id", start_after=int(largest))
     return marked.where("not shared").withColumn("new_id", F.col(id_col)).unionByName(renewed)
+
+
+def double_payments(facts: DataFrame) -> DataFrame:
+    """Expenses of one branch, day, type and amount that stand in more than one
+    sheet row, with the positions of these rows in order."""
+    same = facts.groupBy("Branch_ID", "Date_ID", "Expense_Name", "Amount_Spent").agg(
+        F.count(F.lit(1)).alias("payments"), F.array_sort(F.collect_list(F.struct("src_id", "row_no"))).alias("entries")
+    )
+    files = F.size(F.array_distinct("entries.src_id")).cast("long")
+    return same.where("payments > 1").select(
+        "Branch_ID", "Date_ID", "Expense_Name", "Amount_Spent", "payments", files.alias("files"), "entries"
+    )

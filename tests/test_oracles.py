@@ -51,6 +51,7 @@ CASES = {
     "load_run_report": (JR.load_run_report, QR.LOAD_RUN_REPORT_SQL),
     "repair_member_ids": (JR.repair_member_ids, QR.REPAIR_MEMBER_IDS_SQL),
     "expense_refresh": (JR.expense_refresh, QR.EXPENSE_REFRESH_SQL),
+    "double_payments": (JR.double_payments, QR.DOUBLE_PAYMENTS_SQL),
 }
 
 

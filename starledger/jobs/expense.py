@@ -31,25 +31,25 @@ def classified(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kept(spark: SparkSession, folder: str) -> DataFrame:
-    return E.clean_expenses(classified(spark, folder))
+    """The kept rows without free text."""
+    return E.clean_expenses_narrow(classified(spark, folder))
 
 
 def stored(spark: SparkSession, folder: str) -> DataFrame:
-    """The kept rows without free text, written once for jobs that read them
-    several times."""
-    return written(kept(spark, folder).select(*E.KEPT_NARROW), new_work_dir(spark, "kept-expenses"))
+    """The kept rows, written once for jobs that read them several times."""
+    return written(kept(spark, folder), new_work_dir(spark, "kept-expenses"))
 
 
 def clean_expenses(spark: SparkSession, folder: str) -> DataFrame:
     """Validated, normalised, de-duplicated expense rows of every run."""
-    return kept(spark, folder)
+    return E.clean_expenses(classified(spark, folder))
 
 
 def expense_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine: every expense data row that does not reach the facts, with
     the first rule that removed it, written to a table and read back."""
     full = classified(spark, folder)
-    found = E.expense_rejects(full.select(*E.FLAGS), E.clean_expenses(full).select("src_id", "row_no"))
+    found = E.expense_rejects(full.select(*E.FLAGS), E.clean_expenses_narrow(full).select("src_id", "row_no"))
     return written(found, new_work_dir(spark, "expense-rejects"))
 
 

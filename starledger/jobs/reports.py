@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from starledger.jobs import expense as JE
 from starledger.jobs import inventory as JI
-from starledger.plans import expenses as E
 from starledger.plans import reports as R
 from starledger.session import new_work_dir
+from starledger.sinks.refresh import RefreshedExpenses
 from starledger.sinks.tables import written
 from starledger.sources import tables as T
 from starledger.sources.status import all_status
@@ -68,23 +68,14 @@ def repair_member_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expense_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Expense facts that follow files updated in place.
-
-    A file is an address and branch; its last readable fetch stands for it.
-    The rows of these fetches are cleaned and de-duplicated together, as one
-    run's. Types and dates are written before the facts. Each call computes the
-    whole table anew in a folder of its own.
-    """
-    entries = T.manifest(spark, folder).where("kind = 'expense' and http_status = 200 and sheets is not null")
-    latest = Window.partitionBy("uri", "Branch_ID").orderBy(F.desc("fetched_at"), F.desc("src_id"))
-    current = entries.withColumn("_turn", F.row_number().over(latest)).where("_turn = 1").drop("_turn").withColumn("run_id", F.lit(1).cast("long"))
-    kept = E.clean_expenses(E.classify_expenses(E.raw_expenses(current, T.sheet_rows(spark, folder, "expense"))))
-    facts = E.fact_rows(kept.select(*E.KEPT_NARROW)).checkpoint()
-    base = new_work_dir(spark, "refresh")
-    facts.select("Expense_Name").distinct().write.mode("overwrite").parquet(f"{base}/types")
-    E.dim_time(facts).write.mode("overwrite").parquet(f"{base}/dates")
-    facts.select("src_id", "row_no", "Branch_ID", "Date_ID", "Expense_Name", "Amount_Spent").write.mode("overwrite").parquet(f"{base}/facts")
-    return spark.read.parquet(f"{base}/facts")
+    """Expense facts that follow files updated in place: the first fetch of every
+    file is loaded, then the newest one replaces it in the same tables."""
+    manifest, rows = T.manifest(spark, folder), T.sheet_rows(spark, folder, "expense")
+    facts = RefreshedExpenses(spark, new_work_dir(spark, "refresh"))
+    order = Window.partitionBy("uri", "Branch_ID").orderBy("fetched_at", "src_id")
+    facts.refresh(manifest.where("kind = 'expense'").withColumn("_fetch", F.row_number().over(order)).where("_fetch = 1").drop("_fetch"), rows)
+    facts.refresh(manifest, rows)
+    return facts.read()
 
 
 def double_payments(spark: SparkSession, folder: str) -> DataFrame:

@@ -165,7 +165,7 @@ def overwrite_table(spark: SparkSession, folder: str) -> DataFrame:
     afterwards it holds exactly the rows of the last run with a read file."""
     m = T.manifest(spark, folder)
     rows = T.sheet_rows(spark, folder, "expense")
-    k = E.clean_expenses(E.classify_expenses(E.raw_expenses(m, rows))).select(*E.KEPT_NARROW)
+    k = E.clean_expenses_narrow(E.classify_expenses(E.raw_expenses(m, rows)))
     dims = E.dim_expense_type(k).checkpoint()
     staging = ParquetTable(spark, new_work_dir(spark, "staging"), dims.drop("run_id").schema)
     for run in readable_files(m, rows, "expense").select("run_id").distinct().orderBy("run_id").toLocalIterator():

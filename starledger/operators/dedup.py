@@ -38,12 +38,17 @@ def _split(pos: Column, src: str, row: str) -> list[Column]:
     return [s.cast("long").alias(src), (pos - s * _scale()).cast("long").alias(row)]
 
 
-def dedup_rows(df: DataFrame, key_cols: Sequence[str], order: Sequence[str] = ORDER) -> DataFrame:
-    """Keep one row per group of rows equal in every ``key_cols`` column
-    (nulls equal), at the group's first position. Returns ``key_cols`` plus
-    the ``order`` columns of the kept row."""
+def dedup_rows(df: DataFrame, key_cols: Sequence[str], order: Sequence[str] = ORDER, long_cols: Sequence[str] = ()) -> DataFrame:
+    """Keep one row per group of rows equal in every ``key_cols`` and
+    ``long_cols`` column (nulls equal), at the group's first position. Returns
+    ``key_cols`` plus the ``order`` columns of the kept row.
+
+    Columns in ``long_cols`` are compared by one SHA-256 digest, so long texts
+    never reach the shuffle; they are not returned."""
     src, row = order
-    out = df.groupBy(*key_cols).agg(F.min(position(src, row)).alias("_first"))
+    # JSON leaves null fields out and quotes texts, so different values differ in it.
+    digest = [F.unhex(F.sha2(F.to_json(F.struct(*long_cols)), 256)).alias("_digest")] if long_cols else []
+    out = df.groupBy(*key_cols, *digest).agg(F.min(position(src, row)).alias("_first"))
     return out.select(*key_cols, *_split(F.col("_first"), src, row))
 
 

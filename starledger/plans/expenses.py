@@ -40,6 +40,7 @@ CLEAN_COLUMNS = (
     "run_id", "src_id", "row_no", "Branch_ID", "Type", "TransactionDate", "Payment", "Particulars", "TransactedBy",
 )
 DEDUP_KEY = ("run_id", "Branch_ID", "Type", "TransactionDate", "Payment", "Particulars", "TransactedBy", "_extras")
+NARROW_KEY, LONG_KEY = DEDUP_KEY[:5], DEDUP_KEY[5:]
 # What keys, dimensions and facts need of a kept row (no free text).
 KEPT_NARROW = ("run_id", "src_id", "row_no", "Branch_ID", "Type", "TransactionDate", "Payment")
 # What rejects and audit counts need of a classified row.
@@ -95,6 +96,12 @@ def clean_expenses(classified: DataFrame) -> DataFrame:
     return dedup_expenses(valid_expenses(classified))
 
 
+def clean_expenses_narrow(classified: DataFrame) -> DataFrame:
+    """The rows of :func:`clean_expenses` without their free text, which is
+    compared by its digest and never shuffled."""
+    return dedup_rows(valid_expenses(classified), NARROW_KEY, long_cols=LONG_KEY).select(*KEPT_NARROW)
+
+
 def expense_rejects(classified: DataFrame, kept: DataFrame) -> DataFrame:
     """Every data row that does not reach the facts, with the first rule that
     removed it. Rejected plus kept rows are all data rows."""

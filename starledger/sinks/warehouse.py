@@ -223,7 +223,7 @@ EXPENSES = Subject(
     member_cols=("Expense_Name",),
     fact_cols=("Date_ID", "Branch_ID", "Expense_Type_ID", "Amount_Spent"),
     classify=lambda m, rows, files: E.classify_expenses(E.raw_expenses(m, rows, files)),
-    clean=E.clean_expenses,
+    clean=E.clean_expenses_narrow,
     members=_expense_members,
     fact_rows=E.fact_rows,
     date=lambda: timestamp_to_date("TransactionDate"),

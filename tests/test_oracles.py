@@ -81,7 +81,7 @@ def test_job_matches_its_sql(spark, folder, name):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     got = job(spark, folder).toPandas()
     want = con.execute(sql).fetchdf()[list(got.columns)]
-    if name == "stock_movement" and want.empty:  # no branch has a second snapshot
+    if name in ("stock_movement", "double_payments") and want.empty:  # no second snapshot, or no payment entered twice
         assert got.empty
         return
     assert len(got) > 0

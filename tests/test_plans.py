@@ -51,3 +51,13 @@ def test_hot_key_keeps_first_row(spark):
     hot_ids = [i for i in range(n) if i % 3 == 0]
     assert out["hot"] == (n - max(hot_ids), max(hot_ids))
     assert len(out) == 1 + (n - len(hot_ids))
+
+
+def test_long_texts_are_compared_but_not_shuffled(spark):
+    rows = [("a", None, "x", 3), ("a", "", "x", 2), ("a", None, "x", 1), ("a", "x", None, 5), ("b", None, "x", 4)]
+    df = spark.createDataFrame(rows, "k string, note string, more string, src_id long").withColumn("row_no", F.lit(0).cast("long"))
+    out = dedup_rows(df, ["k"], long_cols=["note", "more"])
+    whole = dedup_rows(df, ["k", "note", "more"])
+    assert sorted(r.src_id for r in out.collect()) == sorted(r.src_id for r in whole.collect()) == [1, 2, 4, 5]
+    shuffled = [part for part in _plan(out).split("\n\n") if " Exchange" in part and "Input [" in part]
+    assert shuffled and not any("note" in part or "more" in part for part in shuffled)

@@ -265,6 +265,13 @@ def jdbc_table(spark: SparkSession, folder: str, url: str | None = None, propert
     return release_private(spark, url, merged_product_dimension(target, kept), "database-products")
 
 
+def seed_database(spark: SparkSession, folder: str, star: DatabaseStar) -> None:
+    """Fill the database's dimension tables with the stored ones."""
+    star.dimensions["expense"].overwrite(T.stored_expense_types(spark, folder))
+    star.dimensions["inventory"].overwrite(T.stored_products(spark, folder))
+    star.dates.overwrite(T.stored_dates(spark, folder))
+
+
 def database_star_load(spark: SparkSession, folder: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
     """Both stars loaded into a relational database that holds the stored
     dimensions; returns both fact tables read back from it. See
@@ -272,9 +279,7 @@ def database_star_load(spark: SparkSession, folder: str, url: str | None = None,
     login = database_login(spark, url, properties)
     star = DatabaseStar(spark, *login)
     if url is None and not star.dates.exists():  # the private database starts with what earlier loads stored
-        star.dimensions["expense"].overwrite(T.stored_expense_types(spark, folder))
-        star.dimensions["inventory"].overwrite(T.stored_products(spark, folder))
-        star.dates.overwrite(T.stored_dates(spark, folder))
+        seed_database(spark, folder, star)
     star.load(T.manifest(spark, folder), {kind: T.sheet_rows(spark, folder, kind) for kind in W.SUBJECTS})
     facts = all_facts(star.facts["expense"].read(), star.facts["inventory"].read())
     return release_private(spark, login[0], facts, "database-facts")

@@ -148,3 +148,23 @@ def test_database_star_keeps_ids_when_loaded_twice(spark, build_tables):
     missing = DatabaseStar(spark, "jdbc:derby:memory:no_such_database", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
     with pytest.raises(Exception, match="not found"):
         missing.load(manifest, {"expense": rows})
+
+
+def test_members_stay_when_the_database_refuses_the_facts(spark, build_tables):
+    manifest, rows = build_tables([{"src_id": 1, "run_id": 1, "Branch_ID": 1, "kind": "expense"}], {1: [HEADER, ["rent", "2024-01-05", "1"]]})
+    star = DatabaseStar(spark, "jdbc:derby:memory:refusing;create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    facts = star.facts["expense"]
+    facts.overwrite(spark.createDataFrame([], facts.schema))
+
+    def execute(statement):
+        connection = facts.connect()
+        connection.createStatement().executeUpdate(statement)
+        connection.close()
+
+    execute("ALTER TABLE FACT_EXPENSE ADD CONSTRAINT refuse CHECK (1 = 0)")
+    with pytest.raises(Exception, match="(?i)refuse"):
+        star.load(manifest, {"expense": rows})
+    assert (star.dimensions["expense"].read().count(), star.dates.read().count(), facts.read().count()) == (1, 1, 0)
+    execute("ALTER TABLE FACT_EXPENSE DROP CONSTRAINT refuse")
+    star.load(manifest, {"expense": rows})
+    assert (star.dimensions["expense"].read().count(), star.dates.read().count(), facts.read().count()) == (1, 1, 1)

@@ -44,6 +44,12 @@ def strip_text(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(STRIP_CHARS))
 
 
+def same_spelling(c: Column | str) -> Column:
+    """Text in lower case with every run of whitespace as one space, so that
+    spellings which differ in nothing else become equal."""
+    return F.lower(F.regexp_replace(_col(c), f"[{STRIP_CHARS}]+", " "))
+
+
 def title_case(c: Column | str) -> Column:
     """Title-case text: a cased letter after an uncased character (or at the
     start) becomes title case, every other cased letter lower case.

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from starledger.jobs import expense as JE
 from starledger.jobs import inventory as JI
+from starledger.plans import expenses as E
+from starledger.plans import inventory as I
 from starledger.plans import reports as R
 from starledger.session import new_work_dir
 from starledger.sinks.refresh import RefreshedExpenses
 from starledger.sinks.tables import written
 from starledger.sources import tables as T
+from starledger.sources.headers import misread_headers, read_misspelt
 from starledger.sources.status import all_status
 
 
@@ -81,3 +84,33 @@ def expense_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def double_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Expenses that may have been entered twice, in the newest fetch of every file."""
     return R.double_payments(expense_refresh(spark, folder))
+
+
+def unite_product_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock facts after products whose names differ only in case or spacing
+    were united; the dimension and the facts are written as tables."""
+    kept = JI.stored(spark, folder)
+    united = written(I.unite_spellings(I.batch_dim_product(kept)), new_work_dir(spark, "united-products"))
+    return written(I.united_snapshots(kept, united), new_work_dir(spark, "united-stock"))
+
+
+def recover_misnamed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of files that a misspelt header kept out. They are cleaned together
+    with all other files, so copies of rows loaded before stay out. Which header
+    was read as which column is written to a table beside."""
+    manifest = T.manifest(spark, folder)
+    none = F.lit(None)
+    out = []
+    for kind in ("expense", "inventory"):
+        rows = T.sheet_rows(spark, folder, kind)
+        misread = written(misread_headers(rows, kind), new_work_dir(spark, f"misread-headers-{kind}"))
+        fixed = read_misspelt(rows, misread)
+        if kind == "expense":
+            facts = E.fact_rows(E.clean_expenses_narrow(E.classify_expenses(E.raw_expenses(manifest, fixed))))
+            values = [F.col("Expense_Name").alias("Member_Name"), none.cast("double").alias("Unit_Price"), "Amount_Spent", none.cast("long").alias("Stock_Level")]
+        else:
+            facts = I.snapshot_rows(I.clean_inventory(I.classify_inventory(I.raw_inventory(manifest, fixed))))
+            values = [F.col("Product_Name").alias("Member_Name"), "Unit_Price", none.cast("double").alias("Amount_Spent"), "Stock_Level"]
+        recovered = facts.join(misread, "src_id", "left_semi")
+        out.append(recovered.select("src_id", "row_no", "run_id", F.lit(kind).alias("kind"), "Branch_ID", "Date_ID", *values))
+    return out[0].unionByName(out[1])

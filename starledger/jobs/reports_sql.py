@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from starledger.jobs.expense_sql import EXPENSE_ROWS_CTE
+from starledger.jobs.expense_sql import EXPENSE_ROWS_CTE, STRIP, _WS, f
+from starledger.jobs.inventory_sql import INVENTORY_ROWS_CTE, SURROGATE_KEYS_SQL
 from starledger.jobs.sources_sql import STATUS_CTE, expense, inventory
 
 STOCK_MOVEMENT_SQL = f"""
@@ -84,3 +85,51 @@ SELECT Branch_ID, Date_ID, Expense_Name, Amount_Spent, count(*) AS payments, cou
        list({{'src_id': src_id, 'row_no': row_no}} ORDER BY src_id, row_no) AS entries
 FROM ({EXPENSE_REFRESH_SQL}) GROUP BY ALL HAVING count(*) > 1
 """
+
+_SPELLING = "lower(regexp_replace({v}, '[' || " + _WS + " || ']+', ' ', 'g'))"
+
+UNITE_PRODUCT_SPELLINGS_SQL = f"""
+WITH products AS (SELECT *, {f(_SPELLING, "Product_Name")} AS spelling FROM ({SURROGATE_KEYS_SQL})),
+united AS (
+  SELECT spelling, Unit_Price, min(Product_ID) AS Product_ID, arg_min(Product_Name, Product_ID) AS Product_Name
+  FROM products GROUP BY spelling, Unit_Price
+),
+listed AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id, Branch_ID, {f(_SPELLING, "Description")}, Cost ORDER BY src_id, row_no) AS turn
+  FROM {inventory("kept")}
+)
+SELECT run_id, Branch_ID, Product_ID, InventoryDate AS Date_ID, Product_Name, QtyOutStock AS Stock_Level
+FROM listed JOIN united ON spelling = {f(_SPELLING, "Description")} AND Unit_Price = Cost WHERE turn = 1
+"""
+
+
+def _respelt(kind: str, names: tuple[str, ...]) -> str:
+    """Sheet rows of ``kind`` whose misspelt headers are replaced, and the files that have some."""
+    required = "[" + ", ".join(f"'{n}'" for n in names) + "]"
+    alike = f"h IS NOT NULL AND NOT list_contains({required}, h) AND lower({f(STRIP, 'h')}) = lower(n)"
+    return f"""
+{kind}_gaps AS (
+  SELECT src_id, cells, n, len(list_filter(cells, lambda h: {alike})) AS near
+  FROM {kind}_rows, unnest({required}) AS r(n)
+  WHERE sheet_no = 0 AND row_no = 0 AND NOT coalesce(list_contains(cells, n), false)
+),
+{kind}_misnamed AS (SELECT src_id, list(n) AS gaps FROM {kind}_gaps GROUP BY src_id HAVING bool_and(near = 1)),
+{kind}_respelt AS (
+  SELECT r.src_id, sheet_no, row_no,
+         CASE WHEN sheet_no = 0 AND row_no = 0 AND gaps IS NOT NULL THEN list_transform(cells, lambda h:
+           coalesce(list_filter(gaps, lambda n: {alike})[1], h)) ELSE cells END AS cells
+  FROM {kind}_rows r LEFT JOIN {kind}_misnamed m ON r.src_id = m.src_id
+)"""
+
+
+RECOVER_MISNAMED_FILES_SQL = f"""
+WITH {_respelt("expense", ("TransactionDate", "Type", "Payment"))}, {_respelt("inventory", ("Description", "Cost", "QtyOutStock"))},
+expenses AS (WITH {EXPENSE_ROWS_CTE.replace("expense_rows", "expense_respelt")} SELECT * FROM kept),
+stock AS (WITH {INVENTORY_ROWS_CTE.replace("inventory_rows", "inventory_respelt")} SELECT * FROM kept)
+SELECT src_id, row_no, run_id, 'expense' AS kind, Branch_ID, TransactionDate::DATE AS Date_ID, Type AS Member_Name,
+       NULL::DOUBLE AS Unit_Price, Payment AS Amount_Spent, NULL::BIGINT AS Stock_Level
+FROM expenses WHERE src_id IN (SELECT src_id FROM expense_misnamed)
+UNION ALL
+SELECT src_id, row_no, run_id, 'inventory', Branch_ID, InventoryDate, Description, Cost, NULL, QtyOutStock
+FROM stock WHERE src_id IN (SELECT src_id FROM inventory_misnamed)
+"""

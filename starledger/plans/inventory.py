@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.numbers import fill_zero, parse_number, truncate_to_int
-from starledger.functions.text import strip_text
+from starledger.functions.text import same_spelling, strip_text
 from starledger.operators.dedup import dedup_keep_first, first_seen
 from starledger.operators.keys import lookup_key, number_by_position
 from starledger.operators.rows import snapshot_dates, stamp_snapshot_date
@@ -156,3 +156,23 @@ def fact_inventory(kept: DataFrame, dim: DataFrame, per_run: bool = True) -> Dat
         pairs = [("run_id", "run_id"), *pairs]
     keyed = lookup_key(rows, dim, pairs, "Product_ID")
     return keyed.select("run_id", "Date_ID", "Branch_ID", "Product_ID", "Stock_Level")
+
+
+def unite_spellings(products: DataFrame) -> DataFrame:
+    """The products that remain when names which differ only in case or spacing
+    count as one: of each price and ``spelling``, the one with the lowest ID, as
+    it is."""
+    return products.groupBy(same_spelling("Product_Name").alias("spelling"), "Unit_Price").agg(
+        F.min("Product_ID").alias("Product_ID"), F.min_by("Product_Name", "Product_ID").alias("Product_Name")
+    )
+
+
+def united_snapshots(kept: DataFrame, united: DataFrame) -> DataFrame:
+    """Stock facts of the remaining products. Where a branch lists one in several
+    spellings, the first row counts; quantities are not added up."""
+    rows = kept.withColumn("spelling", same_spelling("Description"))
+    first = dedup_keep_first(rows, ["run_id", "Branch_ID", "spelling", "Cost"], carry=["InventoryDate", "QtyOutStock"])
+    keyed = first.join(united, (first["spelling"] == united["spelling"]) & (F.col("Cost") == F.col("Unit_Price")))
+    return keyed.select(
+        "run_id", "Branch_ID", "Product_ID", F.col("InventoryDate").alias("Date_ID"), "Product_Name", F.col("QtyOutStock").alias("Stock_Level")
+    )

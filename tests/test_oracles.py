@@ -52,6 +52,7 @@ CASES = {
     "repair_member_ids": (JR.repair_member_ids, QR.REPAIR_MEMBER_IDS_SQL),
     "expense_refresh": (JR.expense_refresh, QR.EXPENSE_REFRESH_SQL),
     "double_payments": (JR.double_payments, QR.DOUBLE_PAYMENTS_SQL),
+    "unite_product_spellings": (JR.unite_product_spellings, QR.UNITE_PRODUCT_SPELLINGS_SQL),
 }
 
 
@@ -64,7 +65,7 @@ def _text(column: pd.Series) -> pd.Series:
 
 
 def _norm(df: pd.DataFrame) -> pd.DataFrame:
-    out = df.apply(_text)
+    out = df.apply(lambda column: _text(column).where(column.notna(), "null"))
     return out.sort_values(list(out.columns)).reset_index(drop=True)
 
 
@@ -73,16 +74,26 @@ def folder(request, data_root):
     return os.path.join(data_root, request.param)
 
 
-@pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_its_sql(spark, folder, name):
-    job, sql = CASES[name]
+def _both_ways(spark, folder, job, sql):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     got = job(spark, folder).toPandas()
-    want = con.execute(sql).fetchdf()[list(got.columns)]
+    return got, con.execute(sql).fetchdf()[list(got.columns)]
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_its_sql(spark, folder, name):
+    got, want = _both_ways(spark, folder, *CASES[name])
     if name in ("stock_movement", "double_payments") and want.empty:  # no second snapshot, or no payment entered twice
         assert got.empty
         return
     assert len(got) > 0
     pd.testing.assert_frame_equal(_norm(got), _norm(want))
+
+
+def test_misnamed_files_match_their_sql(spark, data_root):
+    # Only the largest tables hold misspelt headers.
+    got, want = _both_ways(spark, os.path.join(data_root, "sf0.1"), JR.recover_misnamed_files, QR.RECOVER_MISNAMED_FILES_SQL)
+    assert len(got) > 0
+    pd.testing.assert_frame_equal(_norm(got), _norm(want))

@@ -8,10 +8,11 @@ import re
 import tempfile
 
 import pytest
+from pyspark.sql.types import StructType
 
 from starledger.plans.checks import check_fact_keys
 from starledger.sinks import warehouse as W
-from starledger.sinks.tables import JdbcTable, ParquetTable, append_together, insert_missing
+from starledger.sinks.tables import BatchTable, JdbcTable, ParquetTable, append_together, insert_missing
 
 D = dt.date
 
@@ -283,6 +284,15 @@ def test_a_stopped_load_shows_nothing_until_it_resumes(spark, wh, build_tables,
     assert _star(wh) == ([1], [(1, 2)], [1], (2, 0, 0))
 
 
+def test_each_batch_replaces_the_one_before(spark):
+    table = BatchTable(spark, tempfile.mkdtemp(prefix="batches-", dir="/tmp"), StructType.fromDDL("run_id long, name string"), "run_id")
+    rows = spark.createDataFrame([(2, "b"), (1, "a"), (2, "b")], "run_id long, name string")
+    table.replace_in_turn(rows, rows)
+    assert [r.name for r in table.read().collect()] == ["b", "b"]
+    table.replace_in_turn(spark.createDataFrame([(3,)], "run_id long"), rows.limit(0))
+    assert table.read().collect() == []
+
+
 def test_new_numbers_appear_with_the_facts_that_use_them(spark, wh, build_tables):
     files = [{"src_id": i, "run_id": i, "Branch_ID": 1, "kind": "expense"} for i in (1, 2)]
     ld = _expense_loader(wh, build_tables, files, {1: _run_sheet(1, "rent"), 2: _run_sheet(2, "fuel")})

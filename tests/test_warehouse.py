@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
 import re
@@ -284,6 +285,21 @@ def test_a_stopped_load_shows_nothing_until_it_resumes(spark, wh, build_tables,
     assert _star(wh) == ([1], [(1, 2)], [1], (2, 0, 0))
 
 
+def test_every_row_is_parsed_once_for_a_batch(spark, wh, build_tables):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield batch
+
+    subject = dataclasses.replace(
+        W.EXPENSES, classify=lambda m, rows, files: (c := W.EXPENSES.classify(m, rows, files)).mapInPandas(counted, c.schema))
+    manifest, rows = build_tables([{"src_id": 1, "run_id": 1, "Branch_ID": 1, "kind": "expense"}], {1: _sheet(["rent", "fuel", "fuel"])})
+    W.StarLoader(wh, subject, manifest, rows).load()
+    assert parsed.value == 3
+
+
 def test_each_batch_replaces_the_one_before(spark):
     table = BatchTable(spark, tempfile.mkdtemp(prefix="batches-", dir="/tmp"), StructType.fromDDL("run_id long, name string"), "run_id")
     rows = spark.createDataFrame([(2, "b"), (1, "a"), (2, "b")], "run_id long, name string")

@@ -285,6 +285,24 @@ def test_a_stopped_load_shows_nothing_until_it_resumes(spark, wh, build_tables,
     assert _star(wh) == ([1], [(1, 2)], [1], (2, 0, 0))
 
 
+def test_a_batch_that_finished_some_runs_resumes_the_others(spark, wh, build_tables):
+    class Partly(W.StarLoader):
+        def _note(self, runs, load_id, batch_id, state, *more):
+            super()._note(runs if state == W.PLANNED else runs.filter("run_id <> 2"), load_id, batch_id, state, *more)
+
+    files = [{"src_id": i, "run_id": i, "Branch_ID": i, "kind": "expense"} for i in (1, 2, 3)]
+    manifest, rows = build_tables(files, {1: _sheet(["rent"]), 2: _sheet(["fuel", "rent"]), 3: _sheet(["water"])})
+    load_id = Partly(wh, W.EXPENSES, manifest, rows).load()
+    day, members = D(2024, 1, 5), [(1, "Rent"), (2, "Fuel"), (3, "Water")]
+    assert _dim(wh) == members
+    assert _facts(wh) == [(day, 1, 1, 10.0), (day, 3, 3, 10.0)]
+    for _ in range(2):  # the second time nothing is left to do
+        W.StarLoader(wh, W.EXPENSES, manifest, rows).load(load_id)
+        assert _dim(wh) == members
+        assert _facts(wh) == [(day, 1, 1, 10.0), (day, 2, 1, 10.0), (day, 2, 2, 10.0), (day, 3, 3, 10.0)]
+    assert sorted((r.run_id, r.inserted) for r in wh.audit.read().collect()) == [(1, 1), (2, 1), (3, 1)]
+
+
 def test_every_row_is_parsed_once_for_a_batch(spark, wh, build_tables):
     parsed = spark.sparkContext.accumulator(0)
 

@@ -8,6 +8,7 @@ import os
 import tempfile
 import zipfile
 
+from pyspark.sql import functions as F
 
 from starledger.sources.directory import scan_directory
 from starledger.sources.fetch import UriFetcher, fetch_report, fetch_sources
@@ -98,6 +99,17 @@ def test_decode_workbooks_on_executors(spark):
     assert rejected.count() == 0
 
 
+def test_headers_and_rows_come_from_one_decoding(spark, tmp_path):
+    header = "".join(f'<c r="{c}1" t="inlineStr"><is><t>{n}</t></is></c>' for c, n in zip("ABC", INVENTORY_REQUIRED))
+    path = tmp_path / "1.xlsx"
+    path.write_bytes(_xlsx([("S", f'<row r="1">{header}</row><row r="2"><c r="A2"><v>1</v></c></row>')]))
+    decoded = read_workbook_folder(spark, str(tmp_path)).withColumn("src_id", F.lit(1))
+    cells = long_cells(decoded)
+    rows, rejected = select_columns(decoded, INVENTORY_REQUIRED)
+    path.unlink()  # nothing opens it again
+    assert cells.count() == 3 and [tuple(r) for r in rows.collect()] == [(1, 1, "1", None, None)] and rejected.count() == 0
+
+
 def test_fetch_file_uris(spark):
     folder = tempfile.mkdtemp(prefix="fetch-", dir="/tmp")
     with open(os.path.join(folder, "a.xlsx"), "wb") as fh:

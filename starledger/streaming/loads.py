@@ -57,8 +57,8 @@ COMMITS_SCHEMA = StructType([
 ])
 
 
-# Runs that a commit picks by name; one with more reads all staged rows.
-NAMED_RUNS = 10_000
+# Runs that a commit picks by name; one with more reads from its first to its last.
+NAMED_RUNS = 100
 
 
 class StreamLoad:
@@ -85,7 +85,7 @@ class StreamLoad:
             spark, f"{root}/staging_{self.name}_manifest", _with_epoch(MANIFEST_SCHEMA), ["epoch"]
         )
         laid_out = StructType([*_with_epoch(ROWS_SCHEMA).fields, StructField("run_id", LongType())])
-        self.staged_rows = ParquetTable(spark, f"{root}/staging_{self.name}_rows", laid_out, ["epoch", "run_id"])
+        self.staged_rows = ParquetTable(spark, f"{root}/staging_{self.name}_rows", laid_out, ["epoch"])
         # Which files had rows in which micro-batch: all that is needed to see news.
         arrived = StructType([StructField("src_id", LongType()), StructField("epoch", LongType())])
         self.arrivals = ParquetTable(spark, f"{root}/arrivals_{self.name}", arrived, ["epoch"])
@@ -108,9 +108,10 @@ class StreamLoad:
 
     def _stage_rows(self, batch: DataFrame, epoch_id: int) -> None:
         runs = self.staged_manifest.read().groupBy("src_id").agg(F.min("run_id").alias("run_id"))
-        self.staged_rows.replace_whole(batch.join(runs, "src_id", "left"), epoch_id)
-        staged = self.staged_rows.read().filter(F.col("epoch") == epoch_id)
-        self.arrivals.replace_whole(staged.select("src_id").distinct(), epoch_id)
+        # Sorted, so that a reader of some runs skips the pages of all others. A folder
+        # for each run would mean as many files in every micro-batch as it has runs.
+        self.staged_rows.replace_whole(batch.join(runs, "src_id", "left").sortWithinPartitions("run_id"), epoch_id)
+        self.arrivals.replace_whole(self.staged_rows.read_whole(epoch_id).select("src_id").distinct(), epoch_id)
 
     def ingest(self) -> None:
         """Stage everything that has arrived since the last call (or since the
@@ -123,8 +124,11 @@ class StreamLoad:
         entry came after them."""
         rows = self.staged_rows.read()
         named = [] if runs is None else [r.run_id for r in runs.select("run_id").limit(NAMED_RUNS + 1).collect()]
-        if 0 < len(named) <= NAMED_RUNS:
-            rows = rows.filter(F.col("run_id").isin(*named) | F.col("run_id").isNull())
+        if named:
+            own = F.col("run_id").isin(*named)
+            if len(named) > NAMED_RUNS:
+                own = F.col("run_id").between(*runs.agg(F.min("run_id"), F.max("run_id")).first())
+            rows = rows.filter(own | F.col("run_id").isNull())
         return rows.drop("epoch", "run_id")
 
     def _loader(self, runs: DataFrame | None = None) -> StarLoader:

@@ -4,9 +4,11 @@ arrival order, across a restart and a stopped commit."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import re
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from starledger.plans.checks import check_fact_keys
@@ -78,7 +80,11 @@ def test_a_commit_reads_the_rows_of_its_own_runs(spark, build_tables):
     second = spark.createDataFrame([(2,)], "run_id long")
     own = load.rows_of(second)
     assert sorted({r.src_id for r in own.collect()}) == [2, 3]  # the entry of file 2 has not arrived
-    assert re.search(r"PartitionFilters: \[[^\]]*run_id#\d+L = 2\)", own._jdf.queryExecution().toString())
+    assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(run_id,2\)", own._jdf.queryExecution().toString())
+    # Each file is sorted by run, so that filter skips the rows of others.
+    files = glob.glob(f"{load.staged_rows.path}/epoch=*/*.parquet")
+    for runs in [pq.ParquetFile(path).read(["run_id"])["run_id"].to_pylist() for path in files]:
+        assert runs == sorted(runs, key=lambda r: (r is not None, r))
     load.commit_arrived()
     assert wh.fact_expense.read().count() == 4
     manifest.filter("src_id = 2").write.parquet(f"{base}/m", mode="append")
@@ -88,6 +94,21 @@ def test_a_commit_reads_the_rows_of_its_own_runs(spark, build_tables):
     assert sorted(r.run_id for r in wh.audit.read().collect()) == [1, 2] and check_fact_keys(wh).first().unresolved_date == 0
 
 
+def test_a_micro_batch_of_many_runs_is_staged_in_few_files(spark, build_tables):
+    runs = range(1, 41)
+    manifest, rows = build_tables(
+        [{"src_id": r, "run_id": r, "Branch_ID": 1, "kind": "expense"} for r in runs], {r: _sheet([["rent", "2024-01-01", "5"]]) for r in runs}
+    )
+    base = tempfile.mkdtemp(prefix="arrivals-", dir="/tmp")
+    load = StreamLoad(spark, W.Warehouse(spark, f"{base}/wh"), "expense", f"{base}/m", f"{base}/r", f"{base}/p")
+    manifest.write.parquet(f"{base}/m")
+    rows.coalesce(1).write.parquet(f"{base}/r")
+    load.ingest()
+    assert len(glob.glob(f"{load.staged_rows.path}/**/*.parquet", recursive=True)) == 1
+    load.commit_arrived()
+    assert load.wh.fact_expense.read().count() == 40
+
+
 def test_commit_ready_waits_for_late_runs(spark, build_tables):
     manifest, rows = build_tables(FILES, SHEETS)
     base = tempfile.mkdtemp(prefix="arrivals-", dir="/tmp")

@@ -15,7 +15,7 @@ from starledger.sources.fetch import UriFetcher, fetch_report, fetch_sources
 from starledger.sources.sheets import INVENTORY_REQUIRED
 from starledger.sources.status import check_headers, file_report, guard_runs
 from starledger.sources.workbook_folder import read_workbook_folder
-from starledger.sources.workbooks import decode_workbooks, decode_xlsx, long_cells, select_columns
+from starledger.sources.workbooks import _read_plain_sheet, _read_sheet, decode_workbooks, decode_xlsx, long_cells, select_columns
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -80,6 +80,27 @@ def test_decode_xlsx_1904_dates_and_sheets():
     assert list(decode_xlsx(data, max_sheets=None))[1] == (1, 0, ["3"])
 
 
+def test_plain_sheets_read_at_once_give_what_the_parser_gives():
+    strings, styles = ["When", "Amount", "Flag"], [False, True, True, False]
+    texts = (
+        '<row r="2"><c r="C2" t="inlineStr"><is><t>a &lt;b&gt; &amp;amp; &quot;c&quot;\r\nd</t></is></c><c r="A2" t="inlineStr"><is><t></t></is></c></row>'
+        '<row r="9" spans="1:2"><c r="B9" s="1"/><c r="AB9" s="2"><v>-1.00001</v></c></row>'
+    )
+
+    def sheet(body: str, root: str = NS) -> bytes:
+        return f"<worksheet {root}><sheetData>{body}</sheetData></worksheet>".encode()
+
+    for plain in (TYPED_SHEET, texts, '<row r="1"></row>', ""):
+        read = _read_plain_sheet(sheet(plain), strings, styles, False)
+        assert read is not None and read == _read_sheet(io.BytesIO(sheet(plain)), strings, styles, False)
+    # Anything that the pattern could misread is left to the parser, and so are errors.
+    cell = '<row r="1"><c r="A1"><v>1</v></c></row>'
+    for other in (f"<!-- {cell} -->", '<row r="1"><c r="A1" t="inlineStr"><is><r><t>x</t></r></is></c></row>',
+                  '<row><c><v>1</v></c></row>', cell.replace("1</v>", "&#49;</v>"), "<row>"):
+        assert _read_plain_sheet(sheet(other), strings, styles, False) is None
+    assert _read_plain_sheet(sheet(cell, f'{NS} {NS.replace("xmlns", "xmlns:x")}'), strings, styles, False) is None
+
+
 def test_decode_workbooks_on_executors(spark):
     good = _xlsx([("S", '<row r="1"><c r="A1" t="inlineStr"><is><t>Description</t></is></c>'
                         '<c r="B1" t="inlineStr"><is><t>Cost</t></is></c>'

@@ -258,7 +258,13 @@ class LoadStopped(Exception):
 class StarLoader:
     """Loads the runs of one kind from a manifest and its sheet rows."""
 
-    def __init__(self, warehouse: Warehouse, subject: Subject, manifest: DataFrame, rows: DataFrame):
+    def __init__(self, warehouse: Warehouse, subject: Subject, manifest: DataFrame, rows: DataFrame,
+                 keep_parsed: bool = False):
+        """With ``keep_parsed`` the rows of the first batch stay parsed for the next
+        ones, until ``drop_parsed``. All batches must then be of the same runs."""
+        self.keep_parsed = keep_parsed
+        self._parsed: tuple[DataFrame, DataFrame] | None = None
+        self._scratch: list[str] = []
         self.wh = warehouse
         self.spark = warehouse.spark
         ensure_checkpoint_dir(self.spark)
@@ -406,12 +412,8 @@ class StarLoader:
         readable = with_layout(batch_files.filter(F.col("status") == OK), s.kind).drop(
             "header", "status", "sheets", "content_type", "n_bytes", "http_status", "uri"
         )
-        # Every row is parsed once: what follows reads the columns it needs from
-        # these two tables, which are dropped when the batch ends.
-        scratch = [new_work_dir(self.spark, name) for name in ("classified", "kept")]
         try:
-            classified = written(s.classify(self._entries(load_id), self.rows, readable), scratch[0])
-            kept = written(s.clean(classified).select(*s.kept_cols), scratch[1])
+            classified, kept = self._parse(load_id, readable)
             inserted = self._write_dimension(kept, batch_id, retired)
             if finished is not None and not finished.isEmpty():  # only the others are left to do
                 runs, batch_files, classified, kept = (df.join(finished, "run_id", "left_anti") for df in (runs, batch_files, classified, kept))
@@ -422,8 +424,25 @@ class StarLoader:
             self._write_reports(load_id, version, batch_files, classified.select(*s.flag_cols), kept, inserted)
             self._note(runs, load_id, batch_id, COMMITTED, version, retired)
         finally:
-            for path in scratch:
-                drop_work_dir(self.spark, path)
+            if not self.keep_parsed:
+                self.drop_parsed()
+
+    def _parse(self, load_id: str, readable: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """All data rows with the rule that rejects them, and the kept rows. Every row
+        is parsed once: the later steps read the columns they need from these tables."""
+        if self._parsed is None:
+            s = self.subject
+            first, second = paths = [new_work_dir(self.spark, name) for name in ("classified", "kept")]
+            self._scratch += paths
+            classified = written(s.classify(self._entries(load_id), self.rows, readable), first)
+            self._parsed = classified, written(s.clean(classified).select(*s.kept_cols), second)
+        return self._parsed
+
+    def drop_parsed(self) -> None:
+        """Delete the parsed rows."""
+        self._parsed = None
+        while self._scratch:
+            drop_work_dir(self.spark, self._scratch.pop())
 
     def _write_dimension(self, kept: DataFrame, batch_id: str, retired: Sequence[str]) -> DataFrame:
         """Add members not stored yet; returns the batch's members with their

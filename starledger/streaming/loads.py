@@ -90,6 +90,7 @@ class StreamLoad:
         arrived = StructType([StructField("src_id", LongType()), StructField("epoch", LongType())])
         self.arrivals = ParquetTable(spark, f"{root}/arrivals_{self.name}", arrived, ["epoch"])
         self.commits = ParquetTable(spark, f"{root}/commits_{self.name}", COMMITS_SCHEMA)
+        self._last: tuple[DataFrame, StarLoader] | None = None
 
     def _stream(self, source_dir: str, schema: StructType, stage: Callable[[DataFrame, int], None], tag: str) -> None:
         reader = self.spark.readStream.schema(schema)
@@ -131,11 +132,22 @@ class StreamLoad:
             rows = rows.filter(own | F.col("run_id").isNull())
         return rows.drop("epoch", "run_id")
 
-    def _loader(self, runs: DataFrame | None = None) -> StarLoader:
-        manifest = self.staged_manifest.read().drop("epoch").dropDuplicates(["src_id"])
-        if runs is not None:
-            manifest = manifest.join(runs.select("run_id"), "run_id", "left_semi")
-        return StarLoader(self.wh, SUBJECTS[self.kind], manifest, self.rows_of(runs))
+    def _loader(self, runs: DataFrame) -> StarLoader:
+        """A loader of ``runs`` as they have arrived (see ``_arrived``). A commit of
+        the same arrivals as the last one gets the same loader, which has their rows
+        parsed."""
+        if self._last is not None:
+            seen, loader = self._last
+            if runs.exceptAll(seen).isEmpty() and seen.exceptAll(runs).isEmpty():
+                return loader
+            self._forget()
+        manifest = self.staged_manifest.read().drop("epoch").dropDuplicates(["src_id"]).join(runs.select("run_id"), "run_id", "left_semi")
+        self._last = runs, StarLoader(self.wh, SUBJECTS[self.kind], manifest, self.rows_of(runs), keep_parsed=True)
+        return self._last[1]
+
+    def _forget(self) -> None:
+        self._last[1].drop_parsed()
+        self._last = None
 
     def _arrived(self) -> DataFrame:
         """Each run's latest micro-batch of entries and of rows."""
@@ -168,8 +180,9 @@ class StreamLoad:
         done = self.commits.read().filter("final").select("run_id", "entries_epoch", "rows_epoch")
         if runs.join(done, runs.columns, "left_anti").isEmpty():
             return
-        self._loader().reload(self.name, None, stop_after_dimensions)
+        self._loader(runs).reload(self.name, None, stop_after_dimensions)
         self.commits.append(runs.withColumn("final", F.lit(True)))
+        self._forget()
 
     def commit_closed(self, gap: str = "1 hour", delay: str = "1 hour") -> None:
         """Commit, in run order, the runs whose fetch sessions have closed

@@ -69,6 +69,32 @@ def test_stream_equals_batch(spark, build_tables):
     assert staged.groupBy("src_id", "row_no").count().filter(F.col("count") > 1).count() == 0
 
 
+def test_commits_of_the_same_arrivals_parse_their_rows_once(spark, build_tables, monkeypatch):
+    manifest, rows = build_tables(FILES, SHEETS)
+    base = tempfile.mkdtemp(prefix="arrivals-", dir="/tmp")
+    wh = W.Warehouse(spark, f"{base}/wh")
+    manifest.write.parquet(f"{base}/m")
+    rows.filter("src_id = 2 or row_no < 2").write.parquet(f"{base}/r")
+    load = StreamLoad(spark, wh, "expense", f"{base}/m", f"{base}/r", f"{base}/progress")
+    parsed, written = [], W.written
+    monkeypatch.setattr(W, "written", lambda df, path: parsed.append(path) or written(df, path))
+
+    load.ingest()
+    load.commit_arrived()
+    assert len(parsed) == 2 and len(_facts(wh)) == 3
+    rows.filter("src_id <> 2 and row_no >= 2").write.parquet(f"{base}/r", mode="append")
+    load.ingest()
+    load.commit_arrived()
+    assert len(parsed) == 4 and len(_facts(wh)) == 5
+    try:
+        load.commit_all(stop_after_dimensions=True)
+    except W.LoadStopped:
+        pass
+    load.commit_all()
+    assert len(parsed) == 4 and len(_facts(wh)) == 5
+    assert not any(glob.glob(f"{path.removeprefix('file:')}/*") for path in parsed)
+
+
 def test_a_commit_reads_the_rows_of_its_own_runs(spark, build_tables):
     manifest, rows = build_tables(FILES, SHEETS)
     base = tempfile.mkdtemp(prefix="arrivals-", dir="/tmp")

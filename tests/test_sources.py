@@ -101,6 +101,18 @@ def test_plain_sheets_read_at_once_give_what_the_parser_gives():
     assert _read_plain_sheet(sheet(cell, f'{NS} {NS.replace("xmlns", "xmlns:x")}'), strings, styles, False) is None
 
 
+def test_attributes_and_places_of_cells_in_any_order_are_read_at_once():
+    body = ('<row r="2" spans="1:3">\n <c r="C2" t="n" s="1"><v>45296.25</v></c><c r="A2" ph="1" t="s"><v>1</v></c></row>'
+            '<row r="3"><c r="B3" t="str"><f t="shared" si="0">A2</f><v>é &gt; e</v></c><c r="C3" s="1"><v>1e-1</v></c><c r="D3"><v>0.10</v></c></row>')
+    sheet = f"<worksheet {NS}><sheetData>{body}</sheetData></worksheet>".encode()
+    read = _read_plain_sheet(sheet, ["When", "Amount"], [False, True], False)
+    assert read is not None and read == _read_sheet(io.BytesIO(sheet), ["When", "Amount"], [False, True], False)
+    assert read[0]["text"].to_pylist() == ["Amount", "2024-01-05 06:00:00", "é > e", "1899-12-30 02:24:00", "0.1"]
+    # What is no XML, or holds one cell twice, is left to the parser.
+    for other in (body.replace("&gt;", "&nothing;"), body.replace("&gt;", "\x01"), body.replace("B3", "C3"), body.replace("</f>", "</v>")):
+        assert _read_plain_sheet(sheet.replace(body.encode(), other.encode()), ["When", "Amount"], [False, True], False) is None
+
+
 def test_decode_workbooks_on_executors(spark):
     good = _xlsx([("S", '<row r="1"><c r="A1" t="inlineStr"><is><t>Description</t></is></c>'
                         '<c r="B1" t="inlineStr"><is><t>Cost</t></is></c>'

@@ -16,10 +16,12 @@ from starledger.sinks.warehouse import SUBJECTS, Warehouse
 
 
 def expected_facts(wh: Warehouse, kind: str, manifest: DataFrame, rows: DataFrame) -> DataFrame:
-    """The facts that the files hold, with the IDs of the warehouse's members."""
+    """The facts that the files hold, with the IDs of the warehouse's members. They
+    are written once and read from there, so that no use parses the files again."""
     s = SUBJECTS[kind]
     kept = s.clean(s.classify(manifest, rows, None)).select(*s.kept_cols)
-    return lookup_key(s.fact_rows(kept), wh.dimension(kind).read(), [(c, c) for c in s.member_cols], s.id_col).select(*s.fact_cols)
+    facts = lookup_key(s.fact_rows(kept), wh.dimension(kind).read(), [(c, c) for c in s.member_cols], s.id_col).select(*s.fact_cols)
+    return written(facts, new_work_dir(wh.spark, "expected-facts"))
 
 
 def miscounted_facts(loaded: DataFrame, expected: DataFrame) -> DataFrame:
@@ -35,11 +37,9 @@ def miscounted_facts(loaded: DataFrame, expected: DataFrame) -> DataFrame:
 def reconcile(table, expected: DataFrame) -> DataFrame:
     """Set ``table`` right where it differs from ``expected``, and return what
     was wrong. A table without a difference is not written. After a stop the
-    same call again finishes the work, as ``expected`` does not come from the
+    same call again finishes the work, as ``expected`` must not come from the
     table."""
-    spark = expected.sparkSession
-    expected = written(expected, new_work_dir(spark, "expected-facts"))
-    wrong = written(miscounted_facts(table.read(), expected), new_work_dir(spark, "miscounted-facts"))
+    wrong = written(miscounted_facts(table.read(), expected), new_work_dir(expected.sparkSession, "miscounted-facts"))
     if not wrong.isEmpty():
         table.overwrite(expected)
     return wrong

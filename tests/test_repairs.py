@@ -6,8 +6,9 @@ from __future__ import annotations
 import datetime as dt
 
 from starledger.plans import inventory as I
-from starledger.sinks.reconcile import reconcile
+from starledger.sinks.reconcile import expected_facts, reconcile
 from starledger.sinks.tables import ParquetTable
+from starledger.sinks.warehouse import Warehouse
 from starledger.sources.headers import misread_headers, read_misspelt
 
 D = dt.date
@@ -26,6 +27,17 @@ def test_facts_are_counted_and_set_right_once(spark, tmp_path):
     assert reconcile(table, expected).count() == 0 and table.read().inputFiles() == before
 
 
+def test_expected_facts_are_parsed_once(spark, tmp_path, build_tables):
+    manifest, rows = build_tables(
+        [{"src_id": 1, "run_id": 1, "Branch_ID": 4, "kind": "expense"}],
+        {1: [["TransactionDate", "Type", "Payment"], ["2024-01-05", "rent", "5"]]},
+    )
+    facts = expected_facts(Warehouse(spark, str(tmp_path)), "expense", manifest, rows)
+    assert [tuple(r) for r in facts.collect()] == [(D(2024, 1, 5), 4, None, 5.0)]
+    # Each use reads what was written, and no source file again.
+    assert facts.inputFiles() and all("/expected-facts-" in file for file in facts.inputFiles())
+
+
 def test_spellings_of_a_product_are_united(spark):
     rows = [(1, 1, 1, "Green  Tea", 2.0, 5), (1, 1, 2, "green tea", 2.0, 9), (1, 1, 3, "GREEN TEA", 3.0, 1), (1, 2, 1, "green \t tea", 2.0, 4),
             (2, 3, 1, "gréen tea", 2.0, 8)]
